@@ -1,8 +1,7 @@
 """Pearson correlations on pairwise-complete rows, as long tables.
 
-Every pair's moments come from one aggregation pass over the table; the
-result has one row per ordered pair and never needs the raw rows on the
-driver.
+Every pair's moments come from one pass over the table; the result has one
+row per ordered pair and never needs the raw rows on the driver.
 """
 
 from __future__ import annotations
@@ -15,41 +14,49 @@ from pyspark.sql import functions as F
 from tabsight.functions.columns import q
 
 
-def _pair_aggs(a: str, b: str, i: int) -> list:
-    both = q(a).isNotNull() & q(b).isNotNull()
-    xa = F.when(both, q(a).cast("double"))
-    xb = F.when(both, q(b).cast("double"))
-    return [F.count_if(both).alias(f"n{i}"), F.corr(xa, xb).alias(f"r{i}"),
-            F.var_samp(xa).alias(f"va{i}"), F.var_samp(xb).alias(f"vb{i}")]
-
-
 def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """col_a, col_b, n_pairs, corr for the listed pairs, in one pass.
 
-    corr is null when fewer than two complete rows remain or either column is
-    constant over them; a column with itself gives exactly 1.
+    Each row is exploded into one narrow (pair, x, y) record per pair and
+    aggregated by pair; the explode and the partial aggregation run in the
+    same generated code, so the shuffle carries one buffer per pair and task.
+    corr is null when fewer than two complete rows remain or either column
+    is constant over them; a column with itself gives exactly 1.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += _pair_aggs(a, b, i)
-    stats = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
-        value = F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{i}")))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"n{i}").cast("bigint").alias("n_pairs"),
-                                F.when(ok, value).alias("corr")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    names = sorted({c for pair in pairs for c in pair})
+    pos = {c: i + 1 for i, c in enumerate(names)}
+    vals = F.array(*[q(c).cast("double") for c in names])
+    idx_a = F.array(*[F.lit(pos[a]) for a, _ in pairs])
+    idx_b = F.array(*[F.lit(pos[b]) for _, b in pairs])
+    rows = df.select(vals.alias("_v"), F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pid"))
+    long = rows.select("pid", F.element_at("_v", F.element_at(idx_a, F.col("pid") + 1)).alias("x"),
+                       F.element_at("_v", F.element_at(idx_b, F.col("pid") + 1)).alias("y")) \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("pid").agg(F.count(F.lit(1)).alias("n_pairs"), F.corr("x", "y").alias("r"),
+                                    F.var_samp("x").alias("va"), F.var_samp("y").alias("vb"))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pid"))
+    full = every.join(stats, "pid", "left")
+    col_a = F.element_at(names_a, F.col("pid") + 1)
+    col_b = F.element_at(names_b, F.col("pid") + 1)
+    ok = (F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    value = F.when(col_a == col_b, F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))))
+    return full.select(col_a.alias("col_a"), col_b.alias("col_b"),
+                       F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
+                       F.when(ok, value).alias("corr"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every ordered pair of ``columns``, diagonal included, from len*(len+1)/2 moments."""
     upper = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
     half = correlation_pairs(df, upper)
-    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "corr")
-    return half.unionByName(mirrored)
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(F.struct("col_a", "col_b"))).otherwise(
+        F.array(F.struct("col_a", "col_b"),
+                F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))))
+    return half.select(F.explode(both).alias("p"), "n_pairs", "corr") \
+        .select("p.col_a", "p.col_b", "n_pairs", "corr")
 
 
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

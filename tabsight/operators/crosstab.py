@@ -30,14 +30,14 @@ def crosstab_margins(df: DataFrame, row: str, spread: Mapping[str, Column],
     """
     alias = row_alias or row
     names = list(spread)
-    counted = df.rollup(q(row).alias(alias)).agg(
-        F.grouping(alias).alias("_g"),
+    counted = df.rollup(q(row)).agg(
+        F.grouping(q(row)).alias("_g"),
         *[F.count_if(F.coalesce(c, F.lit(False))).cast("bigint").alias(n) for n, c in spread.items()])
     total = F.lit(0).cast("bigint")
     for n in names:
         total = total + F.col(n)
-    return counted.select(F.when(F.col("_g") == 1, F.lit(total_label)).otherwise(F.col(alias)).alias(alias),
-                          *names, total.alias("total"))
+    label = F.when(F.col("_g") == 1, F.lit(total_label)).otherwise(q(row).cast("string"))
+    return counted.select(label.alias(alias), *names, total.alias("total"))
 
 
 def levels_of(df: DataFrame, column: str, limit: int = 10000) -> list:

@@ -220,11 +220,14 @@ def levene_test(df: DataFrame, value: str, group: str, by: Sequence[str] = (),
 
 
 def mean_intervals(df: DataFrame, value: str, by: Sequence[str] = (), sigma: float | None = None,
-                   level: float = 0.95) -> DataFrame:
-    """n, mean, sd and a z interval (known sigma) and a t interval per segment."""
+                   level: float = 0.95, z: float | None = None) -> DataFrame:
+    """n, mean, sd and a z interval (known sigma) and a t interval per segment.
+
+    ``z`` overrides the normal critical value (for reports that round it).
+    """
     stats = df.where(q(value).isNotNull()).groupBy(*_g(by)).agg(
         F.count(F.lit(1)).alias("n"), F.avg(q(value)).alias("mean"), F.stddev_samp(q(value)).alias("sd"))
-    zc = float(special.norm_ppf(0.5 + level / 2))
+    zc = z if z is not None else float(special.norm_ppf(0.5 + level / 2))
     ok = F.col("n") >= 2
     tq = dist.t_ppf(F.lit(0.5 + level / 2), F.col("n") - 1)
     half_t = F.when(ok, tq * F.col("sd") / F.sqrt("n"))
