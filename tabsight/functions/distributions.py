@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabsight.functions import special
 
@@ -90,6 +90,20 @@ def _binom_sf(k: pd.Series, n: pd.Series, p: pd.Series) -> pd.Series:
                                               p.to_numpy(dtype=float)), k.index)
 
 
+@F.pandas_udf(DoubleType())
+def _sw_p(w: pd.Series, n: pd.Series) -> pd.Series:
+    return _series(special.sw_p_value(w.to_numpy(dtype=float, na_value=float("nan")),
+                                      n.to_numpy(dtype=float, na_value=float("nan"))), w.index)
+
+
+@F.pandas_udf(StructType([StructField("a_n", DoubleType()), StructField("a_n1", DoubleType()),
+                            StructField("phi", DoubleType())]))
+def _sw_ends(n: pd.Series, m_n: pd.Series, m_n1: pd.Series, ssm: pd.Series) -> pd.DataFrame:
+    a_n, a_n1, phi = special.sw_end_weights(n.to_numpy(dtype=float), m_n.to_numpy(dtype=float),
+                                            m_n1.to_numpy(dtype=float), ssm.to_numpy(dtype=float))
+    return pd.DataFrame({"a_n": a_n, "a_n1": a_n1, "phi": phi}, index=n.index)
+
+
 def _d(c: Column) -> Column:
     return c.cast("double")
 
@@ -148,5 +162,14 @@ def binom_sf(k: Column, n: Column, p: Column) -> Column:
     return _binom_sf(_d(k), _d(n), _d(p))
 
 
+def shapiro_p(w: Column, n: Column) -> Column:
+    return _sw_p(_d(w), _d(n))
+
+
+def shapiro_end_weights(n: Column, m_n: Column, m_n1: Column, ssm: Column) -> Column:
+    """Struct (a_n, a_n1, phi) of Royston's extreme weights and middle scale."""
+    return _sw_ends(_d(n), _d(m_n), _d(m_n1), _d(ssm))
+
+
 Z_975 = 1.959963984540054
 # Two-sided 95% standard normal critical value, used for Wald intervals.

@@ -27,8 +27,12 @@ def _g(by: Sequence[str]) -> list[Column]:
 
 
 def z_test(df: DataFrame, value: str, mu: float, sigma: float, by: Sequence[str] = (),
-           alternative: str = "greater", alpha: float = ALPHA) -> DataFrame:
-    """One-sample z test with known sigma: n, mean, z, p_value, critical, reject."""
+           alternative: str = "greater", alpha: float = ALPHA, critical: float | None = None) -> DataFrame:
+    """One-sample z test with known sigma: n, mean, z, p_value, critical, reject.
+
+    ``critical`` overrides the computed critical value (reports often state
+    it rounded, as 1.644854).
+    """
     stats = df.where(q(value).isNotNull()).groupBy(*_g(by)).agg(
         F.count(F.lit(1)).alias("n"), F.avg(q(value)).alias("mean"))
     z = (F.col("mean") - F.lit(mu)) / (F.lit(sigma) / F.sqrt("n"))
@@ -45,6 +49,10 @@ def z_test(df: DataFrame, value: str, mu: float, sigma: float, by: Sequence[str]
         p = 2 * dist.norm_sf(F.abs(F.col("z")))
         crit = float(special.norm_ppf(1 - alpha / 2))
         reject = F.abs(F.col("z")) > F.lit(crit)
+    if critical is not None:
+        crit = critical
+        reject = {"greater": F.col("z") > F.lit(crit), "less": F.col("z") < F.lit(crit)}.get(
+            alternative, F.abs(F.col("z")) > F.lit(abs(crit)))
     return stats.select(*by, "n", "mean", "z", p.alias("p_value"), F.lit(crit).alias("critical"),
                         reject.alias("reject"))
 
@@ -284,3 +292,45 @@ def binomial_group_probability(df: DataFrame, group: str, success: Column) -> Da
     return per.select(q(group), n.cast("bigint").alias("n"), k.cast("bigint").alias("k"),
                       dist.binom_pmf(k, n, p).alias("pmf"), dist.binom_cdf(k, n, p).alias("cdf"),
                       dist.binom_sf(k, n, p).alias("sf"))
+
+
+def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = (), calibrated_max: int = 5000,
+                 alpha: float = ALPHA) -> DataFrame:
+    """Shapiro-Wilk W and Royston's p-value per segment, without collecting a group.
+
+    Values are ranked inside each segment through range buckets; each row
+    gets its normal score m_i = Phi^-1((i - 3/8) / (n + 1/4)); the weights
+    follow Royston (1992); W = (sum a_i x_(i))^2 / sum (x - mean)^2 is one
+    aggregation.  ``p_calibrated`` is false above ``calibrated_max`` rows,
+    where the p-value approximation was not fitted.
+    """
+    from tabsight.functions.order import number_within_buckets, value_buckets
+    keys = list(by)
+    base = df.select(*_g(keys), q(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    tagged = base.withColumn("_bkt", value_buckets(base, "_x"))
+    ranked = number_within_buckets(tagged, "_bkt", ["_x"], partition=keys, out="_r").drop("_bkt")
+    seg = base.groupBy(*_g(keys)).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_mean"),
+                                      F.var_pop("_x").alias("_vp")).where(F.col("n") >= 3)
+    rows = join_on_keys(ranked, seg, keys)
+    i = F.col("_r") + 1
+    rows = rows.withColumn("_m", dist.norm_ppf((i - F.lit(0.375)) / (F.col("n") + F.lit(0.25))))
+    ssm = rows.groupBy(*_g(keys)).agg(F.sum(F.col("_m") * F.col("_m")).alias("_ssm"))
+    seg = join_on_keys(seg, ssm, keys)
+    n = F.col("n")
+    m_n = dist.norm_ppf((n - F.lit(0.375)) / (n + F.lit(0.25)))
+    m_n1 = dist.norm_ppf((n - F.lit(1.375)) / (n + F.lit(0.25)))
+    seg = seg.withColumn("_e", dist.shapiro_end_weights(n, m_n, m_n1, F.col("_ssm"))) \
+        .select(*_g(keys), "n", "_mean", "_vp", "_e.a_n", "_e.a_n1", "_e.phi")
+    rows = join_on_keys(rows.drop("n", "_mean", "_vp"), seg, keys)
+    root2 = F.lit(0.5 ** 0.5)
+    middle = F.col("_m") / F.sqrt("phi")
+    a = (F.when(n == 3, F.when(i == 1, -root2).when(i == 3, root2).otherwise(F.lit(0.0)))
+         .when(i == n, F.col("a_n")).when(i == 1, -F.col("a_n"))
+         .when((n > 5) & (i == n - 1), F.col("a_n1")).when((n > 5) & (i == 2), -F.col("a_n1"))
+         .otherwise(middle))
+    stat = rows.groupBy(*_g(keys), "n", "_vp").agg(F.sum(a * F.col("_x")).alias("_ax"))
+    w = F.least(F.lit(1.0), F.col("_ax") * F.col("_ax") / (F.col("_vp") * F.col("n")))
+    stat = stat.withColumn("w", F.when(F.col("_vp") > 0, w))
+    p = dist.shapiro_p(F.col("w"), F.col("n"))
+    return stat.select(*keys, F.col("n").cast("bigint").alias("n"), "w", p.alias("p_value"),
+                       (p < alpha).alias("reject"), (F.col("n") <= calibrated_max).alias("p_calibrated"))
