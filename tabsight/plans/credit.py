@@ -164,3 +164,108 @@ def undersample(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFra
     """All bad-risk rows and as many hash-chosen good-risk rows."""
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     return sampling.undersample(df, "applicant_id", "Risk", seed).select("applicant_id", "Risk")
+
+
+# ------------------------------------------------------------- models
+
+NUMERIC = ["Age", "Credit_amount", "Duration"]
+LOGIT_CATEGORIES = ["Sex", "Housing", "Purpose"]
+TREE_CATEGORIES = ["Sex", "Housing", "Saving_accounts", "Checking_account", "Purpose"]
+
+
+def credit_design(df: DataFrame, categories: list[str]) -> tuple[DataFrame, list[str]]:
+    """Numeric terms plus one-hot indicators (first sorted level dropped, null
+    giving zeros); returns the frame and the feature names in order."""
+    from tabsight.operators.encode import fit_levels, one_hot_encode
+    levels = fit_levels(df, categories)
+    out, groups = one_hot_encode(df, levels, drop_first=True, keep_source=True)
+    return out, NUMERIC + [n for c in categories for n in groups[c]]
+
+
+def logit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unpenalised logit of bad risk with Wald tests, intervals and odds ratios."""
+    from tabsight.operators.models import fit_logit
+    df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
+    design, features = credit_design(df, LOGIT_CATEGORIES)
+    table, _ = fit_logit(design, "Risk", features)
+    return spark.createDataFrame(table, "term string, coef double, std_err double, z double, p_value double, "
+                                        "ci_lo double, ci_hi double, odds_ratio double, pct_change double, "
+                                        "n bigint, converged boolean")
+
+
+def logistic_classifier(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFrame:
+    """Coefficients of the L2-penalised (C = 1) logistic classifier of risk."""
+    from tabsight.operators.models import fit_l2_logistic
+    df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
+    design, features = credit_design(df, LOGIT_CATEGORIES)
+    model, n = fit_l2_logistic(design, "Risk", features, C=C)
+    rows = [("intercept", float(model.intercept), n)] + [
+        (f, float(b), n) for f, b in zip(features, model.coefficients.toArray())]
+    return spark.createDataFrame(rows, "term string, coef double, n bigint")
+
+
+def _train_test(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    split = sampling.random_split(df, "applicant_id", 0.3, seed)
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def validation_curve(spark: SparkSession, base_dir: str, depths=range(1, 11), seed: int = SEED) -> DataFrame:
+    """Train and test accuracy, recall and F1 of Gini trees of depth 1 to 10."""
+    from pyspark.storagelevel import StorageLevel
+    from tabsight.operators.models import class1_metrics, positive_probability, tree_classifier, with_features
+    df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
+    design, features = credit_design(df, TREE_CATEGORIES)
+    data = with_features(design, features).select("applicant_id", F.col("Risk").cast("double").alias("label"),
+                                                  "features")
+    train, test = _train_test(data, seed)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    out = None
+    try:
+        for d in depths:
+            model = tree_classifier(max_depth=d, seed=seed).fit(train)
+            for name, part in (("train", train), ("test", test)):
+                scored = positive_probability(model.transform(part))
+                m = class1_metrics(scored, "label", "p1").select(
+                    F.lit(d).cast("int").alias("max_depth"), F.lit(name).alias("split"), "accuracy", "recall", "f1")
+                rows = m.collect()
+                part_df = spark.createDataFrame(rows, m.schema)
+                out = part_df if out is None else out.unionByName(part_df)
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return out
+
+
+def credit_risk_scoring(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Logit with insignificant terms removed; thresholds from the ROC (Youden)
+    and precision-recall (balanced) curves; train and test metrics at each.
+
+    Columns: threshold_rule, threshold, split, n_rows, accuracy, recall,
+    precision, f1, n_terms.
+    """
+    from tabsight.operators import metrics
+    from tabsight.operators.models import class1_metrics, fit_logit, logit_backward_elimination
+    df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
+    design, features = credit_design(df, LOGIT_CATEGORIES)
+    train, test = _train_test(design, seed)
+    keep, _ = logit_backward_elimination(train, "Risk", features)
+    table, model = fit_logit(train, "Risk", keep)
+    coef = dict(zip(table["term"], table["coef"]))
+    eta = F.lit(float(coef["const"]))
+    for f in keep:
+        eta = eta + F.lit(float(coef[f])) * F.col(f"`{f}`").cast("double")
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    scored_train = train.select(F.col("Risk").alias("label"), prob.alias("score"))
+    scored_test = test.select(F.col("Risk").alias("label"), prob.alias("score"))
+    youden = metrics.threshold_youden(metrics.roc_curve(scored_train, "label", "score")).first()["threshold"]
+    balanced = metrics.threshold_balanced(
+        metrics.precision_recall_curve(scored_train, "label", "score")).first()["threshold"]
+    rows = []
+    for rule, t in (("default", 0.5), ("youden", youden), ("balanced", balanced)):
+        for split, part in (("train", scored_train), ("test", scored_test)):
+            m = class1_metrics(part, "label", "score", float(t)).first()
+            rows.append((rule, float(t), split, m["n_rows"], m["accuracy"], m["recall"], m["precision"], m["f1"],
+                         len(keep) + 1))
+    return spark.createDataFrame(rows, "threshold_rule string, threshold double, split string, n_rows bigint, "
+                                       "accuracy double, recall double, precision double, f1 double, n_terms int")

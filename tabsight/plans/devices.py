@@ -123,3 +123,113 @@ def t_test_paired(spark: SparkSession, base_dir: str) -> DataFrame:
 def shapiro_wilk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shapiro-Wilk normality test of used price per operating system."""
     return inference.shapiro_wilk(_devices(spark, base_dir), TARGET, by=["os"])
+
+
+# ----------------------------------------------------- least-squares model
+
+def _model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tabsight.operators.linear import complete_rows
+    return complete_rows(_devices(spark, base_dir), [TARGET] + MODEL_FEATURES)
+
+
+def _model_fit(rows: DataFrame):
+    from tabsight.operators.linear import moment_matrix, ols_from_moments
+    m = moment_matrix(rows, [TARGET] + MODEL_FEATURES)
+    return m, ols_from_moments(m, TARGET, MODEL_FEATURES)
+
+
+def ols_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least squares of used price on seven measurements: terms and fit statistics."""
+    from tabsight.operators.linear import OLS_SCHEMA, ols_table
+    _, fit = _model_fit(_model_rows(spark, base_dir))
+    return spark.createDataFrame(ols_table(fit), OLS_SCHEMA)
+
+
+def vif(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance inflation factor of each model measurement."""
+    from tabsight.operators.linear import complete_rows, moment_matrix, vif_from_moments
+    rows = _devices(spark, base_dir)
+    m = moment_matrix(complete_rows(rows, MODEL_FEATURES), MODEL_FEATURES)
+    return spark.createDataFrame(vif_from_moments(m, MODEL_FEATURES), "feature string, vif double")
+
+
+def collinearity_drop_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adjusted R squared and residual error after dropping each measurement."""
+    from tabsight.operators.linear import drop_effect
+    m, _ = _model_fit(_model_rows(spark, base_dir))
+    return spark.createDataFrame(drop_effect(m, TARGET, MODEL_FEATURES), "dropped string, p int, adj_r2 double, rmse double")
+
+
+ENCODED = ["brand_name", "os"]
+FLAGS = ["has_4g", "has_5g"]
+
+
+def encoded_model_rows(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Complete rows with brand and OS indicators (first sorted level dropped)
+    and 4G/5G flags; returns the frame and the term names in order."""
+    from tabsight.operators.encode import fit_levels, one_hot_encode
+    from tabsight.operators.linear import complete_rows
+    rows = complete_rows(df, [TARGET] + MODEL_FEATURES + ENCODED + FLAGS)
+    levels = fit_levels(rows, ENCODED)
+    rows, groups = one_hot_encode(rows, levels, drop_first=True)
+    rows = rows.withColumns({f"{c}_yes": (F.col(c) == "yes").cast("double") for c in FLAGS})
+    terms = MODEL_FEATURES + [n for c in ENCODED for n in groups[c]] + [f"{c}_yes" for c in FLAGS]
+    return rows, terms
+
+
+def backward_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms dropped one at a time, largest p-value first, while it exceeds 0.05."""
+    from tabsight.operators.linear import backward_elimination as eliminate, moment_matrix
+    rows, terms = encoded_model_rows(_devices(spark, base_dir))
+    m = moment_matrix(rows, [TARGET] + terms)
+    steps, _ = eliminate(m, TARGET, terms)
+    return spark.createDataFrame(steps, "step int, term string, p_value double")
+
+
+def residual_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual, fitted and residual used price of every device in the fit."""
+    from tabsight.operators.linear import fitted_column
+    rows = _model_rows(spark, base_dir)
+    _, fit = _model_fit(rows)
+    fitted = fitted_column(fit)
+    return rows.select("device_id", F.col(TARGET).alias("actual"), fitted.alias("fitted"),
+                       (F.col(TARGET) - fitted).alias("residual"))
+
+
+def qq_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal probability plot of the model residuals with its reference line."""
+    from tabsight.functions import distributions as dist
+    from tabsight.functions.order import number_within_buckets, value_buckets
+    res = residual_diagnostics(spark, base_dir).select("residual")
+    tagged = res.withColumn("_bkt", value_buckets(res, "residual"))
+    ranked = number_within_buckets(tagged, "_bkt", ["residual"], out="_r").drop("_bkt")
+    n = res.count()
+    i = F.col("_r") + 1
+    m_n = 0.5 ** (1.0 / n)
+    pos = F.when(i == n, F.lit(m_n)).when(i == 1, F.lit(1 - m_n)).otherwise((i - 0.3175) / F.lit(n + 0.365))
+    pts = ranked.select(i.cast("bigint").alias("i"), dist.norm_ppf(pos).alias("theoretical"),
+                        F.col("residual").alias("ordered"))
+    line = pts.agg((F.covar_pop("ordered", "theoretical") / F.var_pop("theoretical")).alias("slope"),
+                   F.avg("ordered").alias("_my"), F.avg("theoretical").alias("_mx"),
+                   F.corr("ordered", "theoretical").alias("r"))
+    line = line.select("slope", (F.col("_my") - F.col("slope") * F.col("_mx")).alias("intercept"), "r") \
+        .withColumn("_j", F.lit(0))
+    return pts.withColumn("_j", F.lit(0)).join(line, "_j").drop("_j")
+
+
+def goldfeld_quandt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goldfeld-Quandt test of residual variance rising with days in use."""
+    from tabsight.functions.order import numbered
+    from tabsight.operators.linear import moment_matrix, ols_from_moments
+    rows = _model_rows(spark, base_dir)
+    n = rows.count()
+    ranked = numbered(rows, ["days_used", "device_id"], out="_r")
+    ranked = ranked.withColumn("_part", F.when(F.col("_r") < F.lit(n // 2), 1).otherwise(2))
+    parts = moment_matrix(ranked, [TARGET] + MODEL_FEATURES, group="_part")
+    f1 = ols_from_moments(parts[1], TARGET, MODEL_FEATURES)
+    f2 = ols_from_moments(parts[2], TARGET, MODEL_FEATURES)
+    from tabsight.functions import special
+    stat = (f2.rss / f2.df_resid) / (f1.rss / f1.df_resid)
+    p = float(special.f_sf([stat], [f2.df_resid], [f1.df_resid])[0])
+    return spark.createDataFrame([(float(stat), int(f2.df_resid), int(f1.df_resid), p)],
+                                 "f_stat double, df_num bigint, df_den bigint, p_value double")

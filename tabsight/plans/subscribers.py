@@ -192,3 +192,50 @@ def resampled_means(spark: SparkSession, base_dir: str, replicates: int = 1000,
     out = picked.groupBy("replicate").agg(F.count(F.lit(1)).cast("int").alias("n_drawn"),
                                           F.avg("Day_Mins").alias("mean"))
     return out.select((F.col("replicate") + 1).cast("int").alias("replicate"), "n_drawn", "mean")
+
+
+def churn_model_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           seed: int = SEED) -> DataFrame:
+    """Tree, forest and boosted churn classifiers trained on the train file.
+
+    Train rows are sampled ~80% per class with a seed, then split ~80/20
+    into fit and validation rows by key hash; test rows come from the test
+    file.  Each fitted pipeline (assembly plus model) is saved; the metric
+    table is written and returned from the written copy.
+    """
+    from pyspark.storagelevel import StorageLevel
+    from tabsight.operators.linear import complete_rows
+    from tabsight.operators.models import (boosted_classifier, fit_pipeline, forest_classifier,
+                                           multiclass_summary, tree_classifier)
+    from tabsight.session import output_root
+    from tabsight.sources import write_table
+    out_dir = out_dir or output_root(spark, "churn_model_comparison")
+    raw = _subscribers(spark, base_dir).dropDuplicates()
+    prepared = raw.withColumns({"Intl_Plan": F.col("Intl_Plan").cast("string"),
+                                "VMail_Plan": F.col("VMail_Plan").cast("string"),
+                                "label": F.col("Churn").cast("int").cast("double")})
+    prepared = complete_rows(prepared, USAGE + ["label"])
+    train_file = prepared.where(F.col("dataset") == "train")
+    test_rows = prepared.where(F.col("dataset") == "test")
+    sampled = sampling.stratified_sample(train_file, "subscriber_id", "Churn", {0: 0.8, 1: 0.8}, seed)
+    split = sampling.random_split(sampled, "subscriber_id", 0.2, seed + 1)
+    fit_rows = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    valid_rows = split.where(F.col("split") == "test")
+    models = {"decision_tree": tree_classifier(max_depth=5, seed=seed),
+              "random_forest": forest_classifier(trees=100, max_depth=5, seed=seed),
+              "gbt": boosted_classifier(rounds=50, max_depth=5, seed=seed)}
+    results = []
+    try:
+        for name, est in models.items():
+            pipe = fit_pipeline(fit_rows, USAGE, est)
+            pipe.write().overwrite().save(f"{out_dir}/models/{name}")
+            for split_name, part in (("validation", valid_rows), ("test", test_rows)):
+                row = multiclass_summary(pipe.transform(part)).first()
+                results.append((name, split_name, row["n_rows"], row["accuracy"], row["weighted_recall"],
+                                row["weighted_precision"]))
+    finally:
+        fit_rows.unpersist()
+    table = spark.createDataFrame(results, "model string, split string, n_rows bigint, accuracy double, "
+                                           "weighted_recall double, weighted_precision double")
+    write_table(table, f"{out_dir}/metrics", mode="overwrite")
+    return spark.read.parquet(f"{out_dir}/metrics")
