@@ -385,3 +385,70 @@ FROM hotel_bookings
 def t_test_one_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-sided one-sample t test per segment that mean room price differs from 100."""
     return inference.t_test_one_sample(_bookings(spark, base_dir), PRICE, 100.0, by=[SEGMENT])
+
+
+# ------------------------------------------------------ cancellation tree
+
+TEXT_FEATURES = ["type_of_meal_plan", "room_type_reserved", "market_segment_type"]
+SPLITS = {"train": 0.6, "validation": 0.2, "test": 0.2}
+
+
+def hotel_cancellation_tree(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = SEED,
+                            max_depth: int = 10) -> DataFrame:
+    """Class-weighted Gini tree pruned by cost complexity on validation F1.
+
+    Extreme prices are capped first; text columns become indicators; rows
+    are split 60/20/20 by label and booking id.  The kept tree's rules, its
+    feature importances and the pruning path are written beside the metric
+    table, which is returned from its written copy.
+    """
+    from pyspark.storagelevel import StorageLevel
+    from tabsight.operators import trees
+    from tabsight.operators.encode import fit_levels, one_hot_encode
+    from tabsight.operators.models import tree_classifier, with_features
+    from tabsight.session import output_root
+    from tabsight.sources import write_table
+    out_dir = out_dir or output_root(spark, "hotel_cancellation_tree")
+    df = clean.cap_above_threshold(_bookings(spark, base_dir), PRICE, 500.0)
+    df = df.withColumn("label", (F.col("booking_status") == "Canceled").cast("int"))
+    levels = fit_levels(df, TEXT_FEATURES)
+    df, groups = one_hot_encode(df, levels, drop_first=False)
+    numeric = [c for c in numeric_columns(df, exclude=["label"]) if c not in sum(groups.values(), [])]
+    features = numeric + [n for c in TEXT_FEATURES for n in groups[c]]
+    split = sampling.stratified_split(df, "Booking_ID", "label", SPLITS, seed)
+    parts = {name: split.where(F.col("split") == name) for name in SPLITS}
+    train = sampling.with_class_weights(parts["train"], "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = tree_classifier(max_depth=max_depth, weight_col="weight", max_bins=64, seed=seed).fit(
+            with_features(train, features).select("features", F.col("label").cast("double").alias("label"),
+                                                  "weight"))
+        nodes = trees.parse_tree(model.toDebugString)
+        path, node_w = trees.cost_complexity_path(nodes, trees.leaf_counts(train, nodes, features, "label", "weight"))
+        leaf_n = {name: trees.leaf_counts(part, nodes, features, "label") for name, part in parts.items()}
+    finally:
+        train.unpersist()
+    scored = []
+    for i, t in enumerate(path):
+        tr = trees.rates(*trees.class1_counts(nodes, t.leaves, node_w, leaf_n["train"]))
+        va = trees.rates(*trees.class1_counts(nodes, t.leaves, node_w, leaf_n["validation"]))
+        scored.append((i, t.alpha, len(t.leaves), t.depth, tr["f1"], va["f1"]))
+    best = max(scored, key=lambda r: (r[5], -r[2]))
+    kept = path[best[0]]
+    rows = []
+    for name in SPLITS:
+        r = trees.rates(*trees.class1_counts(nodes, kept.leaves, node_w, leaf_n[name]))
+        rows.append((name, r["n_rows"], r["accuracy"], r["recall"], r["precision"], r["f1"], len(kept.leaves),
+                     kept.depth))
+    write_table(spark.createDataFrame([s[1:] for s in scored], "alpha double, n_leaves int, depth int, "
+                                                               "train_f1 double, validation_f1 double"),
+                f"{out_dir}/pruning_path", mode="overwrite")
+    write_table(spark.createDataFrame(trees.tree_rules(nodes, kept.leaves, node_w, features),
+                                      "leaf int, rule string, weight_0 double, weight_1 double, prediction int"),
+                f"{out_dir}/rules", mode="overwrite")
+    write_table(spark.createDataFrame(trees.impurity_importances(nodes, kept.leaves, node_w, features),
+                                      "feature string, importance double, rank int"),
+                f"{out_dir}/importances", mode="overwrite")
+    metrics_df = spark.createDataFrame(rows, "split string, n_rows bigint, accuracy double, recall double, "
+                                             "precision double, f1 double, n_leaves int, depth int")
+    write_table(metrics_df, f"{out_dir}/metrics", mode="overwrite")
+    return spark.read.parquet(f"{out_dir}/metrics")
