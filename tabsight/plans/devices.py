@@ -233,3 +233,86 @@ def goldfeld_quandt(spark: SparkSession, base_dir: str) -> DataFrame:
     p = float(special.f_sf([stat], [f2.df_resid], [f1.df_resid])[0])
     return spark.createDataFrame([(float(stat), int(f2.df_resid), int(f1.df_resid), p)],
                                  "f_stat double, df_num bigint, df_den bigint, p_value double")
+
+
+IMPUTED = ["main_camera_mp", "selfie_camera_mp", "int_memory", "ram", "battery", "weight"]
+# Measurements with missing values, filled from training-row group medians.
+FILL_LEVELS = [["brand_name", "release_year"], ["brand_name"], []]
+ALL_MEASUREMENTS = ["screen_size", "main_camera_mp", "selfie_camera_mp", "int_memory", "ram", "battery", "weight",
+                    "release_year", "days_used", "normalized_new_price"]
+
+
+def imputed_split(spark: SparkSession, base_dir: str, seed: int = 42, test_fraction: float = 0.3):
+    """70/30 split by device id; nulls filled with medians learned on train rows."""
+    from tabsight.operators import sampling
+    df = sampling.random_split(_devices(spark, base_dir), "device_id", test_fraction, seed)
+    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
+    fitted = clean.fit_group_medians(train, IMPUTED, FILL_LEVELS)
+    return (clean.apply_group_medians(train, fitted, IMPUTED), clean.apply_group_medians(test, fitted, IMPUTED))
+
+
+def used_price_ols_diagnostics(spark: SparkSession, base_dir: str, seed: int = 42, vif_limit: float = 5.0
+                               ) -> DataFrame:
+    """The used-price least-squares workflow as a report, one row per finding.
+
+    Impute from training rows, encode brand and OS, drop the measurement with
+    the highest VIF while any exceeds ``vif_limit``, eliminate terms with
+    p > 0.05, test the training residuals (Shapiro-Wilk, Goldfeld-Quandt by
+    days in use) and report train and test fit.  Columns: section, item,
+    value, p_value.
+    """
+    from tabsight.functions import special
+    from tabsight.functions.order import numbered
+    from tabsight.operators.linear import (backward_elimination as eliminate, fitted_column, moment_matrix,
+                                           ols_from_moments, vif_from_moments)
+    train, test = imputed_split(spark, base_dir, seed)
+    train, terms = encoded_model_rows_all(train)
+    test, _ = encoded_model_rows_all(test, like=terms)
+    report = []
+    numeric = list(ALL_MEASUREMENTS)
+    m = moment_matrix(train, [TARGET] + terms)
+    while True:
+        vifs = [v for v in vif_from_moments(m, numeric) if v[1] is not None]
+        worst = max(vifs, key=lambda v: (v[1], v[0]))
+        if worst[1] <= vif_limit:
+            break
+        report.append(("vif_drop", worst[0], float(worst[1]), None))
+        numeric.remove(worst[0])
+    kept = [t for t in terms if t in numeric or t not in ALL_MEASUREMENTS]
+    steps, kept = eliminate(m, TARGET, kept)
+    report += [("eliminated", t, p, p) for _, t, p in steps]
+    fit = ols_from_moments(m, TARGET, kept)
+    report += [("coefficient", t, float(b), None) for t, b in zip(fit.terms, fit.coef)]
+    fitted = fitted_column(fit)
+    resid = train.withColumn("_res", F.col(TARGET) - fitted)
+    sw = inference.shapiro_wilk(resid, "_res").first()
+    report.append(("residual_test", "shapiro_w", sw["w"], sw["p_value"]))
+    n = resid.count()
+    ranked = numbered(resid, ["days_used", "device_id"], out="_r") \
+        .withColumn("_part", F.when(F.col("_r") < F.lit(n // 2), 1).otherwise(2))
+    parts = moment_matrix(ranked, [TARGET] + kept, group="_part")
+    f1, f2 = (ols_from_moments(parts[g], TARGET, kept) for g in (1, 2))
+    gq = (f2.rss / f2.df_resid) / (f1.rss / f1.df_resid)
+    report.append(("residual_test", "goldfeld_quandt_f", float(gq),
+                   float(special.f_sf([gq], [f2.df_resid], [f1.df_resid])[0])))
+    for split, part in (("train", train), ("test", test)):
+        r = metrics.regression_metrics(part, TARGET, fitted, k=len(kept)).first()
+        for key in ("rmse", "mae", "r2", "adj_r2", "mape"):
+            report.append((f"fit_{split}", key, float(r[key]), None))
+    return spark.createDataFrame(report, "section string, item string, value double, p_value double")
+
+
+def encoded_model_rows_all(df: DataFrame, like: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """All measurements plus brand and OS indicators (first level dropped) and
+    4G/5G flags; with ``like``, the same indicator columns as a fitted frame."""
+    from tabsight.operators.encode import fit_levels, one_hot_encode
+    from tabsight.operators.linear import complete_rows
+    rows = complete_rows(df, [TARGET] + ALL_MEASUREMENTS)
+    if like is None:
+        levels = fit_levels(rows, ENCODED)
+    else:
+        levels = {c: [""] + sorted(t[len(c) + 1:] for t in like if t.startswith(c + "_")) for c in ENCODED}
+    rows, groups = one_hot_encode(rows, levels, drop_first=True)
+    rows = rows.withColumns({f"{c}_yes": (F.col(c) == "yes").cast("double") for c in FLAGS})
+    terms = ALL_MEASUREMENTS + [n for c in ENCODED for n in groups[c]] + [f"{c}_yes" for c in FLAGS]
+    return rows, terms
