@@ -316,3 +316,89 @@ def encoded_model_rows_all(df: DataFrame, like: list[str] | None = None) -> tupl
     rows = rows.withColumns({f"{c}_yes": (F.col(c) == "yes").cast("double") for c in FLAGS})
     terms = ALL_MEASUREMENTS + [n for c in ENCODED for n in groups[c]] + [f"{c}_yes" for c in FLAGS]
     return rows, terms
+
+
+TEXT = ["brand_name", "os", "has_4g", "has_5g"]
+
+
+def _encode_like(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """One-hot text columns with levels learned on train (first level dropped)."""
+    from tabsight.operators.encode import fit_levels, one_hot_encode
+    levels = fit_levels(train, TEXT)
+    tr, groups = one_hot_encode(train, levels, drop_first=True)
+    te, _ = one_hot_encode(test, levels, drop_first=True)
+    numeric = [c for c in ALL_MEASUREMENTS]
+    return tr, te, numeric + [n for c in TEXT for n in groups[c]]
+
+
+def used_price_ensemble_regression(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                   seed: int = 42, folds: int = 5) -> DataFrame:
+    """Forest, AdaBoost.R2, gradient and weighted boosting on used price, default
+    and tuned by k-fold grid search on R squared within train rows.
+
+    Grids and round counts are kept small so the comparison stays a few
+    minutes at small scale; the importances of the best test-R2 model and the
+    comparison table are written and the table is returned.
+    """
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.storagelevel import StorageLevel
+    from tabsight.operators import ensembles
+    from tabsight.operators.models import with_features
+    from tabsight.session import output_root
+    from tabsight.sources import write_table
+    out_dir = out_dir or output_root(spark, "used_price_ensemble_regression")
+    train, test = imputed_split(spark, base_dir, seed)
+    train, test, features = _encode_like(train, test)
+    train = with_features(train, features).withColumn("label", F.col(TARGET)).persist(StorageLevel.MEMORY_AND_DISK)
+    test = with_features(test, features).withColumn("label", F.col(TARGET)).persist(StorageLevel.MEMORY_AND_DISK)
+    r2 = RegressionEvaluator(metricName="r2", labelCol="label", predictionCol="prediction")
+
+    def mllib(make):
+        def fit(df, params):
+            return make(**params).fit(df)
+        return fit, lambda model, df: r2.evaluate(model.transform(df))
+
+    def boost_fit(df, params):
+        return ensembles.adaboost_regressor(df, features, "label", seed=seed, **params)
+
+    def boost_eval(model, df):
+        return r2.evaluate(model.score(df, out="prediction"))
+
+    specs = {
+        "random_forest": (*mllib(lambda **p: ensembles.forest_regressor(seed=seed, **p)),
+                          {"trees": 50, "max_depth": 8}, [{"trees": 30, "max_depth": 6}, {"trees": 60, "max_depth": 10}]),
+        "adaboost": (boost_fit, boost_eval, {"n_estimators": 15},
+                     [{"n_estimators": 6, "learning_rate": 0.5}, {"n_estimators": 6, "learning_rate": 1.0}]),
+        "gbt": (*mllib(lambda **p: ensembles.GBTRegressor(seed=seed, **p)), {"maxIter": 20, "maxDepth": 5},
+                [{"maxIter": 10, "maxDepth": 3}, {"maxIter": 10, "maxDepth": 6}]),
+        "weighted_boosting": (*mllib(lambda **p: ensembles.weighted_boosting_regressor(seed=seed, **p)),
+                              {"rounds": 20}, [{"rounds": 10, "subsample": 0.7}, {"rounds": 10, "subsample": 0.9}]),
+    }
+    rows, best = [], None
+    try:
+        for name, (fit, evaluate, default, grid) in specs.items():
+            for tuned in (False, True):
+                params = grid_best = default
+                if tuned:
+                    grid_best, _ = ensembles.grid_search(train, grid, fit, evaluate, "device_id", k=folds, seed=seed)
+                    params = grid_best
+                model = fit(train, params)
+                for split, part in (("train", train), ("test", test)):
+                    scored = model.score(part, out="prediction") if name == "adaboost" else model.transform(part)
+                    r = metrics.regression_metrics(scored, "label", "prediction", k=len(features)).first()
+                    rows.append((name, tuned, split, r["n"], r["rmse"], r["mae"], r["r2"], r["adj_r2"], r["mape"]))
+                    if split == "test" and name != "adaboost" and (best is None or r["r2"] > best[0]):
+                        best = (r["r2"], name, model)
+    finally:
+        train.unpersist()
+        test.unpersist()
+    if best is not None:
+        imp = best[2].featureImportances.toArray()
+        order = sorted(range(len(features)), key=lambda i: (-imp[i], features[i]))
+        write_table(spark.createDataFrame([(best[1], features[i], float(imp[i]), r + 1) for r, i in enumerate(order)],
+                                          "model string, feature string, importance double, rank int"),
+                    f"{out_dir}/importances", mode="overwrite")
+    table = spark.createDataFrame(rows, "model string, tuned boolean, split string, n_rows bigint, rmse double, "
+                                        "mae double, r2 double, adj_r2 double, mape double")
+    write_table(table, f"{out_dir}/comparison", mode="overwrite")
+    return spark.read.parquet(f"{out_dir}/comparison")
