@@ -9,11 +9,11 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-from tabsight.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from tabsight.session import build_session
     scratch = tempfile.mkdtemp(prefix="tabsight-test-")
     session = build_session("local[*]", app="tabsight-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": os.path.join(scratch, "ckpt"),
