@@ -10,6 +10,11 @@ from tabsight.functions.columns import string_columns
 from tabsight.operators import clean, crosstab, profile, sampling
 from tabsight.operators.encode import ordinal_encode as encode_codes
 from tabsight.sources import read_table
+from pyspark.storagelevel import StorageLevel
+from tabsight.operators import metrics
+from tabsight.operators.encode import fit_levels, one_hot_encode
+from tabsight.operators.models import (class1_metrics, fit_l2_logistic, fit_logit, logit_backward_elimination, positive_probability, tree_classifier, with_features)
+from tabsight.sources.tables import SCHEMAS
 
 TABLE = "credit_applications"
 SEED = 42
@@ -107,7 +112,6 @@ def describe_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _text_long_sql() -> str:
-    from tabsight.sources.tables import SCHEMAS
     cols = [f.name for f in SCHEMAS[TABLE].fields if f.dataType.simpleString() == "string"]
     return "\n  UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM credit_applications" for c in cols)
 
@@ -128,7 +132,6 @@ def distinct_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_sql() -> str:
-    from tabsight.sources.tables import SCHEMAS
     cols = [f.name for f in SCHEMAS[TABLE].fields]
     body = "\n  UNION ALL ".join(
         f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM credit_applications" for c in cols)
@@ -176,7 +179,6 @@ TREE_CATEGORIES = ["Sex", "Housing", "Saving_accounts", "Checking_account", "Pur
 def credit_design(df: DataFrame, categories: list[str]) -> tuple[DataFrame, list[str]]:
     """Numeric terms plus one-hot indicators (first sorted level dropped, null
     giving zeros); returns the frame and the feature names in order."""
-    from tabsight.operators.encode import fit_levels, one_hot_encode
     levels = fit_levels(df, categories)
     out, groups = one_hot_encode(df, levels, drop_first=True, keep_source=True)
     return out, NUMERIC + [n for c in categories for n in groups[c]]
@@ -184,7 +186,6 @@ def credit_design(df: DataFrame, categories: list[str]) -> tuple[DataFrame, list
 
 def logit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unpenalised logit of bad risk with Wald tests, intervals and odds ratios."""
-    from tabsight.operators.models import fit_logit
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     design, features = credit_design(df, LOGIT_CATEGORIES)
     table, _ = fit_logit(design, "Risk", features)
@@ -195,7 +196,6 @@ def logit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logistic_classifier(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFrame:
     """Coefficients of the L2-penalised (C = 1) logistic classifier of risk."""
-    from tabsight.operators.models import fit_l2_logistic
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     design, features = credit_design(df, LOGIT_CATEGORIES)
     model, n = fit_l2_logistic(design, "Risk", features, C=C)
@@ -211,8 +211,6 @@ def _train_test(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
 
 def validation_curve(spark: SparkSession, base_dir: str, depths=range(1, 11), seed: int = SEED) -> DataFrame:
     """Train and test accuracy, recall and F1 of Gini trees of depth 1 to 10."""
-    from pyspark.storagelevel import StorageLevel
-    from tabsight.operators.models import class1_metrics, positive_probability, tree_classifier, with_features
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     design, features = credit_design(df, TREE_CATEGORIES)
     data = with_features(design, features).select("applicant_id", F.col("Risk").cast("double").alias("label"),
@@ -244,8 +242,6 @@ def credit_risk_scoring(spark: SparkSession, base_dir: str, seed: int = SEED) ->
     Columns: threshold_rule, threshold, split, n_rows, accuracy, recall,
     precision, f1, n_terms.
     """
-    from tabsight.operators import metrics
-    from tabsight.operators.models import class1_metrics, fit_logit, logit_backward_elimination
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     design, features = credit_design(df, LOGIT_CATEGORIES)
     train, test = _train_test(design, seed)

@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from tabsight.operators import chartdata, clean, inference, metrics
 from tabsight.sources import read_table
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.storagelevel import StorageLevel
+from tabsight.functions import distributions as dist, special
+from tabsight.functions.order import number_within_buckets, numbered, value_buckets
+from tabsight.operators import ensembles, sampling
+from tabsight.operators.encode import fit_levels, one_hot_encode
+from tabsight.operators.linear import (backward_elimination as eliminate, complete_rows, drop_effect, fitted_column, moment_matrix, ols_from_moments, OLS_SCHEMA, ols_table, vif_from_moments)
+from tabsight.operators.models import with_features
+from tabsight.session import output_root
+from tabsight.sources import write_table
 
 TABLE = "used_devices"
 MEASUREMENTS = ["screen_size", "main_camera_mp", "selfie_camera_mp", "int_memory", "ram", "battery", "weight"]
@@ -128,26 +138,22 @@ def shapiro_wilk(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------- least-squares model
 
 def _model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tabsight.operators.linear import complete_rows
     return complete_rows(_devices(spark, base_dir), [TARGET] + MODEL_FEATURES)
 
 
 def _model_fit(rows: DataFrame):
-    from tabsight.operators.linear import moment_matrix, ols_from_moments
     m = moment_matrix(rows, [TARGET] + MODEL_FEATURES)
     return m, ols_from_moments(m, TARGET, MODEL_FEATURES)
 
 
 def ols_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares of used price on seven measurements: terms and fit statistics."""
-    from tabsight.operators.linear import OLS_SCHEMA, ols_table
     _, fit = _model_fit(_model_rows(spark, base_dir))
     return spark.createDataFrame(ols_table(fit), OLS_SCHEMA)
 
 
 def vif(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variance inflation factor of each model measurement."""
-    from tabsight.operators.linear import complete_rows, moment_matrix, vif_from_moments
     rows = _devices(spark, base_dir)
     m = moment_matrix(complete_rows(rows, MODEL_FEATURES), MODEL_FEATURES)
     return spark.createDataFrame(vif_from_moments(m, MODEL_FEATURES), "feature string, vif double")
@@ -155,7 +161,6 @@ def vif(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def collinearity_drop_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjusted R squared and residual error after dropping each measurement."""
-    from tabsight.operators.linear import drop_effect
     m, _ = _model_fit(_model_rows(spark, base_dir))
     return spark.createDataFrame(drop_effect(m, TARGET, MODEL_FEATURES), "dropped string, p int, adj_r2 double, rmse double")
 
@@ -167,8 +172,6 @@ FLAGS = ["has_4g", "has_5g"]
 def encoded_model_rows(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Complete rows with brand and OS indicators (first sorted level dropped)
     and 4G/5G flags; returns the frame and the term names in order."""
-    from tabsight.operators.encode import fit_levels, one_hot_encode
-    from tabsight.operators.linear import complete_rows
     rows = complete_rows(df, [TARGET] + MODEL_FEATURES + ENCODED + FLAGS)
     levels = fit_levels(rows, ENCODED)
     rows, groups = one_hot_encode(rows, levels, drop_first=True)
@@ -179,7 +182,6 @@ def encoded_model_rows(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def backward_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Terms dropped one at a time, largest p-value first, while it exceeds 0.05."""
-    from tabsight.operators.linear import backward_elimination as eliminate, moment_matrix
     rows, terms = encoded_model_rows(_devices(spark, base_dir))
     m = moment_matrix(rows, [TARGET] + terms)
     steps, _ = eliminate(m, TARGET, terms)
@@ -188,7 +190,6 @@ def backward_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def residual_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual, fitted and residual used price of every device in the fit."""
-    from tabsight.operators.linear import fitted_column
     rows = _model_rows(spark, base_dir)
     _, fit = _model_fit(rows)
     fitted = fitted_column(fit)
@@ -198,8 +199,6 @@ def residual_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def qq_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal probability plot of the model residuals with its reference line."""
-    from tabsight.functions import distributions as dist
-    from tabsight.functions.order import number_within_buckets, value_buckets
     res = residual_diagnostics(spark, base_dir).select("residual")
     tagged = res.withColumn("_bkt", value_buckets(res, "residual"))
     ranked = number_within_buckets(tagged, "_bkt", ["residual"], out="_r").drop("_bkt")
@@ -219,8 +218,6 @@ def qq_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def goldfeld_quandt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Goldfeld-Quandt test of residual variance rising with days in use."""
-    from tabsight.functions.order import numbered
-    from tabsight.operators.linear import moment_matrix, ols_from_moments
     rows = _model_rows(spark, base_dir)
     n = rows.count()
     ranked = numbered(rows, ["days_used", "device_id"], out="_r")
@@ -228,7 +225,6 @@ def goldfeld_quandt(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = moment_matrix(ranked, [TARGET] + MODEL_FEATURES, group="_part")
     f1 = ols_from_moments(parts[1], TARGET, MODEL_FEATURES)
     f2 = ols_from_moments(parts[2], TARGET, MODEL_FEATURES)
-    from tabsight.functions import special
     stat = (f2.rss / f2.df_resid) / (f1.rss / f1.df_resid)
     p = float(special.f_sf([stat], [f2.df_resid], [f1.df_resid])[0])
     return spark.createDataFrame([(float(stat), int(f2.df_resid), int(f1.df_resid), p)],
@@ -244,7 +240,6 @@ ALL_MEASUREMENTS = ["screen_size", "main_camera_mp", "selfie_camera_mp", "int_me
 
 def imputed_split(spark: SparkSession, base_dir: str, seed: int = 42, test_fraction: float = 0.3):
     """70/30 split by device id; nulls filled with medians learned on train rows."""
-    from tabsight.operators import sampling
     df = sampling.random_split(_devices(spark, base_dir), "device_id", test_fraction, seed)
     train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
     fitted = clean.fit_group_medians(train, IMPUTED, FILL_LEVELS)
@@ -261,10 +256,6 @@ def used_price_ols_diagnostics(spark: SparkSession, base_dir: str, seed: int = 4
     days in use) and report train and test fit.  Columns: section, item,
     value, p_value.
     """
-    from tabsight.functions import special
-    from tabsight.functions.order import numbered
-    from tabsight.operators.linear import (backward_elimination as eliminate, fitted_column, moment_matrix,
-                                           ols_from_moments, vif_from_moments)
     train, test = imputed_split(spark, base_dir, seed)
     train, terms = encoded_model_rows_all(train)
     test, _ = encoded_model_rows_all(test, like=terms)
@@ -305,8 +296,6 @@ def used_price_ols_diagnostics(spark: SparkSession, base_dir: str, seed: int = 4
 def encoded_model_rows_all(df: DataFrame, like: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """All measurements plus brand and OS indicators (first level dropped) and
     4G/5G flags; with ``like``, the same indicator columns as a fitted frame."""
-    from tabsight.operators.encode import fit_levels, one_hot_encode
-    from tabsight.operators.linear import complete_rows
     rows = complete_rows(df, [TARGET] + ALL_MEASUREMENTS)
     if like is None:
         levels = fit_levels(rows, ENCODED)
@@ -323,7 +312,6 @@ TEXT = ["brand_name", "os", "has_4g", "has_5g"]
 
 def _encode_like(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """One-hot text columns with levels learned on train (first level dropped)."""
-    from tabsight.operators.encode import fit_levels, one_hot_encode
     levels = fit_levels(train, TEXT)
     tr, groups = one_hot_encode(train, levels, drop_first=True)
     te, _ = one_hot_encode(test, levels, drop_first=True)
@@ -340,12 +328,6 @@ def used_price_ensemble_regression(spark: SparkSession, base_dir: str, out_dir:
     minutes at small scale; the importances of the best test-R2 model and the
     comparison table are written and the table is returned.
     """
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.storagelevel import StorageLevel
-    from tabsight.operators import ensembles
-    from tabsight.operators.models import with_features
-    from tabsight.session import output_root
-    from tabsight.sources import write_table
     out_dir = out_dir or output_root(spark, "used_price_ensemble_regression")
     train, test = imputed_split(spark, base_dir, seed)
     train, test, features = _encode_like(train, test)

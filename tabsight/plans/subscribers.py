@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from tabsight.functions.columns import hash_uniform, numeric_columns
 from tabsight.operators import chartdata, correlation, crosstab, inference, profile, sampling
 from tabsight.sources import read_table
+from pyspark.storagelevel import StorageLevel
+from tabsight.operators.linear import complete_rows
+from tabsight.operators.models import (boosted_classifier, fit_pipeline, forest_classifier, multiclass_summary, tree_classifier)
+from tabsight.session import output_root
+from tabsight.sources import write_table
+from tabsight.sources.tables import SCHEMAS
 
 TABLE = "subscribers"
 SEED = 42
@@ -139,7 +145,6 @@ def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _describe_sql() -> str:
-    from tabsight.sources.tables import SCHEMAS
     cols = [f.name for f in SCHEMAS[TABLE].fields
             if f.dataType.simpleString() in ("int", "bigint", "double") and f.name != "subscriber_id"]
     casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
@@ -203,12 +208,6 @@ def churn_model_comparison(spark: SparkSession, base_dir: str, out_dir: str | No
     file.  Each fitted pipeline (assembly plus model) is saved; the metric
     table is written and returned from the written copy.
     """
-    from pyspark.storagelevel import StorageLevel
-    from tabsight.operators.linear import complete_rows
-    from tabsight.operators.models import (boosted_classifier, fit_pipeline, forest_classifier,
-                                           multiclass_summary, tree_classifier)
-    from tabsight.session import output_root
-    from tabsight.sources import write_table
     out_dir = out_dir or output_root(spark, "churn_model_comparison")
     raw = _subscribers(spark, base_dir).dropDuplicates()
     prepared = raw.withColumns({"Intl_Plan": F.col("Intl_Plan").cast("string"),
