@@ -80,3 +80,29 @@ def language_level(c: Column) -> Column:
 def check_cardinality(n: int, limit: int, what: str) -> None:
     if n > limit:
         raise ValueError(f"{what}: {n} distinct values exceed the limit of {limit}")
+
+
+def parse_timestamp(c: Column, fmt: str = "dd-MM-yyyy HH:mm") -> Column:
+    """Text to a timestamp by a pattern; text that does not parse becomes null."""
+    return F.try_to_timestamp(c, F.lit(fmt))
+
+
+def date_parts(ts: Column) -> dict[str, Column]:
+    """Year, day of month, hour, and full English month and weekday names."""
+    return {"year": F.year(ts), "day": F.dayofmonth(ts), "hour": F.hour(ts),
+            "month_name": F.date_format(ts, "MMMM"), "day_name": F.date_format(ts, "EEEE")}
+
+
+def contains_ignore_case(c: Column, pattern: str) -> Column:
+    """Literal, Unicode case-blind containment; null never matches."""
+    return F.coalesce(F.lower(c).contains(pattern.lower()), F.lit(False))
+
+
+def percent_label(share: Column, digits: int = 1) -> Column:
+    """'12.3%' from a share in [0, 1]."""
+    return F.format_string(f"%.{digits}f%%", share * 100)
+
+
+def count_label(n: Column, share: Column, digits: int = 1) -> Column:
+    """'123 (12.3%)' for bar labels."""
+    return F.format_string(f"%d (%.{digits}f%%)", n, share * 100)

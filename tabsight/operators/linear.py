@@ -99,17 +99,19 @@ def moment_matrix(df: DataFrame, columns: Sequence[str], group: str | None = Non
                                      for r in parts], p)
         return Moments(cols, n, mean, m2)
     gschema = T.StructType(schema.fields + [T.StructField("_grp", base.schema["_grp"].dataType)])
-    fold = _partial_moments(safe)
 
     def per_group(batches):
-        buckets: dict = {}
+        # running (n, mean, m2) per group: task memory grows with groups, not rows
+        state: dict = {}
         for pdf in batches:
             for g, sub in pdf.groupby("_grp", dropna=False):
-                buckets.setdefault(g, []).append(sub)
-        for g, subs in buckets.items():
-            for out in fold(iter(subs)):
-                out["_grp"] = [g]
-                yield out
+                x = sub[safe].to_numpy(dtype=float)
+                mb = x.mean(axis=0)
+                xc = x - mb
+                prev = state.get(g, (0, np.zeros(p), np.zeros((p, p))))
+                state[g] = merge_moments([prev, (x.shape[0], mb, xc.T @ xc)], p)
+        for g, (n, mean, m2) in state.items():
+            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()], "_grp": [g]})
     parts = base.mapInPandas(per_group, gschema).collect()
     grouped: dict = {}
     for r in parts:
@@ -273,3 +275,35 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         cond = cond & q(c).isNotNull()
     return df.where(cond)
+
+
+def residual_trend(df: DataFrame, x: str, resid: str, points: int = 50, frac: float = 0.3) -> DataFrame:
+    """Smoothed residual trend: a tricube-weighted local line at each point of a
+    fixed grid over ``x`` (a LOWESS-style curve without robustness passes).
+
+    Each row contributes only to grid points within the bandwidth
+    (``frac`` of the x range), and the weighted sums are aggregated per grid
+    point, so the curve costs one pass and a shuffle of points x tasks rows.
+    """
+    rng = df.agg(F.min(q(x)).alias("lo"), F.max(q(x)).alias("hi")).first()
+    lo, hi = float(rng["lo"]), float(rng["hi"])
+    step = (hi - lo) / (points - 1) if points > 1 and hi > lo else 0.0
+    h = max(frac * (hi - lo), 1e-12)
+    reach = int(np.ceil(h / step)) if step > 0 else 0
+    base = df.select(q(x).cast("double").alias("_x"), q(resid).cast("double").alias("_r")) \
+        .where(F.col("_x").isNotNull() & F.col("_r").isNotNull())
+    centre = F.round((F.col("_x") - F.lit(lo)) / F.lit(step if step > 0 else 1.0)).cast("int")
+    grid = base.select("*", F.explode(F.sequence(F.greatest(F.lit(0), centre - reach),
+                                                 F.least(F.lit(points - 1), centre + reach))).alias("point"))
+    gx = F.lit(lo) + F.col("point") * F.lit(step)
+    u = F.abs(F.col("_x") - gx) / F.lit(h)
+    w = F.when(u < 1, F.pow(1 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
+    dx = F.col("_x") - gx
+    sums = grid.withColumn("_w", w).where(F.col("_w") > 0).groupBy("point").agg(
+        F.sum("_w").alias("sw"), F.sum(F.col("_w") * dx).alias("sx"), F.sum(F.col("_w") * dx * dx).alias("sxx"),
+        F.sum(F.col("_w") * F.col("_r")).alias("sy"), F.sum(F.col("_w") * dx * F.col("_r")).alias("sxy"))
+    det = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    level = F.when(F.abs(det) > 1e-12, (F.col("sxx") * F.col("sy") - F.col("sx") * F.col("sxy")) / det) \
+        .otherwise(F.col("sy") / F.col("sw"))
+    return sums.select(F.col("point").cast("int").alias("point"), (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
+                       level.alias("trend"))

@@ -50,7 +50,7 @@ def column_profile(df: DataFrame, table_name: str, key: str | None = None) -> Da
         (F.col("n_rows") - F.col("non_null")).alias("nulls"),
         safe_div(F.col("n_rows") - F.col("non_null"), F.col("n_rows")).alias("null_share"),
         F.lit(None).cast("bigint").alias("dup_rows"), F.lit(None).cast("bigint").alias("dup_keys"))
-    one =stats.withColumn("_j", F.lit(1)) \
+    one = stats.withColumn("_j", F.lit(1)) \
         .join(distinct_rows.withColumn("_j", F.lit(1)), "_j") \
         .join(distinct_keys.withColumn("_j", F.lit(1)), "_j")
     tab_row = one.select(
@@ -200,3 +200,37 @@ def duplicate_report(df: DataFrame, id_column: str) -> DataFrame:
     grouped = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") >= 2).select(
         q(id_column), F.col("copies"), (F.col("copies") - 1).alias("extra"))
+
+
+def column_aggregates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """min, max, sum, mean, exact median and sample deviation of each column."""
+    aggs = []
+    for i, c in enumerate(columns):
+        x = q(c).cast("double")
+        aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.sum(x).alias(f"s{i}"),
+                 F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"sd{i}")]
+    wide = df.agg(*aggs)
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
+                        F.col(f"s{i}").alias("sum"), F.col(f"m{i}").alias("mean"), F.col(f"sd{i}").alias("std"))
+               for i, c in enumerate(columns)]
+    moments = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), q(c).cast("double").alias("v")) for c in columns])).alias("e")) \
+        .select("e.*")
+    med = exact_quantiles(long, "v", [0.5], by=["column_name"]).select("column_name", F.col("value").alias("median"))
+    return moments.join(med, "column_name", "left")
+
+
+def complete_row_count(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no null in ``columns`` and rows with at least one."""
+    cols = list(columns or df.columns)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & q(c).isNotNull()
+    return df.agg(F.count_if(complete).alias("complete_rows"), F.count_if(~complete).alias("rows_with_nulls"))
+
+
+def top_values(df: DataFrame, column: str, n: int, dropna: bool = False) -> DataFrame:
+    """The ``n`` most frequent values with counts and shares of all rows."""
+    out = value_counts(df.where(q(column).isNotNull()) if dropna else df, column)
+    return out.where(F.col("rank") <= n)

@@ -188,3 +188,23 @@ def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool = True) -> DataF
 
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+
+
+def head_tail(df: DataFrame, order_by: Sequence[str], n: int = 5, tail: bool = False) -> DataFrame:
+    """First (or last) ``n`` rows in key order; a map-side top-k either way."""
+    order = [q(c).desc() if tail else q(c).asc() for c in order_by]
+    out = df.orderBy(*order).limit(n)
+    return out.orderBy(*[q(c).asc() for c in order_by])
+
+
+def calendar_profile(df: DataFrame, ts: Column, value: str, by: Sequence[str] = (),
+                     parts: Sequence[str] = ("month", "weekday", "hour")) -> DataFrame:
+    """Sum, row count and mean of ``value`` by calendar part (full month name,
+    full weekday name, two-digit hour, year, day) per group, one pass."""
+    fmt = {"month": "MMMM", "weekday": "EEEE", "hour": "HH", "year": "yyyy", "day": "dd"}
+    cells = F.explode(F.array(*[F.struct(F.lit(p).alias("part"), F.date_format(ts, fmt[p]).alias("level"))
+                                for p in parts]))
+    long = df.where(ts.isNotNull()).select(*[q(b) for b in by], q(value).alias("_v"), cells.alias("c")) \
+        .select(*by, "c.part", "c.level", "_v")
+    return long.groupBy(*[q(b) for b in by], "part", "level").agg(
+        F.sum("_v").alias("total"), F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"))

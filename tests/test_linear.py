@@ -57,3 +57,12 @@ def test_grouped_moments_equal_separate_passes(spark):
         sub = pdf[(pdf.x3 > 0).astype(int) == g]
         assert parts[g].n == len(sub)
         assert parts[g].mean[1] == pytest.approx(sub.x1.mean(), rel=1e-12)
+
+
+def test_residual_trend_follows_a_curve(spark):
+    from tabsight.operators.linear import residual_trend
+    x = np.linspace(0, 10, 2000)
+    pdf = pd.DataFrame({"x": x, "r": np.sin(x)})
+    trend = residual_trend(spark.createDataFrame(pdf), "x", "r", points=21, frac=0.05).toPandas().sort_values("x")
+    assert len(trend) == 21
+    assert np.allclose(trend.trend, np.sin(trend.x), atol=0.05)

@@ -53,3 +53,19 @@ def test_running_totals_descending(spark):
     got = running_totals(spark.createDataFrame(pdf), "s", ["c"], n_buckets=8).toPandas().sort_values("s")
     want = pdf.sort_values("s", ascending=False).assign(cum=lambda d: d.c.cumsum()).sort_values("s")
     assert list(got.cum_c) == list(want.cum)
+
+
+def test_column_aggregates_match_pandas(spark):
+    from tabsight.operators.profile import column_aggregates
+    df, pdf = _frame(spark)
+    row = column_aggregates(df, ["v", "k"]).where("column_name = 'v'").first()
+    v = pdf.v.dropna()
+    assert row["median"] == pytest.approx(v.median()) and row["std"] == pytest.approx(v.std())
+    assert row["sum"] == pytest.approx(v.sum()) and row["min"] == v.min()
+
+
+def test_head_tail_orders_by_key(spark):
+    from tabsight.operators.table import head_tail
+    df, _ = _frame(spark)
+    assert [r.k for r in head_tail(df, ["k"], 3).collect()] == [0, 1, 2]
+    assert [r.k for r in head_tail(df, ["k"], 2, tail=True).collect()] == [2998, 2999]
