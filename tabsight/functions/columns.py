@@ -44,7 +44,7 @@ def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str])
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null keys as equal, keeping one copy of each key."""
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_on_keys needs at least one key column")
     r = right.select(*[q(k).alias(f"__r_{i}") for i, k in enumerate(keys)],
                      *[q(c) for c in right.columns if c not in keys])
     cond = None

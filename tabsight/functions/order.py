@@ -167,7 +167,9 @@ def numbered(df: DataFrame, order_cols: Sequence[str], out: str = "row_no",
             bounds = [F.lit(row[0]) for row in uniq]
         bucket = _bucket_expr(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
     else:
-        bucket = F.lit(0)
+        # one bucket holds at most rows_per_bucket rows: a single ordered window is bounded
+        w = Window.orderBy(*[q(c) for c in order_cols])
+        return df.withColumn(out, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
     tagged = df.withColumn("_bkt", bucket)
     return number_within_buckets(tagged, "_bkt", order_cols, out=out, start=start).drop("_bkt")
 

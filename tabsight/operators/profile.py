@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions.columns import q, safe_div
-from tabsight.functions.order import exact_quantiles
+from tabsight.functions.order import exact_quantiles, numbered
 
 
 def _long_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -153,12 +153,20 @@ def distinct_profile(df: DataFrame, columns: Sequence[str] | None = None,
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """value, n, share of all rows (nulls included), rank by n then value, null last."""
-    counts = df.groupBy(q(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    total = Window.partitionBy()
-    order = Window.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
-    return counts.select("value", "n", (F.col("n") / F.sum("n").over(total)).alias("share"),
-                         F.row_number().over(order).alias("rank"))
+    """value, n, share of all rows (nulls included), rank by n then value, null last.
+
+    The rank is a dense numbering over the distinct values through range
+    buckets, so a column with millions of distinct values is not ranked by
+    one task.
+    """
+    counts = df.groupBy(q(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("_tot")).withColumn("_j", F.lit(0))
+    keyed = counts.withColumns({"_neg": -F.col("n"), "_isnull": F.col("value").isNull().cast("int"),
+                                "_v": F.coalesce(F.col("value"), F.lit(""))})
+    ranked = numbered(keyed, ["_neg", "_isnull", "_v"], out="_rank", start=1)
+    ranked = ranked.withColumn("_j", F.lit(0)).join(total, "_j")
+    return ranked.select("value", "n", (F.col("n") / F.col("_tot")).alias("share"),
+                         F.col("_rank").cast("int").alias("rank"))
 
 
 def mode_share(df: DataFrame, columns: Sequence[str]) -> DataFrame:

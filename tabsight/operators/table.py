@@ -93,8 +93,8 @@ def ordered_category(df: DataFrame, column: str, levels: Sequence[str] | None =
     """
     name = out or f"{column}_rank"
     if levels is None:
-        levels = sorted(r[0] for r in df.select(q(column)).where(q(column).isNotNull())
-                        .distinct().collect())
+        from tabsight.operators.crosstab import levels_of
+        levels = levels_of(df, column)
     arr = F.array(*[F.lit(v) for v in levels])
     pos = F.array_position(arr, q(column))
     return df.withColumn(name, F.when(pos > 0, pos - 1).cast("int"))
