@@ -1,51 +1,108 @@
 """Pearson correlations on pairwise-complete rows, as long tables.
 
-Every pair's moments come from one pass over the table; the result has one
-row per ordered pair and never needs the raw rows on the driver.
+Every pair's moments come from one pass over the table: each task folds its
+Arrow batches into pairwise-complete moments with NumPy matrix products on
+presence masks, and only p x p arrays per task reach the driver.  The result
+has one row per pair and never needs the raw rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabsight.functions.columns import q
 
 
+def _merge(a: dict, b: dict) -> dict:
+    """Chan's parallel update of pairwise moments, element by element."""
+    n = a["n"] + b["n"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        f = np.where(n > 0, a["n"] * b["n"] / np.where(n > 0, n, 1), 0.0)
+        w = np.where(n > 0, b["n"] / np.where(n > 0, n, 1), 0.0)
+    da, db = b["ma"] - a["ma"], b["mb"] - a["mb"]
+    return {"n": n, "ma": a["ma"] + da * w, "mb": a["mb"] + db * w,
+            "m2a": a["m2a"] + b["m2a"] + da * da * f, "m2b": a["m2b"] + b["m2b"] + db * db * f,
+            "cab": a["cab"] + b["cab"] + da * db * f}
+
+
+def _batch_moments(x: np.ndarray) -> dict:
+    """Pairwise-complete moments of one batch: entry [a, b] uses rows where both are present."""
+    present = ~np.isnan(x)
+    shift = np.where(present.any(axis=0), np.nanmean(np.where(present, x, np.nan), axis=0), 0.0) \
+        if present.any() else np.zeros(x.shape[1])
+    y = np.where(present, x - shift, 0.0)
+    m = present.astype(float)
+    n = m.T @ m
+    sa = y.T @ m
+    saa = (y * y).T @ m
+    sab = y.T @ y
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inv = np.where(n > 0, 1.0 / np.where(n > 0, n, 1), 0.0)
+    sb, sbb = sa.T, saa.T
+    return {"n": n, "ma": sa * inv + shift[:, None], "mb": sb * inv + shift[None, :],
+            "m2a": saa - sa * sa * inv, "m2b": sbb - sb * sb * inv, "cab": sab - sa * sb * inv}
+
+
+_KEYS = ("n", "ma", "mb", "m2a", "m2b", "cab")
+
+
+def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Pairwise-complete counts, means, centred sums of squares and co-moments.
+
+    Each task folds its Arrow batches with NumPy matrix products on presence
+    masks and sends six p x p arrays; the driver merges them (sized by
+    columns, not rows).
+    """
+    cols = list(columns)
+    p = len(cols)
+    safe = [f"c{i}" for i in range(p)]
+    base = df.select(*[q(c).cast("double").alias(s) for c, s in zip(cols, safe)])
+    schema = T.StructType([T.StructField(k, T.ArrayType(T.DoubleType())) for k in _KEYS])
+
+    def fold(batches):
+        state = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            part = _batch_moments(pdf[safe].to_numpy(dtype=float, na_value=np.nan))
+            state = part if state is None else _merge(state, part)
+        if state is not None:
+            yield pd.DataFrame({k: [state[k].ravel().tolist()] for k in _KEYS})
+
+    total = None
+    for row in base.mapInPandas(fold, schema).collect():
+        part = {k: np.array(row[k]).reshape(p, p) for k in _KEYS}
+        total = part if total is None else _merge(total, part)
+    if total is None:
+        total = {k: np.zeros((p, p)) for k in _KEYS}
+    return total
+
+
 def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """col_a, col_b, n_pairs, corr for the listed pairs, in one pass.
 
-    Each row is exploded into one narrow (pair, x, y) record per pair and
-    aggregated by pair; the explode and the partial aggregation run in the
-    same generated code, so the shuffle carries one buffer per pair and task.
     corr is null when fewer than two complete rows remain or either column
     is constant over them; a column with itself gives exactly 1.
     """
     names = sorted({c for pair in pairs for c in pair})
-    pos = {c: i + 1 for i, c in enumerate(names)}
-    vals = F.array(*[q(c).cast("double") for c in names])
-    idx_a = F.array(*[F.lit(pos[a]) for a, _ in pairs])
-    idx_b = F.array(*[F.lit(pos[b]) for _, b in pairs])
-    rows = df.select(vals.alias("_v"), F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pid"))
-    long = rows.select("pid", F.element_at("_v", F.element_at(idx_a, F.col("pid") + 1)).alias("x"),
-                       F.element_at("_v", F.element_at(idx_b, F.col("pid") + 1)).alias("y")) \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("pid").agg(F.count(F.lit(1)).alias("n_pairs"), F.corr("x", "y").alias("r"),
-                                    F.var_samp("x").alias("va"), F.var_samp("y").alias("vb"))
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
-    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pid"))
-    full = every.join(stats, "pid", "left")
-    col_a = F.element_at(names_a, F.col("pid") + 1)
-    col_b = F.element_at(names_b, F.col("pid") + 1)
-    ok = (F.col("n_pairs") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
-    value = F.when(col_a == col_b, F.lit(1.0)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))))
-    return full.select(col_a.alias("col_a"), col_b.alias("col_b"),
-                       F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
-                       F.when(ok, value).alias("corr"))
+    idx = {c: i for i, c in enumerate(names)}
+    mom = pairwise_moments(df, names)
+    rows = []
+    for a, b in pairs:
+        i, j = idx[a], idx[b]
+        n = int(round(mom["n"][i, j]))
+        va, vb, c = mom["m2a"][i, j], mom["m2b"][i, j], mom["cab"][i, j]
+        value = None
+        if n >= 2 and va > 0 and vb > 0:
+            value = 1.0 if a == b else float(max(-1.0, min(1.0, c / np.sqrt(va * vb))))
+        rows.append((a, b, n, value))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n_pairs bigint, corr double")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
