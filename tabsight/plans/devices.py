@@ -4,6 +4,8 @@ with its diagnostics."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -356,24 +358,33 @@ def used_price_ensemble_regression(spark: SparkSession, base_dir: str, out_dir:
         "weighted_boosting": (*mllib(lambda **p: ensembles.weighted_boosting_regressor(seed=seed, **p)),
                               {"rounds": 20}, [{"rounds": 10, "subsample": 0.7}, {"rounds": 10, "subsample": 0.9}]),
     }
-    rows, best = [], None
+    def run(name):
+        fit, evaluate, default, grid = specs[name]
+        out = []
+        for tuned in (False, True):
+            params = default
+            if tuned:
+                params, _ = ensembles.grid_search(train, grid, fit, evaluate, "device_id", k=folds, seed=seed)
+            model = fit(train, params)
+            for split, part in (("train", train), ("test", test)):
+                scored = model.score(part, out="prediction") if name == "adaboost" else model.transform(part)
+                r = metrics.regression_metrics(scored, "label", "prediction", k=len(features)).first()
+                out.append(((name, tuned, split, r["n"], r["rmse"], r["mae"], r["r2"], r["adj_r2"], r["mape"]),
+                            model))
+        return out
+
     try:
-        for name, (fit, evaluate, default, grid) in specs.items():
-            for tuned in (False, True):
-                params = grid_best = default
-                if tuned:
-                    grid_best, _ = ensembles.grid_search(train, grid, fit, evaluate, "device_id", k=folds, seed=seed)
-                    params = grid_best
-                model = fit(train, params)
-                for split, part in (("train", train), ("test", test)):
-                    scored = model.score(part, out="prediction") if name == "adaboost" else model.transform(part)
-                    r = metrics.regression_metrics(scored, "label", "prediction", k=len(features)).first()
-                    rows.append((name, tuned, split, r["n"], r["rmse"], r["mae"], r["r2"], r["adj_r2"], r["mape"]))
-                    if split == "test" and name != "adaboost" and (best is None or r["r2"] > best[0]):
-                        best = (r["r2"], name, model)
+        # the four model families are independent: fit them side by side
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            results = [r for part in pool.map(run, list(specs)) for r in part]
     finally:
         train.unpersist()
         test.unpersist()
+    rows = [r for r, _ in results]
+    best = None
+    for r, model in results:
+        if r[2] == "test" and r[0] != "adaboost" and (best is None or r[6] > best[0]):
+            best = (r[6], r[0], model)
     if best is not None:
         imp = best[2].featureImportances.toArray()
         order = sorted(range(len(features)), key=lambda i: (-imp[i], features[i]))
