@@ -42,9 +42,14 @@ def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null keys as equal, keeping one copy of each key."""
+    """Join on ``keys`` treating null keys as equal, keeping one copy of each key.
+
+    Without keys the right side must be a one-row global aggregate, attached
+    to every left row.
+    """
     if not keys:
-        raise ValueError("join_on_keys needs at least one key column")
+        # no segment keys: the right side is a one-row global aggregate
+        return left.withColumn("_jk", F.lit(0)).join(right.withColumn("_jk", F.lit(0)), "_jk", how).drop("_jk")
     r = right.select(*[q(k).alias(f"__r_{i}") for i, k in enumerate(keys)],
                      *[q(c) for c in right.columns if c not in keys])
     cond = None
