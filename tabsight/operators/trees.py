@@ -247,3 +247,22 @@ def impurity_importances(nodes: list[Node], kept: frozenset, node_counts, featur
     imp = score / total if total > 0 else score
     order = sorted(range(len(features)), key=lambda i: (-imp[i], features[i]))
     return [(features[i], float(imp[i]), r + 1) for r, i in enumerate(order)]
+
+
+def leaf_counts_by(df: DataFrame, nodes: list[Node], features: Sequence[str], label: str, by: str,
+                   weight: str | None = None) -> dict:
+    """{by value: ({leaf: class counts}, {leaf: class weights})} from one aggregation."""
+    w = q(weight) if weight else F.lit(1.0)
+    y = q(label).cast("int")
+    rows = df.select(q(by).alias("_by"), leaf_expression(nodes, features).alias("_leaf"), y.alias("_y"),
+                     w.cast("double").alias("_w")) \
+        .groupBy("_by", "_leaf").agg(
+            F.count_if(F.col("_y") == 0).alias("c0"), F.count_if(F.col("_y") == 1).alias("c1"),
+            F.sum(F.when(F.col("_y") == 0, F.col("_w")).otherwise(0.0)).alias("w0"),
+            F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0.0)).alias("w1")).collect()
+    out: dict = {}
+    for r in rows:
+        counts, weights = out.setdefault(r["_by"], ({}, {}))
+        counts[r["_leaf"]] = np.array([float(r["c0"]), float(r["c1"])])
+        weights[r["_leaf"]] = np.array([r["w0"], r["w1"]])
+    return out

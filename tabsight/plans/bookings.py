@@ -6,17 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.functions.columns import numeric_columns, q
-from tabsight.operators import chartdata, clean, inference, metrics, profile, sampling, table
-from tabsight.operators.encode import recode_values as recode
-from tabsight.sources import read_table
-from pyspark.storagelevel import StorageLevel
+from tabsight.functions.columns import numeric_columns
 from tabsight.functions.order import quantile_columns
-from tabsight.operators import trees
-from tabsight.operators.encode import fit_levels, one_hot_encode
+from tabsight.operators import chartdata, clean, inference, metrics, profile, sampling, table, trees
+from tabsight.operators.encode import fit_levels, one_hot_encode, recode_values as recode
 from tabsight.operators.models import tree_classifier, with_features
-from tabsight.session import output_root
-from tabsight.sources import write_table
+from tabsight.session import checkpoint_root, output_root
+from tabsight.sources import read_table, write_table
 from tabsight.sources.tables import SCHEMAS
 
 TABLE = "hotel_bookings"
@@ -415,17 +411,22 @@ def hotel_cancellation_tree(spark: SparkSession, base_dir: str, out_dir: str | N
     numeric = [c for c in numeric_columns(df, exclude=["label"]) if c not in sum(groups.values(), [])]
     features = numeric + [n for c in TEXT_FEATURES for n in groups[c]]
     split = sampling.stratified_split(df, "Booking_ID", "label", SPLITS, seed)
-    parts = {name: split.where(F.col("split") == name) for name in SPLITS}
-    train = sampling.with_class_weights(parts["train"], "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = tree_classifier(max_depth=max_depth, weight_col="weight", max_bins=64, seed=seed).fit(
-            with_features(train, features).select("features", F.col("label").cast("double").alias("label"),
-                                                  "weight"))
-        nodes = trees.parse_tree(model.toDebugString)
-        path, node_w = trees.cost_complexity_path(nodes, trees.leaf_counts(train, nodes, features, "label", "weight"))
-        leaf_n = {name: trees.leaf_counts(part, nodes, features, "label") for name, part in parts.items()}
-    finally:
-        train.unpersist()
+    checkpoint_root(spark)
+    split = split.select("split", "label", *features).checkpoint(eager=True)
+    # balanced class weights n / (2 x class count), learned on training rows only
+    train_counts = {r["label"]: r["count"] for r in split.where(F.col("split") == "train").groupBy("label")
+                    .count().collect()}
+    n_train = sum(train_counts.values())
+    weight = F.when(F.col("label") == 1, F.lit(n_train / (2.0 * max(train_counts.get(1, 1), 1)))) \
+        .otherwise(F.lit(n_train / (2.0 * max(train_counts.get(0, 1), 1))))
+    split = split.withColumn("weight", weight)
+    train = split.where(F.col("split") == "train")
+    model = tree_classifier(max_depth=max_depth, weight_col="weight", max_bins=64, seed=seed).fit(
+        with_features(train, features).select("features", F.col("label").cast("double").alias("label"), "weight"))
+    nodes = trees.parse_tree(model.toDebugString)
+    by_split = trees.leaf_counts_by(split, nodes, features, "label", "split", weight="weight")
+    leaf_n = {name: by_split.get(name, ({}, {}))[0] for name in SPLITS}
+    path, node_w = trees.cost_complexity_path(nodes, by_split.get("train", ({}, {}))[1])
     scored = []
     for i, t in enumerate(path):
         tr = trees.rates(*trees.class1_counts(nodes, t.leaves, node_w, leaf_n["train"]))

@@ -5,15 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions.columns import string_columns
-from tabsight.operators import clean, crosstab, profile, sampling
-from tabsight.operators.encode import ordinal_encode as encode_codes
+from tabsight.operators import clean, crosstab, metrics, profile, sampling
+from tabsight.operators.encode import fit_levels, one_hot_encode, ordinal_encode as encode_codes
+from tabsight.operators.models import (class1_metrics, fit_l2_logistic, fit_logit,
+                                       logit_backward_elimination, positive_probability, tree_classifier,
+                                       with_features)
 from tabsight.sources import read_table
-from pyspark.storagelevel import StorageLevel
-from tabsight.operators import metrics
-from tabsight.operators.encode import fit_levels, one_hot_encode
-from tabsight.operators.models import (class1_metrics, fit_l2_logistic, fit_logit, logit_backward_elimination, positive_probability, tree_classifier, with_features)
 from tabsight.sources.tables import SCHEMAS
 
 TABLE = "credit_applications"

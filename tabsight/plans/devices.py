@@ -6,21 +6,22 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tabsight.operators import chartdata, clean, inference, metrics
-from tabsight.sources import read_table
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.storagelevel import StorageLevel
+
 from tabsight.functions import distributions as dist, special
 from tabsight.functions.order import number_within_buckets, numbered, value_buckets
-from tabsight.operators import ensembles, sampling
+from tabsight.operators import chartdata, clean, ensembles, inference, metrics, sampling
 from tabsight.operators.encode import fit_levels, one_hot_encode
-from tabsight.operators.linear import (backward_elimination as eliminate, complete_rows, drop_effect, fitted_column, moment_matrix, ols_from_moments, OLS_SCHEMA, ols_table, vif_from_moments)
+from tabsight.operators.linear import (backward_elimination as eliminate, complete_rows, drop_effect,
+                                       fitted_column, moment_matrix, ols_from_moments, OLS_SCHEMA, ols_table,
+                                       vif_from_moments)
 from tabsight.operators.models import with_features
 from tabsight.session import output_root
-from tabsight.sources import write_table
+from tabsight.sources import read_table, write_table
 
 TABLE = "used_devices"
 MEASUREMENTS = ["screen_size", "main_camera_mp", "selfie_camera_mp", "int_memory", "ram", "battery", "weight"]
@@ -353,7 +354,7 @@ def used_price_ensemble_regression(spark: SparkSession, base_dir: str, out_dir:
                           {"trees": 50, "max_depth": 8}, [{"trees": 30, "max_depth": 6}, {"trees": 60, "max_depth": 10}]),
         "adaboost": (boost_fit, boost_eval, {"n_estimators": 15},
                      [{"n_estimators": 6, "learning_rate": 0.5}, {"n_estimators": 6, "learning_rate": 1.0}]),
-        "gbt": (*mllib(lambda **p: ensembles.GBTRegressor(seed=seed, **p)), {"maxIter": 20, "maxDepth": 5},
+        "gbt": (*mllib(lambda **p: GBTRegressor(seed=seed, **p)), {"maxIter": 20, "maxDepth": 5},
                 [{"maxIter": 10, "maxDepth": 3}, {"maxIter": 10, "maxDepth": 6}]),
         "weighted_boosting": (*mllib(lambda **p: ensembles.weighted_boosting_regressor(seed=seed, **p)),
                               {"rounds": 20}, [{"rounds": 10, "subsample": 0.7}, {"rounds": 10, "subsample": 0.9}]),
