@@ -210,29 +210,37 @@ def _train_test(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
 
 
 def validation_curve(spark: SparkSession, base_dir: str, depths=range(1, 11), seed: int = SEED) -> DataFrame:
-    """Train and test accuracy, recall and F1 of Gini trees of depth 1 to 10."""
+    """Train and test accuracy, recall and F1 of Gini trees of depth 1 to 10.
+
+    Each depth is one fit on the training rows and one scoring pass over all
+    rows, aggregated per split.
+    """
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     design, features = credit_design(df, TREE_CATEGORIES)
-    data = with_features(design, features).select("applicant_id", F.col("Risk").cast("double").alias("label"),
-                                                  "features")
-    train, test = _train_test(data, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    out = None
+    data = with_features(design, features).select(F.col("Risk").cast("double").alias("label"), "features",
+                                                  "applicant_id")
+    data = sampling.random_split(data, "applicant_id", 0.3, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
     try:
+        train = data.where(F.col("split") == "train")
         for d in depths:
             model = tree_classifier(max_depth=d, seed=seed).fit(train)
-            for name, part in (("train", train), ("test", test)):
-                scored = positive_probability(model.transform(part))
-                m = class1_metrics(scored, "label", "p1").select(
-                    F.lit(d).cast("int").alias("max_depth"), F.lit(name).alias("split"), "accuracy", "recall", "f1")
-                rows = m.collect()
-                part_df = spark.createDataFrame(rows, m.schema)
-                out = part_df if out is None else out.unionByName(part_df)
+            scored = positive_probability(model.transform(data))
+            pred = F.col("p1") > 0.5
+            y = F.col("label")
+            per = scored.groupBy("split").agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(pred & (y == 1)).alias("tp"),
+                F.count_if(pred & (y == 0)).alias("fp"), F.count_if(~pred & (y == 1)).alias("fn"),
+                F.count_if(~pred & (y == 0)).alias("tn")).collect()
+            for r in per:
+                tp, fp, fn, tn, n = (float(r[k]) for k in ("tp", "fp", "fn", "tn", "n"))
+                precision = tp / (tp + fp) if tp + fp else 0.0
+                recall = tp / (tp + fn) if tp + fn else 0.0
+                f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+                rows.append((d, r["split"], (tp + tn) / n if n else 0.0, recall, f1))
     finally:
-        train.unpersist()
-        test.unpersist()
-    return out
+        data.unpersist()
+    return spark.createDataFrame(rows, "max_depth int, split string, accuracy double, recall double, f1 double")
 
 
 def credit_risk_scoring(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
