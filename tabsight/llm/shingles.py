@@ -36,33 +36,37 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _hash_piece(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word = ~_BLANK[buf]
     edge = np.diff(word.astype(np.int8), prepend=0, append=0)
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     total = np.zeros(len(buf) + 1, dtype=np.uint64)
     np.cumsum(_VALUE[buf] * _power(_BASE, len(buf)), out=total[1:])
     inverse = _power(pow(_BASE, -1, 2**64), len(buf))
-    return mix((total[end] - total[start]) * inverse[start]), start
+    return mix((total[end] - total[start]) * inverse[start]), start, end
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the index of its first word (n + 1 values)."""
+def scan_words(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words in order: the texts' bytes, each word's hash, start and end, and the index of each text's first word.
+
+    The last array has one value more than there are texts.
+    """
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     first = np.cumsum([0, *(len(r) + 1 for r in raw)])
-    buf = np.frombuffer(b"\n".join([*raw, b""]), dtype=np.uint8)
-    hashes, starts, at = [], [], 0
+    data = b"\n".join([*raw, b""])
+    buf = np.frombuffer(data, dtype=np.uint8)
+    found, at = [], 0
     while at < len(buf):
         end = min(at + _PIECE, len(buf))
         while end < len(buf) and not _BLANK[buf[end]]:  # a piece ends between words
             end += 1
-        h, s = _hash_piece(buf[at:end])
-        hashes.append(h)
-        starts.append(s + at)
+        hashes, starts, ends = _hash_piece(buf[at:end])
+        found.append((hashes, starts + at, ends + at))
         at = end
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), first)
+    if not found:
+        return data, np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2, np.zeros(len(texts) + 1, np.int64)
+    hashes, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+    return data, hashes, starts, ends, np.searchsorted(starts, first)
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -71,7 +75,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     A text with one to four words has one shingle, its whole sequence; a text without
     words has none.
     """
-    words, first = word_hashes(texts)
+    _, words, _, _, first = scan_words(texts)
     step = _power(_STEP, WIDTH)
     total = np.zeros(max(0, len(words) - WIDTH + 1), dtype=np.uint64)
     for j in range(WIDTH if len(total) else 0):
