@@ -76,7 +76,8 @@ def _nearest(k: int):
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    # two curves can meet the same pair with scores that differ in the last bits
+    return found.groupBy("query", "vec_id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
@@ -122,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
     # own block and its two neighbours on every curve
     at = keyed.join(probes.select(F.col("vector"), F.col("vec_id").alias("probe"), "chunk"), "vector") \
         .select("probe", "chunk", "vector", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"))
-    at = at.select(F.col("probe").alias("vec_id"), "vector", "chunk", "block", F.lit(-1.0).alias("bound"))
+    at = materialise(at.select(F.col("probe").alias("vec_id"), "vector", "chunk", "block", F.lit(-1.0).alias("bound")), "met")
     spread = keyed.select("vec_id", "vector", "block", every_chunk.alias("chunk"))
     schema = "query long, vec_id long, score double"
     found = spread.groupBy("block", "chunk").cogroup(at.groupBy("block", "chunk")).applyInPandas(_nearest(k + 1), schema)
