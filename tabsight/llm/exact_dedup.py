@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.common import WHITE_SPACE, documents, materialise, scratch_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # else each of many small state partitions reserves some megabytes
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -45,16 +49,18 @@ def update_groups(feed: DataFrame, state_dir: str, groups_dir: str) -> None:
         batch.write.mode("overwrite").parquet(f"{groups_dir}/batch={number}")
 
     conf = feed.sparkSession.conf
-    before = conf.get(_PROVIDER, None)
-    conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        conf.set(key, value)
     try:
         groups.writeStream.outputMode("update").option("checkpointLocation", state_dir) \
             .trigger(availableNow=True).foreachBatch(write).start().awaitTermination()
     finally:
-        if before is None:
-            conf.unset(_PROVIDER)
-        else:
-            conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
