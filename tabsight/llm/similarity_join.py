@@ -10,7 +10,7 @@ the threshold share one of the rarest fifth of either set's shingles.  Those rar
 are the cells that Spark shuffles by.  Common passages are never rare, so they make no cells.
 
 Links are found in two steps that keep the work linear in a group of copies.  First every
-text is compared with the smallest id of each of its cells, and what links is contracted into
+text is compared with one text of each of its cells, and what links is contracted into
 components.  Then only pairs from different components are left to compare.
 """
 
@@ -28,7 +28,8 @@ from tabsight.llm.common import connected_components, documents, materialise
 from tabsight.llm.count_tree import CountTree
 from tabsight.llm.shingles import shingle_sets
 
-GROUPS = 32          # coordinates of a count vector
+GROUPS = 128         # coordinates of a count vector
+PIVOTS = 6           # different texts that a text is compared with first, in a group of many copies
 SLOTS = 1 << 18      # counters that order the shingles by frequency; the table has this size at any scale
 CELL_ROWS = 512      # texts of one cell that a single task compares with each other
 _KEEP = np.uint64(SLOTS - 1)
@@ -64,13 +65,13 @@ def _points(frequency: np.ndarray, percent: int):
                     digest.append(int(s.sum(dtype=np.uint64)).to_bytes(8, "little")
                                   + int(np.bitwise_xor.reduce(s * (s >> np.uint64(7) | np.uint64(1)))
                                         if len(s) else 0).to_bytes(8, "little"))
-                    vectors.append(np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype(np.int32))
+                    vectors.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int16))
                     prefix = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     order = np.lexsort((s, frequency[(s & _KEEP).astype(np.int64)]))
                     rare.append(s[order[:prefix]].view(np.int64))
                 yield pa.record_batch({
                     "doc_id": part.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "digest": pa.array(digest, pa.binary()), "counts": pa.array(vectors, pa.list_(pa.int32())),
+                    "digest": pa.array(digest, pa.binary()), "counts": pa.array(vectors, pa.list_(pa.int16())),
                     "rare": pa.array(rare, pa.list_(pa.int64()))})
     return run
 
@@ -109,7 +110,7 @@ def _cell_pairs(percent: int):
         for _, cell in rows.groupby(["token", "i", "j"], sort=False):
             if len(cell) < 2:
                 continue
-            x, y = CountTree(np.stack(cell["counts"].to_numpy())).pairs(percent)
+            x, y = CountTree(np.stack(cell["counts"].to_numpy()).astype(np.int32)).pairs(percent)
             ids, component = cell["doc_id"].to_numpy(), cell["component"].to_numpy()
             other = component[x] != component[y]
             found.append(np.stack([ids[x[other]], ids[y[other]]], 1))
@@ -132,20 +133,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     frequency = _frequencies(texts.select("text"))
     points = materialise(texts.mapInArrow(
         _points(frequency, percent),
-        "doc_id long, n_shingles long, digest binary, counts array<int>, rare array<long>"), "points")
+        "doc_id long, n_shingles long, digest binary, counts array<smallint>, rare array<long>"), "points")
 
     same = points.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     same = materialise(same, "classes")
     kept = points.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     cells = kept.select("doc_id", F.explode("rare").alias("token"))
 
-    shared = materialise(cells.groupBy("token").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-                         .where("pivot <> last").select("token", "pivot"), "cells")
+    turn = F.pmod("token", F.lit(PIVOTS))
+    shared = materialise(cells.groupBy("token").agg(
+        F.min(F.struct(F.xxhash64("doc_id", turn), "doc_id")).getField("doc_id").alias("pivot"), F.min("doc_id").alias("lo"),
+        F.max("doc_id").alias("hi")).where("lo <> hi").select("token", "pivot"), "cells")
     members = materialise(cells.join(shared, "token"), "members")
     counts = kept.select("doc_id", "n_shingles", "counts")
-    stars = members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    stars = members.where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
     stars = stars.join(counts.toDF("a", "n_a", "c_a"), "a").join(counts.toDF("b", "n_b", "c_b"), "b")
-    overlap = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    overlap = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x.cast("int"))
     stars = stars.where((100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
     links = materialise(_verified(stars, texts, percent), "links")
     parts = connected_components(links)
