@@ -73,13 +73,18 @@ def hash_uniform(seed: int, *keys: Column | str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
+def strip(c: Column) -> Column:
+    """Text without white space at its ends: blanks, tabs and line ends."""
+    return F.trim(c, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def trimmed_lower(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(strip(c))
 
 
 def language_level(c: Column) -> Column:
     """Trim and case-fold a language label, written with a leading capital."""
-    return F.initcap(F.lower(F.trim(c)))
+    return F.initcap(F.lower(strip(c)))
 
 
 def check_cardinality(n: int, limit: int, what: str) -> None:
@@ -87,9 +92,10 @@ def check_cardinality(n: int, limit: int, what: str) -> None:
         raise ValueError(f"{what}: {n} distinct values exceed the limit of {limit}")
 
 
-def parse_timestamp(c: Column, fmt: str = "dd-MM-yyyy HH:mm") -> Column:
-    """Text to a timestamp by a pattern; text that does not parse becomes null."""
-    return F.try_to_timestamp(c, F.lit(fmt))
+def day_first_time(c: Column) -> Column:
+    """'dd-MM-yyyy HH:mm' text as a time without zone; text that does not parse becomes null."""
+    iso = F.regexp_replace(c, r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}:\d{2})$", "$3-$2-$1 $4:00")
+    return F.when(iso != c, iso).try_cast("timestamp_ntz")
 
 
 def date_parts(ts: Column) -> dict[str, Column]:

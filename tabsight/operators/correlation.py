@@ -2,7 +2,7 @@
 
 Every pair's moments come from one pass over the table: each task folds its
 Arrow batches into pairwise-complete moments with NumPy matrix products on
-presence masks, and only p x p arrays per task reach the driver.  The result
+presence masks, and the executors merge them into one set of p x p arrays.  The result
 has one row per pair and never needs the raw rows.
 """
 
@@ -28,7 +28,8 @@ def _merge(a: dict, b: dict) -> dict:
     da, db = b["ma"] - a["ma"], b["mb"] - a["mb"]
     return {"n": n, "ma": a["ma"] + da * w, "mb": a["mb"] + db * w,
             "m2a": a["m2a"] + b["m2a"] + da * da * f, "m2b": a["m2b"] + b["m2b"] + db * db * f,
-            "cab": a["cab"] + b["cab"] + da * db * f}
+            "cab": a["cab"] + b["cab"] + da * db * f,
+            "lo": np.minimum(a["lo"], b["lo"]), "hi": np.maximum(a["hi"], b["hi"])}
 
 
 def _batch_moments(x: np.ndarray) -> dict:
@@ -45,19 +46,24 @@ def _batch_moments(x: np.ndarray) -> dict:
     with np.errstate(divide="ignore", invalid="ignore"):
         inv = np.where(n > 0, 1.0 / np.where(n > 0, n, 1), 0.0)
     sb, sbb = sa.T, saa.T
+    # range of a over the rows where b is present: a constant column has none, whatever sums round to
+    lo, hi = np.full_like(n, np.inf), np.full_like(n, -np.inf)
+    for b in range(x.shape[1]):
+        rows = x[present[:, b]]
+        lo[:, b] = np.fmin.reduce(rows, axis=0, initial=np.inf)
+        hi[:, b] = np.fmax.reduce(rows, axis=0, initial=-np.inf)
     return {"n": n, "ma": sa * inv + shift[:, None], "mb": sb * inv + shift[None, :],
-            "m2a": saa - sa * sa * inv, "m2b": sbb - sb * sb * inv, "cab": sab - sa * sb * inv}
+            "m2a": saa - sa * sa * inv, "m2b": sbb - sb * sb * inv, "cab": sab - sa * sb * inv, "lo": lo, "hi": hi}
 
 
-_KEYS = ("n", "ma", "mb", "m2a", "m2b", "cab")
+_KEYS = ("n", "ma", "mb", "m2a", "m2b", "cab", "lo", "hi")
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict:
     """Pairwise-complete counts, means, centred sums of squares and co-moments.
 
     Each task folds its Arrow batches with NumPy matrix products on presence
-    masks and sends six p x p arrays; the driver merges them (sized by
-    columns, not rows).
+    masks into p x p arrays, sized by columns, not rows.
     """
     cols = list(columns)
     p = len(cols)
@@ -75,13 +81,19 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict:
         if state is not None:
             yield pd.DataFrame({k: [state[k].ravel().tolist()] for k in _KEYS})
 
-    total = None
-    for row in base.mapInPandas(fold, schema).collect():
-        part = {k: np.array(row[k]).reshape(p, p) for k in _KEYS}
-        total = part if total is None else _merge(total, part)
-    if total is None:
-        total = {k: np.zeros((p, p)) for k in _KEYS}
-    return total
+    def combine(batches):
+        state = None
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                part = {k: np.array(row[k]).reshape(p, p) for k in _KEYS}
+                state = part if state is None else _merge(state, part)
+        if state is not None:
+            yield pd.DataFrame({k: [state[k].ravel().tolist()] for k in _KEYS})
+
+    # the tasks' arrays are merged on the executors, so one set reaches the driver
+    parts = base.mapInPandas(fold, schema).repartition(32).mapInPandas(combine, schema) \
+        .repartition(1).mapInPandas(combine, schema).collect()
+    return {k: np.array(parts[0][k]).reshape(p, p) if parts else np.zeros((p, p)) for k in _KEYS}
 
 
 def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -99,7 +111,8 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         n = int(round(mom["n"][i, j]))
         va, vb, c = mom["m2a"][i, j], mom["m2b"][i, j], mom["cab"][i, j]
         value = None
-        if n >= 2 and va > 0 and vb > 0:
+        varied = mom["hi"][i, j] > mom["lo"][i, j] and mom["hi"][j, i] > mom["lo"][j, i]
+        if n >= 2 and varied and va > 0 and vb > 0:
             value = 1.0 if a == b else float(max(-1.0, min(1.0, c / np.sqrt(va * vb))))
         rows.append((a, b, n, value))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n_pairs bigint, corr double")

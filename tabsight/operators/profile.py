@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.functions.columns import q, safe_div
+from tabsight.functions.columns import q, safe_div, strip
 from tabsight.functions.order import exact_quantiles, numbered
 
 
@@ -196,7 +196,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def type_census(df: DataFrame, column: str) -> DataFrame:
     """Classify trimmed text cells as numeric, token, blank or null; list tokens."""
-    t = F.trim(q(column))
+    t = strip(q(column))
     kind = (F.when(q(column).isNull(), "null").when(t == "", "blank")
             .when(t.rlike(DECIMAL_PATTERN), "numeric").otherwise("token"))
     return df.select(kind.alias("kind"), F.when(kind == "token", t).alias("token")) \

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsight.functions.columns import day_first_time
 from tabsight.operators import chartdata, inference, table
 from tabsight.session import output_root
 from tabsight.sources import read_table, write_table
 
 TABLE = "ride_pickups"
-PICKUP_FORMAT = "dd-MM-yyyy HH:mm"
 
 
 def _rides(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _rides(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pickup_time(c: Column | None = None) -> Column:
-    return F.try_to_timestamp(c if c is not None else F.col("pickup_dt"), F.lit(PICKUP_FORMAT))
+    return day_first_time(c if c is not None else F.col("pickup_dt"))
 
 
 def borough_or_unknown() -> Column:
@@ -188,9 +188,9 @@ def ride_demand_profile(spark: SparkSession, base_dir: str, out_dir: str | None
     write_table(bad, f"{out_dir}/quarantine", mode="overwrite")
     good = df.where(F.col("_ts").isNotNull()).withColumn("borough", borough_or_unknown())
     parts = F.explode(F.array(
-        F.struct(F.lit("month").alias("part"), F.date_format("_ts", "MMMM").alias("level")),
-        F.struct(F.lit("weekday").alias("part"), F.date_format("_ts", "EEEE").alias("level")),
-        F.struct(F.lit("hour").alias("part"), F.date_format("_ts", "HH").alias("level"))))
+        F.struct(F.lit("month").alias("part"), F.date_format(F.to_date("_ts"), "MMMM").alias("level")),
+        F.struct(F.lit("weekday").alias("part"), F.date_format(F.to_date("_ts"), "EEEE").alias("level")),
+        F.struct(F.lit("hour").alias("part"), F.lpad(F.hour("_ts").cast("string"), 2, "0").alias("level"))))
     long = good.select("borough", "pickups", parts.alias("p")).select("borough", "p.part", "p.level", "pickups")
     prof = long.groupBy("borough", "part", "level").agg(
         F.sum("pickups").cast("bigint").alias("pickups"), F.count(F.lit(1)).alias("n_hours"))
