@@ -1,7 +1,7 @@
 """Hourly ride pickup jobs: calendar profiles, group statistics and intervals.
 
 Pickup times arrive as day-first text ('dd-MM-yyyy HH:mm'); every job parses
-them with ``try_to_timestamp`` so unparseable text becomes null instead of
+them without a time zone, and unparseable text becomes null instead of
 failing the job.  Exact copies of a row are kept once.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight.functions.columns import day_first_time
-from tabsight.operators import chartdata, inference, table
+from tabsight.operators import chartdata, clean, inference, table
 from tabsight.session import output_root
 from tabsight.sources import read_table, write_table
 
@@ -211,3 +211,33 @@ SELECT borough, part, level, CAST(sum(pickups) AS BIGINT) AS pickups, count(*) A
        sum(pickups) / count(*) AS mean_pickups
 FROM long GROUP BY 1, 2, 3
 """
+
+
+def column_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The period that the data covers and the size of hourly demand, in one row."""
+    v = F.col("pickups")
+    return _rides(spark, base_dir).agg(
+        F.count("*").alias("n_rows"), F.min(pickup_time()).alias("first_hour"), F.max(pickup_time()).alias("last_hour"),
+        F.sum(v).alias("pickups_sum"), F.min(v).alias("pickups_min"), F.max(v).alias("pickups_max"),
+        F.avg(v).alias("pickups_mean"), F.percentile(v, F.lit(0.5)).alias("pickups_median"),
+        F.stddev_samp(v).alias("pickups_std"))
+
+
+COLUMN_AGGREGATES_SQL = f"""
+WITH {_DEDUP_SQL}
+SELECT count(*) AS n_rows, min({_TS_SQL}) AS first_hour, max({_TS_SQL}) AS last_hour,
+       sum(pickups)::BIGINT AS pickups_sum, min(pickups) AS pickups_min, max(pickups) AS pickups_max,
+       avg(pickups) AS pickups_mean, quantile_cont(pickups, 0.5) AS pickups_median, stddev_samp(pickups) AS pickups_std
+FROM d"""
+
+
+def impute_from_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill missing sea-level pressure with the mean reading of March, the month of the sensor outage."""
+    df = _rides(spark, base_dir)
+    filled = clean.impute_from_slice(df.withColumn("stored", F.col("slp")), "slp", F.month(pickup_time()) == 3)
+    return filled.select("pickup_dt", "zone", "slp", (F.col("stored").isNull() & F.col("slp").isNotNull()).alias("filled"))
+
+
+IMPUTE_FROM_SLICE_SQL = f"""
+WITH {_DEDUP_SQL}, m AS (SELECT avg(slp) AS v FROM d WHERE month({_TS_SQL}) = 3)
+SELECT pickup_dt, zone, coalesce(slp, v) AS slp, slp IS NULL AND v IS NOT NULL AS filled FROM d, m"""

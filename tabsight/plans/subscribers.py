@@ -3,12 +3,12 @@ summaries, resampling and the churn model comparison."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions.columns import hash_uniform, numeric_columns
-from tabsight.operators import chartdata, correlation, crosstab, inference, profile, sampling
+from tabsight.operators import chartdata, correlation, crosstab, inference, profile, sampling, table
 from tabsight.operators.linear import complete_rows
 from tabsight.operators.models import (boosted_classifier, fit_pipeline, forest_classifier,
                                        multiclass_summary, tree_classifier)
@@ -21,7 +21,7 @@ SEED = 42
 PERIODS = ("Day", "Eve", "Night", "Intl")
 USAGE = ["Account_Length", "VMail_Message"] + [f"{p}_{m}" for p in PERIODS for m in ("Mins", "Calls", "Charge")] \
     + ["CustServ_Calls"]
-# The sixteen numeric usage columns of an account.
+# The fifteen numeric usage columns of an account.
 
 
 def _subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,3 +238,20 @@ def churn_model_comparison(spark: SparkSession, base_dir: str, out_dir: str | No
                                            "weighted_recall double, weighted_precision double")
     write_table(table, f"{out_dir}/metrics", mode="overwrite")
     return spark.read.parquet(f"{out_dir}/metrics")
+
+
+def head_tail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first and the last five subscribers by id, with all columns."""
+    df = read_table(spark, base_dir, TABLE).dropDuplicates()
+    order = Window.partitionBy("part").orderBy("subscriber_id")
+    ends = [table.head_tail(df, ["subscriber_id"], 5, tail=last).withColumn("part", F.lit("tail" if last else "head"))
+            for last in (False, True)]
+    return ends[0].union(ends[1]).select("part", F.row_number().over(order).alias("position"), *df.columns)
+
+
+HEAD_TAIL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM subscribers),
+r AS (SELECT *, row_number() OVER (ORDER BY subscriber_id) AS up, row_number() OVER (ORDER BY subscriber_id DESC) AS down FROM d)
+SELECT 'head' AS part, up::INT AS position, * EXCLUDE (up, down) FROM r WHERE up <= 5
+UNION ALL
+SELECT 'tail', (row_number() OVER (ORDER BY subscriber_id))::INT, * EXCLUDE (up, down) FROM r WHERE down <= 5"""
