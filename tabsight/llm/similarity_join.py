@@ -105,17 +105,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _cell_pairs(percent: int):
+    """Pairs of one group of cells, with their set sizes and the number of cells where they meet."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, sizes = [], {}
         for _, cell in rows.groupby(["token", "i", "j"], sort=False):
             if len(cell) < 2:
                 continue
-            x, y = CountTree(np.stack(cell["counts"].to_numpy()).astype(np.int32)).pairs(percent)
+            counts = np.stack(cell["counts"].to_numpy()).astype(np.int32)
+            x, y = CountTree(counts).pairs(percent)
             ids, component = cell["doc_id"].to_numpy(), cell["component"].to_numpy()
+            sizes.update(zip(ids.tolist(), counts.sum(1).tolist(), strict=True))
             other = component[x] != component[y]
             found.append(np.stack([ids[x[other]], ids[y[other]]], 1))
-        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs = np.sort(np.concatenate(found), 1) if found else np.zeros((0, 2), np.int64)
+        pairs, met = np.unique(pairs, axis=0, return_counts=True)
+        n_a, n_b = ([sizes[i] for i in column.tolist()] for column in pairs.T)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "n_a": n_a, "n_b": n_b, "met": met})
     return run
 
 
@@ -140,13 +145,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = points.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     cells = kept.select("doc_id", F.explode("rare").alias("token"))
 
-    turn = F.pmod("token", F.lit(PIVOTS))
-    shared = materialise(cells.groupBy("token").agg(
-        F.min(F.struct(F.xxhash64("doc_id", turn), "doc_id")).getField("doc_id").alias("pivot"), F.min("doc_id").alias("lo"),
-        F.max("doc_id").alias("hi")).where("lo <> hi").select("token", "pivot"), "cells")
+    # most rare shingles are in one text only; they go before anything else is worked out per cell
+    shared = materialise(cells.groupBy("token").count().where("count > 1").select("token"), "cells")
     members = materialise(cells.join(shared, "token"), "members")
+    turn = F.pmod("token", F.lit(PIVOTS))
+    pivots = members.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", turn), "doc_id")).getField("doc_id").alias("pivot"))
     counts = kept.select("doc_id", "n_shingles", "counts")
-    stars = members.where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
+    stars = members.join(pivots, "token").where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
     stars = stars.join(counts.toDF("a", "n_a", "c_a"), "a").join(counts.toDF("b", "n_b", "c_b"), "b")
     overlap = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x.cast("int"))
     stars = stars.where((100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
@@ -167,7 +172,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                 F.greatest("own", "other").alias("j"))
     groups = max(64, members.count() // 50_000)
     rest = left.groupBy(F.pmod(F.xxhash64("token", "i", "j"), F.lit(groups)).alias("g")) \
-        .applyInPandas(_cell_pairs(percent), "a long, b long").distinct()
+        .applyInPandas(_cell_pairs(percent), "a long, b long, n_a long, n_b long, met long") \
+        .groupBy("a", "b", "n_a", "n_b").agg(F.sum("met").alias("met"))
+    # Of the set whose rare part ends first, every shared rare shingle is a cell where the two met.
+    # The rest of a set has one element less than percent hundredths of it, rounded up.
+    most = F.col("met") + F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+    rest = rest.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
     more = materialise(_verified(rest, texts, percent), "links")
     parts = connected_components(links.union(more))
 
