@@ -33,6 +33,11 @@ def materialise(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A number for the id and text of a document, for tables where ids are missing or repeated."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of non-white-space characters; null text has none.
 

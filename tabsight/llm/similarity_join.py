@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm.common import connected_components, documents, materialise
+from tabsight.llm.common import connected_components, documents, materialise, row_key
 from tabsight.llm.count_tree import CountTree
 from tabsight.llm.shingles import shingle_sets
 
@@ -194,6 +194,13 @@ def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_per_component(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the smallest id of each near-duplicate component, and every text without words."""
-    keep = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(keep, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the smallest id of each near-duplicate component, and every text without words.
+
+    Rows without an id are compared like all others and stay where no near copy has an id.
+    Rows that share an id are told apart by their texts.
+    """
+    rows = docs.withColumn("_row", row_key())
+    parts = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    keep = rows.select("_row", "doc_id").join(parts, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(keep, "_row", "left_semi").select(*docs.columns)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsight.llm.common import documents, materialise, word_count
+from tabsight.llm.common import documents, materialise, row_key, word_count
 
 BUCKET_ROWS = 2000   # documents per rank bucket of a source; only one bucket per source is sorted
 
@@ -58,14 +58,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     copy than short ones, by the square root of their size, so that no single text is repeated
     for much of a source.  Null and empty texts have size 0 and are never taken; documents
     without a source form a source of their own.  Equal rows are taken alike, ties in rank
-    too.  The draw depends on the seed and the id only.  Further columns are ignored.
+    too.  The draw depends on the seed and the id only, without an id on the text.  Further
+    columns are ignored.
     """
-    sized = materialise(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return _mixed_rows(docs, weights, share, most, seed).drop("row")
+
+
+def _mixed_rows(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+                seed: int = 17) -> DataFrame:
+    """The result of ``mix_sources`` with the key of each row."""
+    sized = materialise(docs.select("doc_id", row_key().alias("row"), "source", word_count(F.col("text")).alias("size")), "sizes")
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")),
                              weights, share, most)
     sources = materialise(sources, "sources").withColumnRenamed("source", "_source")
     odds = F.when(F.col("size") > 0, F.sqrt(F.col("source_size") / F.col("rows") / F.col("size")))
-    draw = _uniform(seed, F.col("doc_id"))
+    draw = _uniform(seed, F.coalesce("doc_id", "row"))
     rank = draw / (1 - draw) / odds
     ranked = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source") \
         .withColumn("whole", F.when(F.col("size") > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(0)) \
@@ -75,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     extra = (F.col("rank") <= F.col("last_rank")) | (F.col("rank") == F.col("filler"))
     copies = F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long")
     return ranked.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left") \
-        .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
+        .select("doc_id", "row", "source", "size", "source_size", "target", copies.alias("copies"),
                 (copies * F.col("size")).alias("taken"))
 
 
@@ -116,7 +123,6 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents of the mix, each as many times as the mix takes it."""
-    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_taken")) \
-        .agg(F.max("copies").alias("copies"))
-    return docs.join(taken, docs["doc_id"] == taken["_taken"]) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    taken = _mixed_rows(docs).where("copies > 0").groupBy(F.col("row").alias("_row")).agg(F.max("copies").alias("_copies"))
+    return docs.withColumn("_row", row_key()).join(taken, "_row") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)

@@ -41,6 +41,16 @@ def test_mix_reaches_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_documents_without_ids(spark):
+    rows = [(None if i % 2 else i // 4, f"text {i} " + "w " * (i % 9), "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = [r["text"] for r in mixed_corpus(spark, docs, "").collect()]
+    # the source is taken one and a half times, so every text comes once or twice
+    assert set(got) == {t for _, t, _ in rows}
+    twice = [t for t in set(got) if got.count(t) == 2]
+    assert len(got) == 400 + len(twice) and 60 < sum(int(t.split()[1]) % 2 for t in twice) < 140
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 64), st.integers(1, 50)), max_size=20))
 def test_plan_holds_every_piece_once(pieces):

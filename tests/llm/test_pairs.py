@@ -63,6 +63,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == {find(i) for i in sets}
 
 
+def test_near_copies_without_ids_or_with_a_shared_id(spark):
+    # made up for the test: 7 names two different texts, and three near copies have no id
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    texts = [(None, first), (None, first + " x"), (None, "alone without an id"), (7, second), (7, third), (9, second + " x"),
+             (5, third + " x"), (None, third + " y"), (None, None)]
+    kept = [(r["doc_id"], r["text"]) for r in one_per_component(spark, table(spark, texts), "").collect()]
+    assert len([t for i, t in kept if i is None and t and t.startswith(first)]) == 1
+    rest = [(i, t) for i, t in kept if not (t and t.startswith(first))]
+    assert Counter(rest) == Counter([(None, "alone without an id"), (7, second), (5, third + " x"), (None, None)])
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 6), min_size=4, max_size=4), min_size=1, max_size=60))
 def test_count_tree_returns_every_pair_within_the_bound(rows):
