@@ -108,6 +108,15 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one row of each group of equal texts."""
-    keep = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_keep"))
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["_keep"]), "left_semi").select(*docs.columns)
+    """Keep one row of each group of equal texts, also where a row was delivered again.
+
+    Rows match by id and text, so a repeated id keeps only those of its texts that stay.  Of
+    rows with the same id and text the longest stays.
+    """
+    def key(digest: Column) -> Column:
+        return F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), digest)
+    keep = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")).alias("_key"))
+    longest = F.struct(F.length(F.coalesce("text", F.lit(""))), "text")
+    rows = docs.withColumn("_key", key(F.sha2(normalised(F.col("text")), 256))) \
+        .groupBy("_key").agg(F.max_by(F.struct(*docs.columns), longest).alias("row"))
+    return rows.join(keep, "_key", "left_semi").select("row.*")

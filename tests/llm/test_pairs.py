@@ -94,7 +94,15 @@ def test_exact_copies(spark):
         groups[re.sub(r"\s", "", t or "")].add((-len(t or ""), i))
     got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs).collect()}
     assert got == {i: (min(g)[1], len(g), i == min(g)[1]) for g in groups.values() for _, i in g}
-    assert {r["doc_id"] for r in without_copies(spark, docs, "").collect()} == {3, 4, 6, 7}
+    assert sorted(r["doc_id"] for r in without_copies(spark, docs, "").collect()) == [3, 4, 6, 7]
+
+
+def test_repeated_rows_and_ids_leave_one_copy(spark):
+    texts = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "c  d"), (3, "c d"), (3, "e"), (None, "f"), (None, "f"), (None, None), (4, "")]
+    docs = table(spark, texts)
+    kept = without_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, "a b"), (2, "c  d"), (3, "e"), (None, "f"), (4, "")])
 
 
 def test_empty_tables(spark):
