@@ -1,9 +1,10 @@
-"""Toxicity by the nearest labelled examples under exact TF-IDF cosine.
+"""Toxicity by the nearest labelled examples under exact cosine of weighted TF-IDF vectors.
 
-Labelled documents become sparse TF-IDF vectors in an inverted index.  The index keeps, for
-every term and block of examples, the largest weight in the block; summed over a document's
-terms this bounds the similarity of the whole block, so blocks that can't hold a nearer
-example are skipped and the neighbours stay exact.  The neighbours vote by similarity.
+Every term of the labelled examples counts, however rare.  Its inverse document frequency is
+multiplied by how far its shares in the two classes lie apart: a few insults in a long text
+would otherwise be lost among its other words.  A term that no example holds says nothing
+about the classes and has no weight.  The examples' vectors lie in an inverted index, which
+gives the similarity to all of them.  The nearest vote by similarity.
 """
 
 from __future__ import annotations
@@ -17,12 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm.common import documents, materialise
+from tabsight.llm.common import documents, materialise, row_key
 
 EXAMPLES = 3000      # labelled documents per class in the index; the bound on what is broadcast
-TERMS = 1500         # vocabulary: the terms that tell the classes apart best
 NEIGHBOURS = 15
-BLOCK = 32           # examples per block of the index
 STEMS = (4, 5)       # word beginnings that count as terms beside whole words
 REJECT = 0.3         # documents scored this high are taken for toxic
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -50,124 +49,98 @@ def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "toxic": pa.array([v[1] for v in seen.values()], pa.int64())})
 
 
-def _vectors(vocabulary: dict[str, int]):
-    """Per document the vocabulary terms it holds, with their counts.
+def _reader(vocabulary: dict[str, int]):
+    """A function from a text to the vocabulary terms it holds, in order, and their counts."""
+    known: dict[str, list[int]] = {}
 
-    All words outside the vocabulary count together as one further term, so that one chance
-    hit in a long text doesn't decide what the text is near to.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
-        for batch in batches:
-            terms, counts = [], []
-            for text in batch.column("text").to_pylist():
-                found: Counter[int] = Counter()
-                for word, n in Counter(_LETTERS.findall((text or "").lower())).items():
-                    at = known.get(word)
-                    if at is None:
-                        at = [vocabulary[t] for t in _terms(word) if t in vocabulary]
-                        if len(known) > 500_000:
-                            known.clear()
-                        known[word] = at or [len(vocabulary)]
-                    for t in known[word]:
-                        found[t] += n
-                terms.append(list(found))
-                counts.append(list(found.values()))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "terms": pa.array(terms, pa.list_(pa.int32())),
-                                   "counts": pa.array(counts, pa.list_(pa.int32()))})
-    return run
+    def read(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        found: Counter[int] = Counter()
+        for word, n in Counter(_LETTERS.findall((text or "").lower())).items():
+            at = known.get(word)
+            if at is None:
+                if len(known) > 500_000:
+                    known.clear()
+                at = known[word] = [vocabulary[t] for t in _terms(word) if t in vocabulary]
+            for t in at:
+                found[t] += n
+        terms = np.fromiter(found.keys(), np.int64, len(found))
+        order = np.argsort(terms)
+        return terms[order], np.fromiter(found.values(), np.float64, len(found))[order]
+    return read
 
 
 class ExampleIndex:
-    """Inverted index over unit TF-IDF vectors with the largest weight per term and block."""
+    """Inverted index over the unit vectors of the examples."""
 
-    def __init__(self, idf: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray],
-                 labels: np.ndarray,
+    def __init__(self, weight: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
                  names: np.ndarray, class_weight: tuple[float, float], prior: float) -> None:
-        # similar examples share blocks, which keeps the bounds tight
-        order = sorted(range(len(terms)), key=lambda i: (terms[i][np.argmax(self._raw(idf, terms[i], counts[i]))]
-                                                         if len(terms[i]) else -1, i))
-        self.idf, self.prior, self.class_weight = idf, prior, class_weight
-        self.labels, self.names = labels[order].astype(np.float64), names[order]
-        weights = [self._unit(terms[i], counts[i]) for i in order]
-        self.postings = (np.concatenate([terms[i] for i in order]) if order else np.zeros(0, np.int64),
-                         np.repeat(np.arange(len(order)), [len(w) for w in weights]),
-                         np.concatenate(weights) if order else np.zeros(0))
-        self.table: np.ndarray | None = None
-        self.alone: dict[int, tuple[float, list[int], list[float]]] = {}
-
-    @staticmethod
-    def _raw(idf: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return (1 + np.log(counts)) * idf[terms]
+        self.weight, self.prior, self.class_weight = weight, prior, class_weight
+        self.labels, self.names = labels.astype(np.float64), names
+        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int64)
+        order = np.argsort(terms, kind="stable")
+        self.start = np.searchsorted(terms[order], np.arange(len(weight) + 1))
+        self.example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])[order]
+        self.value = np.concatenate([self._unit(t, c) for t, c in vectors])[order] if vectors else np.zeros(0)
 
     def _unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        raw = self._raw(self.idf, terms, counts)
-        return raw / max(np.linalg.norm(raw), 1e-12)
-
-    def _open(self) -> None:
-        """Lay the postings out by term; done once in each worker."""
-        blocks = -(-len(self.labels) // BLOCK)
-        self.table = np.zeros((len(self.idf), blocks * BLOCK), dtype=np.float32)
-        self.table[self.postings[0], self.postings[1]] = self.postings[2]
-        self.highest = self.table.reshape(len(self.idf), blocks, BLOCK).max(2)
+        raw = (1 + np.log(counts)) * self.weight[terms]
+        return raw / (np.linalg.norm(raw) or 1.0)
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the k nearest examples that share a term."""
-        if self.table is None:
-            self._open()
-        w = self._unit(terms, counts).astype(np.float32)
-        bound = w @ self.highest[terms]
-        order = np.argsort(-bound, kind="stable")
-        at, best = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        for lo in range(0, len(order), 8):
-            if bound[order[lo]] <= 0 or len(best) == k and bound[order[lo]] <= best[-1]:
-                break
-            rows = (order[lo:lo + 8, None] * BLOCK + np.arange(BLOCK)).ravel()
-            at, best = np.concatenate([at, rows]), np.concatenate([best, w @ self.table[np.ix_(terms, rows)]])
-            top = np.lexsort((at, -best))[:k]
-            at, best = at[top], best[top]
-        return at[best > 0], best[best > 0].astype(np.float64)
+        size = self.start[terms + 1] - self.start[terms]
+        at = np.repeat(self.start[terms] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        similarity = np.bincount(self.example[at], self.value[at] * np.repeat(self._unit(terms, counts), size),
+                                 minlength=len(self.labels))
+        least = np.partition(similarity, -k)[-k] if len(similarity) > k else 0
+        top = np.flatnonzero((similarity >= least) & (similarity > 0))
+        top = top[np.lexsort((top, -similarity[top]))][:k]
+        return top, similarity[top]
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[float]]:
-        """Share of toxic votes, and the neighbours that cast them; without words, the share of toxic labels."""
+        """Share of toxic votes, and the neighbours that cast them; without known words, the share of toxic labels."""
         if not len(terms):
             return self.prior, [], []
-        if len(terms) == 1 and int(terms[0]) in self.alone:  # one term makes the same unit vector at any count
-            return self.alone[int(terms[0])]
         at, similarity = self.nearest(terms, counts)
         toxic = self.class_weight[1] * (similarity * self.labels[at]).sum()
         clean = self.class_weight[0] * (similarity * (1 - self.labels[at])).sum()
         # one weak vote for the share of toxic labels
-        out = (float((toxic + 0.1 * self.prior) / (toxic + clean + 0.1)), self.names[at].tolist(), similarity.tolist())
-        if len(terms) == 1:
-            self.alone[int(terms[0])] = out
-        return out
+        return float((toxic + 0.1 * self.prior) / (toxic + clean + 0.1)), self.names[at].tolist(), similarity.tolist()
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: Counter[int] = Counter()
-    for batch in batches:
-        total.update(batch.column(0).flatten().to_pylist())
-    yield pa.record_batch({"term": pa.array(list(total), pa.int32()), "n": pa.array(list(total.values()), pa.int64())})
+def _document_counts(vocabulary):
+    """How many documents hold each term; the last entry counts all documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, total = _reader(vocabulary.value), np.zeros(len(vocabulary.value) + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                total[read(text)[0]] += 1
+            total[-1] += len(batch)
+        at = np.flatnonzero(total)
+        yield pa.record_batch({"term": pa.array(at.astype(np.int32)), "n": pa.array(total[at])})
+    return run
 
 
-def _vocabulary(sample: DataFrame) -> dict[str, int]:
-    """The terms whose document shares differ most between the two classes of the sample."""
+def _vocabulary(sample: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """All terms of the sample, and how far each one's shares in the two classes lie apart."""
     held = dict(sample.groupBy("toxic").count().collect())
     found = sample.select("text", "toxic").repartition(16) \
         .mapInArrow(_term_labels, "term string, clean long, toxic long").groupBy("term") \
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic + clean >= 4")
-    clean, toxic = (F.col("clean") + 0.5) / (held.get(0, 0) + 1), (F.col("toxic") + 0.5) / (held.get(1, 0) + 1)
-    best = found.orderBy(((toxic - clean) * F.log(toxic / clean)).desc(), "term").limit(TERMS)
-    return {r["term"]: i for i, r in enumerate(best.select("term").collect())}
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term")
+    clean, toxic = found["clean"].to_numpy(), found["toxic"].to_numpy()
+    # each class is taken to hold one more document, with the term's share in both classes together
+    share = (clean + toxic) / max(1, sum(held.values()))
+    clean, toxic = (clean + share) / (held.get(0, 0) + 1), (toxic + share) / (held.get(1, 0) + 1)
+    return {t: i for i, t in enumerate(found["term"].to_pylist())}, (toxic - clean) * np.log(toxic / clean)
 
 
-def _scores(index):
+def _scores(index, vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _reader(vocabulary.value)
         for batch in batches:
-            out = [index.value.score(np.array(t, dtype=np.int64), np.array(c, dtype=np.float64))
-                   for t, c in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist(), strict=True)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array([o[0] for o in out], pa.float64()),
+            out = [index.value.score(*read(t)) for t in batch.column("text").to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"),
+                                   "score": pa.array([o[0] for o in out], pa.float64()),
                                    "evidence": pa.array([o[1] for o in out], pa.list_(pa.int64())),
                                    "similarity": pa.array([o[2] for o in out], pa.list_(pa.float64()))})
     return run
@@ -182,37 +155,37 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, usable: Column | None =
     among the rows of ``labels`` where ``usable`` holds.  Class and term frequencies are counted
     over all usable labels and all documents.  Only texts and these labels enter a score.
 
-    Null and empty texts, and texts without letters, get the share of toxic labels.  Labels that
+    Null and empty texts, and texts without a term of the examples, get the share of toxic labels.  Labels that
     are null or not 0 or 1 are ignored; without any labels every score is 0.  Repeated rows are
     scored alike, rows without an id too.  Further columns are ignored.
     """
+    return _scored_rows(docs, labels, usable).drop("row")
+
+
+def _scored_rows(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:
+    """The result of ``toxicity_scores`` with the key of each row."""
     spark = docs.sparkSession
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = (known if usable is None else known.where(usable)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     total = dict(known.groupBy("toxic").count().collect())
     first = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES) for k in (0, 1)]
     sample = materialise(docs.select("doc_id", "text").join(F.broadcast(first[0].union(first[1])), "doc_id"), "examples")
-    vocabulary = _vocabulary(sample)
-
-    vectors = materialise(docs.select("doc_id", "text").mapInArrow(
-        _vectors(vocabulary), "doc_id long, terms array<int>, counts array<int>"), "vectors")
-    idf = np.zeros(len(vocabulary) + 1)
-    for r in vectors.select("terms").mapInArrow(_document_counts, "term int, n long").groupBy("term") \
-            .agg(F.sum("n").alias("n")).collect():
-        idf[r["term"]] = r["n"]
-    idf = 1 + np.log((vectors.count() + 1) / (idf + 1))
-
-    examples = sample.mapInArrow(_vectors(vocabulary), "doc_id long, terms array<int>, counts array<int>") \
-        .join(F.broadcast(first[0].union(first[1])), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    held = Counter(r["toxic"] for r in examples)
-    weight = tuple(total.get(k, 0) / max(1, held[k]) for k in (0, 1))
-    index = ExampleIndex(idf, [np.array(r["terms"], dtype=np.int64) for r in examples],
-                         [np.array(r["counts"], dtype=np.float64) for r in examples],
-                         np.array([r["toxic"] for r in examples], dtype=np.int64),
-                         np.array([r["doc_id"] for r in examples], dtype=np.int64), weight,
-                         total.get(1, 0) / max(1, sum(total.values())))
-    return vectors.mapInArrow(_scores(spark.sparkContext.broadcast(index)),
-                              "doc_id long, score double, evidence array<long>, similarity array<double>")
+    terms, apart = _vocabulary(sample)
+    vocabulary = spark.sparkContext.broadcast(terms)
+    found = docs.select("text").mapInArrow(_document_counts(vocabulary), "term int, n long").groupBy("term") \
+        .agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(len(terms) + 1)
+    n[found["term"].to_numpy()] = found["n"].to_numpy()
+    weight = (1 + np.log((n[-1] + 1) / (n[:-1] + 1))) * apart
+
+    examples = sample.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
+    read, label = _reader(terms), examples["toxic"].to_numpy()
+    class_weight = tuple(total.get(k, 0) / max(1, int((label == k).sum())) for k in (0, 1))
+    index = ExampleIndex(weight, [read(t.as_py()) for t in examples["text"]], label, examples["doc_id"].to_numpy(),
+                         class_weight, total.get(1, 0) / max(1, sum(total.values())))
+    return docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(
+        _scores(spark.sparkContext.broadcast(index), vocabulary),
+        "doc_id long, row long, score double, evidence array<long>, similarity array<double>")
 
 
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,6 +202,6 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic."""
-    reject = toxicity_scores(docs, _labels(spark, base_dir)).where(F.col("score") >= REJECT).select("doc_id").distinct()
-    return docs.join(reject, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that score as toxic, with or without an id."""
+    reject = _scored_rows(docs, _labels(spark, base_dir)).where(F.col("score") >= REJECT).select(F.col("row").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(reject, "_row", "left_anti").select(*docs.columns)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tabsight.llm.language import detect_languages
 from tabsight.llm.pii import find_personal_data, known_entities
 from tabsight.llm.secret_scan import ASSIGN, find_secrets
-from tabsight.llm.toxicity import toxicity_scores
+from tabsight.llm.toxicity import toxicity_scores, without_toxic
 
 
 def digits(text):
@@ -93,3 +93,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert got[900]["score"] == got[901]["score"] == pytest.approx(0.25)
     assert all(e < 160 for r in got.values() for e in r["evidence"])
     assert toxicity_scores(docs, labels.limit(0)).where("score > 0").count() == 0
+
+
+def test_toxicity_by_rare_words(spark, tmp_path):
+    # made up for the test: 1700 different insults, each in one labelled text and in one that is asked about
+    draw = random.Random(6)
+    words = [f"{a}{b}" for a in ("ka", "to", "mi", "re", "su") for b in ("lo", "na", "pe", "di")]
+
+    def name(i):
+        return "".join("bdfghjklmnprstvwxz"[i // 18 ** k % 18] + "u" for k in range(3))
+    rows = [(i, " ".join([*draw.choices(words, k=20), *([name(i % 1700) + "grr"] if i % 3400 < 1700 else [])]), int(i % 3400 < 1700))
+            for i in range(5100)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(None, rows[3][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, t) for i, _, t in rows], "doc_id long, quality int, toxic int")
+    got = toxicity_scores(docs, labels, labels["doc_id"] < 3400).where("doc_id >= 3400").collect()
+    assert len(got) == 1700 and all(r["evidence"][0] == r["doc_id"] - 3400 for r in got)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert without_toxic(spark, docs, str(tmp_path)).where("doc_id is null").count() == 0
