@@ -65,13 +65,13 @@ def _points(frequency: np.ndarray, percent: int):
                     digest.append(int(s.sum(dtype=np.uint64)).to_bytes(8, "little")
                                   + int(np.bitwise_xor.reduce(s * (s >> np.uint64(7) | np.uint64(1)))
                                         if len(s) else 0).to_bytes(8, "little"))
-                    vectors.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int16))
+                    vectors.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32))
                     prefix = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     order = np.lexsort((s, frequency[(s & _KEEP).astype(np.int64)]))
                     rare.append(s[order[:prefix]].view(np.int64))
                 yield pa.record_batch({
                     "doc_id": part.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "digest": pa.array(digest, pa.binary()), "counts": pa.array(vectors, pa.list_(pa.int16())),
+                    "digest": pa.array(digest, pa.binary()), "counts": pa.array(vectors, pa.list_(pa.int32())),
                     "rare": pa.array(rare, pa.list_(pa.int64()))})
     return run
 
@@ -138,7 +138,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     frequency = _frequencies(texts.select("text"))
     points = materialise(texts.mapInArrow(
         _points(frequency, percent),
-        "doc_id long, n_shingles long, digest binary, counts array<smallint>, rare array<long>"), "points")
+        "doc_id long, n_shingles long, digest binary, counts array<int>, rare array<long>"), "points")
 
     same = points.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     same = materialise(same, "classes")
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     counts = kept.select("doc_id", "n_shingles", "counts")
     stars = members.join(pivots, "token").where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
     stars = stars.join(counts.toDF("a", "n_a", "c_a"), "a").join(counts.toDF("b", "n_b", "c_b"), "b")
-    overlap = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x.cast("int"))
+    overlap = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x.cast("long"))
     stars = stars.where((100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
     links = materialise(_verified(stars, texts, percent), "links")
     parts = connected_components(links)

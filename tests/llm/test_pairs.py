@@ -5,9 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabsight.llm import similarity_join
 from tabsight.llm.count_tree import CountTree
 from tabsight.llm.exact_dedup import exact_duplicates, without_copies
 from tabsight.llm.neighbours import nearest_neighbours
@@ -74,6 +76,14 @@ def test_near_copies_without_ids_or_with_a_shared_id(spark):
     assert Counter(rest) == Counter([(None, "alone without an id"), (7, second), (5, third + " x"), (None, None)])
 
 
+def test_counts_of_a_very_long_text(monkeypatch):
+    # stands for a text with more shingles in one group than 16 bits can count
+    monkeypatch.setattr(similarity_join, "shingle_sets", lambda texts: [np.arange(40_000, dtype=np.uint64) for _ in texts])
+    rows = pa.record_batch({"doc_id": pa.array([1]), "text": pa.array(["long"])})
+    point, = similarity_join._points(np.zeros(similarity_join.SLOTS, np.int64), 80)(iter([rows]))
+    assert point["counts"][0].as_py() == [40_000] + [0] * 127
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 6), min_size=4, max_size=4), min_size=1, max_size=60))
 def test_count_tree_returns_every_pair_within_the_bound(rows):
