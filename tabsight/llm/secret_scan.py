@@ -2,13 +2,17 @@
 
 Long tokens of an encoding's alphabet are put through a battery: a chi-squared test of even
 use of the alphabet, a runs test and a test of serial correlation.  A token is suspect when it
-passes all three as random and repeats characters far less often than written language does.
+passes all three as random and would hardly be written in ordinary words: its characters follow
+each other as in even draws from its alphabet, not as in the shorter words of the same texts.
 How sure that can be grows with the length, so the false-discovery rate is controlled within
 classes of similar length.  DataFrame operations only.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +25,8 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 FALSE_DISCOVERIES = 0.01
-TEXT_REPEATS = 0.065  # chance that two letters of written language are equal
+LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+ALPHABETS = 6         # alphabets that a token may be drawn from
 LIMIT = 3.3           # standard deviations within which a test passes
 
 
@@ -41,12 +46,34 @@ def _matches(docs: DataFrame, pattern: str) -> DataFrame:
     return hits.select("doc_id", "row", F.inline(placed))
 
 
-def _upper_tail(z: Column) -> Column:
-    """An upper bound of the normal tail above z >= 0 that is close for large z (Sampford, 1953)."""
-    return 4 * F.exp(-z * z / 2) / F.sqrt(F.lit(2 * 3.141592653589793)) / (3 * z + F.sqrt(z * z + 8))
-
+def _transitions(docs: DataFrame) -> Column:
+    """Log chances of one character after another in words too short to be a token, by 128 x code + next code.
 
-def random_tokens(tokens: DataFrame) -> DataFrame:
+    After a small letter a capital is as rare as in these words.  Elsewhere both cases count as
+    equally likely, so words in capitals stay ordinary.
+    """
+    words = docs.select(F.explode(F.split("text", "[^A-Za-z0-9+/_=-]+")).alias("word")) \
+        .where(F.length("word").between(2, 19)).groupBy("word").count()
+    pairs = words.select("count", F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("pair")) \
+        .groupBy("pair").agg(F.sum("count").alias("n")).collect()
+    follows, before, small, rises = Counter(), Counter(), 1, 1
+    for r in pairs:
+        a, b = r["pair"]
+        follows[a.lower(), b.lower()] += r["n"]
+        before[a.lower()] += r["n"]
+        small += r["n"] * (a.islower() and b.isalpha())
+        rises += r["n"] * (a.islower() and b.isupper())
+    table = [0.0] * (128 * 128)
+    for a in LETTERS + LETTERS[:26].upper():
+        for b in LETTERS + LETTERS[:26].upper():
+            chance = (follows[a.lower(), b.lower()] + 1) / (before[a.lower()] + len(LETTERS))
+            capital = rises / (small + 1) if a.islower() else 0.5
+            case = capital if b.isupper() else 1 - capital if b.islower() else 1
+            table[128 * ord(a) + ord(b)] = math.log(chance * case)
+    return F.split(F.lit(",".join(f"{x:.4f}" for x in table)), ",").cast("array<double>")
+
+
+def random_tokens(tokens: DataFrame, transitions: Column) -> DataFrame:
     """The rows of ``tokens`` whose ``hit`` looks random, at the false-discovery rate of this module."""
     n = F.col("n")
     letters = F.when(F.col("hit").rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(F.col("hit").rlike("^[A-Z2-7=]+$"), 32) \
@@ -62,19 +89,21 @@ def random_tokens(tokens: DataFrame) -> DataFrame:
         .withColumn("above", F.expr("cast(size(filter(codes, x -> x > mean)) as double)")) \
         .withColumn("runs", F.expr("1 + aggregate(zip_with(codes, slice(codes, 2, size(codes)), (x, y) -> "
                                    "if(y is not null and (x > mean) <> (y > mean), 1D, 0D)), 0D, (s, x) -> s + x)"))
+    measured = measured.withColumn("transitions", transitions).withColumn("written", F.expr(
+        "aggregate(zip_with(codes, slice(codes, 2, size(codes)), (x, y) -> "
+        "coalesce(transitions[cast(128 * x + y as int)], 0D)), 0D, (s, x) -> s + x)"))
     degrees = F.col("k") - 1
     even = (F.col("squares") * F.col("k") / n - n - degrees) / F.sqrt(2.0 * degrees)
     expected = 2 * F.col("above") * (n - F.col("above")) / n + 1
     runs = F.try_divide(F.col("runs") - expected, F.sqrt((expected - 1) * (expected - 2) / (n - 1)))
     serial = F.try_divide(F.col("serial"), F.col("spread")) * F.sqrt(n)
     passed = (even < LIMIT) & (F.abs(runs) < LIMIT) & (F.abs(serial) < LIMIT)
-    pairs = n * (n - 1) / 2
-    repeats = (F.col("squares") - n) / 2
-    z = (TEXT_REPEATS * pairs - repeats) / F.sqrt(2 * TEXT_REPEATS * pairs)
-    p = F.when(F.coalesce(passed, F.lit(False)) & (z > 0), _upper_tail(z)).otherwise(1.0)
+    # given its first character, an ordinary word reaches a likelihood ratio of r with a chance of at most 1 / r
+    ratio = -F.col("written") - (n - 1) * F.log("k") - math.log(ALPHABETS)
+    evidence = F.when(F.coalesce(passed, F.lit(False)), F.greatest(ratio, F.lit(0.0))).otherwise(0.0)
     # p-values are binned by tenths of a decade; the bin's upper edge stands for all in it
     scored = measured.select(*tokens.columns, F.floor(F.log2(n)).alias("size_class"),
-                             F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-300)))).cast("int").alias("bin"))
+                             F.floor(F.least(evidence * 10 / math.log(10), F.lit(3000.0))).cast("int").alias("bin"))
     scored = materialise(scored, "tokens")
     bins = scored.groupBy("size_class", "bin").count()
     smaller = Window.partitionBy("size_class").orderBy(F.desc("bin"))
@@ -97,7 +126,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("row", F.xxhash64("text"))
     assign = _matches(rows, ASSIGN).where(F.length(F.regexp_extract("hit", ASSIGN, 1)) >= 8)
-    parts = [assign, _matches(rows, ACCESS), _matches(rows, HEX), random_tokens(_matches(rows, TOKEN))]
+    parts = [assign, _matches(rows, ACCESS), _matches(rows, HEX), random_tokens(_matches(rows, TOKEN), _transitions(rows))]
     found = None
     for kind, part in enumerate(parts):
         part = part.select("doc_id", "row", F.struct("start", F.lit(kind).alias("kind"), "end").alias("span"))

@@ -60,6 +60,25 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert got[52] == [(0, 2, 40)] and got[53] == [] and got[None] == [(0, 0, 15)]
 
 
+def test_short_random_tokens_among_ordinary_words(spark):
+    draw = random.Random(5)
+    small, digit = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = ["ABCDEF" + digit, small.upper() + "234567", small + digit, small + small.upper() + digit, small + small.upper() + digit + "+/"]
+    words = "the quick number of international responsibilities was 1984 or 20250 and NASA sent Every letter to New York".split()
+    rows, random_ones = [], 0
+    for i in range(600):
+        own = draw.choices(words, k=30)
+        own[7] = draw.choice(("internationalresponsibilities", "INTERNATIONALRESPONSIBILITIES", "the-quick-number-of-letters", "19841984202501984198"))
+        if i % 10 == 0:  # invented credentials
+            own[15] = "".join(draw.choices(alphabets[i // 10 % 5], k=(20, 24, 31, 40, 63)[i // 50 % 5]))
+            random_ones += 1
+        rows.append((i, " ".join(own)))
+    found = {r["doc_id"]: [rows[r["doc_id"]][1][s["start"]:s["end"]] for s in r["found"]]
+             for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    hits = [i for i, f in found.items() if rows[i][1].split()[15] in f]
+    assert len(hits) >= 0.9 * random_ones and sum(map(len, found.values())) == len(hits)
+
+
 def test_language_spans(spark):
     draw = random.Random(1)
 
