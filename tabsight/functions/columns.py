@@ -63,14 +63,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def hash_uniform(seed: int, *keys: Column | str) -> Column:
     """A repeatable pseudo-random number in [0, 1) from a seed and key columns.
 
-    The value is the first 32 bits of md5("seed:key1:key2..."), divided by
-    2^32.  It depends only on the seed and the key, never on row order,
-    partitioning or file layout, and DuckDB can compute the same number:
-    ('0x' || substr(md5(text), 1, 8))::BIGINT / 4294967296.
+    The value is ``hash_bits`` divided by 2^52, so it can reach every row of a very large
+    table.  DuckDB computes the same number:
+    ('0x' || substr(md5(text), 1, 13))::BIGINT / 4503599627370496.
+    """
+    return hash_bits(seed, *keys) / F.lit(float(1 << 52))
+
+
+def hash_bits(seed: int, *keys: Column | str) -> Column:
+    """The first 52 bits of md5("seed:key1:key2...") as a long.
+
+    They depend only on the seed and the key, never on row order, partitioning or file layout.
     """
     parts = [F.lit(str(seed))] + [(q(k) if isinstance(k, str) else k).cast("string") for k in keys]
     text = F.concat_ws(":", *parts)
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint")
 
 
 def strip(c: Column) -> Column:

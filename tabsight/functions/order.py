@@ -1,16 +1,13 @@
-"""Exact order statistics without a single-partition sort.
+"""Order statistics, row numbers and running totals on many tasks at once.
 
-A window partitioned only by a segment (or by nothing) sends a whole segment
-to one task.  At scale one segment can hold a third of all rows, so every
-order-dependent result here goes through range buckets instead:
+A window over a whole table, or over a segment that holds a third of it, sends all those rows
+to one task.  Nothing here does that, and no limit or switch depends on the size of the data:
 
-1. cut the value range into buckets whose boundaries are approximate
-   quantiles (so each bucket holds a similar number of distinct values);
-2. count rows per bucket, a small table, and turn the counts into offsets;
-3. rank or accumulate inside each bucket only, then add the offset.
-
-The results are exact; only the bucket boundaries are approximate, and they
-merely balance the work.
+- A value at a given rank is found by repeated narrowing.  Count the rows in equal ranges between
+  the smallest and the largest value, keep the range that holds the rank, and count again
+  inside it until it holds a single value.
+- Row numbers and running totals come from a range-partitioned sort.  Each partition counts
+  its own rows, and the totals of the partitions before it are added.
 """
 
 from __future__ import annotations
@@ -21,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions.columns import join_on_keys, q
+from tabsight.session import stored
 
 _ALL = "__all"
+RANGES = 1 << 16        # ranges of one narrowing
 
 
 def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -31,16 +30,53 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-SMALL_GROUP_DISTINCT = 2_000_000
-# Above this many distinct values in one group, quantiles switch from Spark's
-# exact ``percentile`` aggregate (memory grows with distinct values per group)
-# to the range-bucketed path (memory bounded per bucket).
-
+def values_at(values: DataFrame, wanted: DataFrame, by: Sequence[str], ranges: int = RANGES) -> DataFrame:
+    """The values at given ranks of each group, exactly.
 
-def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
-                    by: Sequence[str] = (), buckets: int = 128,
-                    approx: bool = False, accuracy: int = 10000,
-                    method: str = "auto") -> DataFrame:
+    ``values`` has the columns ``by`` and a numeric, non-null ``v``; ``wanted`` has ``by`` and
+    ``rank``, a 0-based rank below the number of the group's rows.  Returns ``by``, ``rank``,
+    ``v`` and ``below``, the number of the group's rows with a smaller value.  Each narrowing reads
+    the rows that are still in question; the first one reads all.
+    """
+    keys, node = list(by), [*by, "_node"]
+    span = values.groupBy(*[q(k) for k in keys]).agg(F.min("v").alias("lo"), F.max("v").alias("hi")) \
+        .withColumns({"_node": F.lit(0).cast("long"), "start": F.lit(0).cast("long")})
+    span = stored(span, "ranges")
+    rows, targets = values.withColumn("_node", F.lit(0).cast("long")), wanted.withColumn("_node", F.lit(0).cast("long"))
+    found = None
+    while True:
+        # Halves keep the difference of two very large values finite; that of two tiny ones may vanish.
+        share = F.try_divide(F.col("v") / 2 - F.col("lo") / 2, F.col("hi") / 2 - F.col("lo") / 2)
+        place = F.coalesce(F.least(F.floor(share * ranges), F.lit(ranges - 1)), (F.col("v") > F.col("lo")).cast("long"))
+        placed = join_on_keys(rows, span, node).withColumn("_place", place.cast("long")).drop("lo", "hi")
+        counts = placed.groupBy(*[q(k) for k in node], "_place").agg(
+            F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"), F.max("start").alias("start"))
+        earlier = Window.partitionBy(*[q(k) for k in node]).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("start", F.col("start") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        # Ranges and ranks in one order: a rank lies in the last range that starts at or before it.
+        marks = counts.select(*[q(k) for k in node], F.col("start").alias("rank"), F.lit(0).alias("_ask"),
+                              F.struct("_place", "lo", "hi", "start").alias("at"))
+        asked = targets.select(*[q(k) for k in node], "rank", F.lit(1).alias("_ask"), F.lit(None).cast(marks.schema["at"].dataType).alias("at"))
+        order = Window.partitionBy(*[q(k) for k in node]).orderBy("rank", "_ask")
+        hits = marks.union(asked).withColumn("at", F.last("at", ignorenulls=True).over(order)).where("_ask = 1") \
+            .select(*[q(k) for k in node], "rank", "at.*")
+        hits = stored(hits, "ranks")
+        done = hits.where("lo >= hi").select(*[q(k) for k in keys], "rank", F.col("lo").alias("v"), F.col("start").alias("below"))
+        found = done if found is None else found.union(done)
+        still = hits.where("lo < hi")
+        if still.isEmpty():
+            return found
+        inner = [*node, "_place"]
+        span = still.select(*[q(k) for k in inner], "lo", "hi", "start").distinct().withColumn("_next", F.monotonically_increasing_id())
+        span = stored(span, "ranges")
+        ids = span.select(*[q(k) for k in inner], "_next")
+        rows = stored(join_on_keys(placed.drop("start"), ids, inner).drop("_node", "_place").withColumnRenamed("_next", "_node"), "values")
+        targets = join_on_keys(still.drop("lo", "hi", "start"), ids, inner).drop("_node", "_place").withColumnRenamed("_next", "_node")
+        span = span.drop("_node", "_place").withColumnRenamed("_next", "_node")
+
+
+def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float], by: Sequence[str] = (),
+                    approx: bool = False, accuracy: int = 10000, ranges: int = RANGES) -> DataFrame:
     """Quantiles of ``value`` per group by linear interpolation.
 
     For each group of n non-null values and each q, the result is the value
@@ -50,69 +86,26 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float],
     absent.  ``approx=True`` swaps in ``percentile_approx`` for dashboards.
     """
     vcol = q(value) if isinstance(value, str) else value
-    base = df.select(*[q(b) for b in by], vcol.cast("double").alias("_v"))
-    base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    base = df.select(*[q(b) for b in by], vcol.cast("double").alias("v"))
+    base = base.where(F.col("v").isNotNull() & ~F.isnan("v"))
     base, keys = _with_group(base, by)
+    shares = F.array(*[F.lit(float(x)) for x in qs])
     if approx:
-        agg = base.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("_v", list(qs), accuracy).alias("_vals"))
+        agg = base.groupBy(*[q(k) for k in keys]).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(qs), accuracy).alias("_vals"))
         out = agg.select(*keys, "n", F.posexplode("_vals").alias("_i", "value"))
-        qarr = F.array(*[F.lit(float(x)) for x in qs])
-        out = out.withColumn("q", F.element_at(qarr, F.col("_i") + 1)).drop("_i")
-        return out.select(*by, "q", "n", "value")
-
-    if method == "auto":
-        est = base.groupBy(*keys).agg(F.approx_count_distinct("_v").alias("_d")) \
-            .agg(F.max("_d").alias("m")).first()["m"]
-        method = "aggregate" if (est or 0) <= SMALL_GROUP_DISTINCT else "bucketed"
-    if method == "aggregate":
-        # Spark's exact percentile: value -> count maps merged per group, with
-        # the same (n - 1) q interpolation rule.
-        agg = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                      F.percentile("_v", [float(x) for x in qs]).alias("_vals"))
-        out = agg.select(*keys, "n", F.posexplode("_vals").alias("_i", "value"))
-        qarr = F.array(*[F.lit(float(x)) for x in qs])
-        out = out.withColumn("q", F.element_at(qarr, F.col("_i") + 1)).drop("_i")
-        return out.select(*by, "q", "n", "value")
-
-    # 1. distinct values with their multiplicity: partial aggregation folds
-    #    repeated values map-side, so a hot group with few values shrinks here.
-    counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    # 2. per-group bucket boundaries over the distinct values.
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(F.percentile_approx("_v", fracs, accuracy).alias("_b"))
-    cb = join_on_keys(counts, bounds, keys)
-    cb = cb.withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col("_v")))).drop("_b")
-    tot = cb.groupBy(*keys, "_k").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    tot = tot.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-    n_by = tot.groupBy(*keys).agg(F.sum("_bc").alias("n"))
-    # 3. the ranks each quantile needs, located in their bucket.
-    qarr = F.array(*[F.lit(float(x)) for x in qs])
-    targets = (n_by.select(*keys, "n", F.explode(qarr).alias("q"))
-               .withColumn("_pos", (F.col("n") - 1) * F.col("q"))
-               .withColumn("_lo", F.floor("_pos").cast("bigint"))
-               .withColumn("_hi", F.ceil("_pos").cast("bigint")))
-    ranks = targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    rb = join_on_keys(ranks, tot, keys).where(
-        (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
-    rb = rb.select(*keys, "_k", "_r", "_start")
-    need = rb.select(*keys, "_k").distinct()
-    sub = join_on_keys(cb, need, keys + ["_k"], "left_semi")
-    within = Window.partitionBy(*keys, "_k").orderBy("_v")
-    sub = sub.withColumn("_cum", F.sum("_c").over(within))
-    located = join_on_keys(sub, rb, keys + ["_k"]).where(
-        (F.col("_r") >= F.col("_start") + F.col("_cum") - F.col("_c"))
-        & (F.col("_r") < F.col("_start") + F.col("_cum")))
-    located = located.select(*keys, "_r", "_v")
-    lo = located.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = located.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    out = join_on_keys(targets, lo, keys + ["_lo"])
-    out = join_on_keys(out, hi, keys + ["_hi"])
-    frac = F.col("_pos") - F.col("_lo")
-    out = out.withColumn("value", F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
-    return out.select(*by, "q", "n", "value")
+        return out.withColumn("q", F.element_at(shares, F.col("_i") + 1)).select(*[q(b) for b in by], "q", "n", "value")
+    sizes = base.groupBy(*[q(k) for k in keys]).agg(F.count(F.lit(1)).alias("n"))
+    asked = stored(sizes.select("*", F.explode(F.array_distinct(shares)).alias("q")).withColumn("_pos", (F.col("n") - 1) * F.col("q"))
+                   .withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")}), "quantiles")
+    ranks = asked.select(*[q(k) for k in keys], F.explode(F.array("_lo", "_hi")).alias("rank")).distinct()
+    at = values_at(base, ranks, keys, ranges).drop("below")
+    out = join_on_keys(asked, at.withColumnsRenamed({"rank": "_lo", "v": "_vlo"}), [*keys, "_lo"])
+    out = join_on_keys(out, at.withColumnsRenamed({"rank": "_hi", "v": "_vhi"}), [*keys, "_hi"])
+    between = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+    # equal neighbours may be infinite
+    out = out.withColumn("value", F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(between))
+    return out.select(*[q(b) for b in by], "q", "n", "value")
 
 
 def quantile_columns(df: DataFrame, value: str | Column, named_qs: dict[str, float],
@@ -122,113 +115,48 @@ def quantile_columns(df: DataFrame, value: str | Column, named_qs: dict[str, flo
     long, keys = _with_group(long, by)
     aggs = [F.max(F.when(F.col("q") == F.lit(float(v)), F.col("value"))).alias(name)
             for name, v in named_qs.items()]
-    wide = long.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
-    return wide.select(*by, "n", *named_qs.keys())
+    wide = long.groupBy(*[q(k) for k in keys]).agg(F.max("n").alias("n"), *aggs)
+    return wide.select(*[q(b) for b in by], "n", *named_qs.keys())
 
 
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index i with bounds[:i] < key <= bounds[i:], as a binary search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > bounds[mid], _bucket_expr(key, bounds, mid + 1, hi)) \
-        .otherwise(_bucket_expr(key, bounds, lo, mid))
+def _in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort across partitions; ``_part`` and ``_at`` give each row's partition and place in it."""
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return stored(rows.withColumns({"_part": F.spark_partition_id(), "_at": place}), "in-order")
 
 
-def numbered(df: DataFrame, order_cols: Sequence[str], out: str = "row_no",
-             start: int = 0, rows_per_bucket: int = 1_000_000, max_buckets: int = 256,
-             seed: int = 17) -> DataFrame:
-    """Dense row numbers ``start, start+1, ...`` in ascending ``order_cols``.
+def _before(parts: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Totals of the earlier partitions; one row for each partition, so a single window is small."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("_part").agg(*[c.alias(name) for name, c in sums.items()])
+    return totals.select("_part", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums])
 
-    Range buckets come from a bounded sample of the key (at most about
-    64 rows per bucket reach the driver); each bucket is numbered by its own
-    window and shifted by the number of rows in earlier buckets.  Order keys
-    must be non-null; rows tied on every key get consecutive numbers in an
-    arbitrary order, which only matters for exact copies.
-    """
-    cols = [q(c) for c in order_cols]
-    key = F.struct(*cols) if len(cols) > 1 else cols[0]
-    n = df.count()
-    n_buckets = int(min(max_buckets, max(1, n // rows_per_bucket + 1)))
-    if n_buckets > 1:
-        frac = min(1.0, 64.0 * n_buckets / max(n, 1))
-        sample = (df.select(*cols).sample(False, frac, seed)
-                  .orderBy(*cols).collect())
-        picks = [sample[int(len(sample) * i / n_buckets)] for i in range(1, n_buckets)] if sample else []
-        uniq = []
-        for row in picks:
-            if not uniq or tuple(row) != tuple(uniq[-1]):
-                uniq.append(row)
-        if len(cols) > 1:
-            bounds = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c)
-                                 for c, v in zip(order_cols, row)]) for row in uniq]
-            key = F.struct(*[q(c).alias(c) for c in order_cols])
-        else:
-            bounds = [F.lit(row[0]) for row in uniq]
-        bucket = _bucket_expr(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    else:
-        # one bucket holds at most rows_per_bucket rows: a single ordered window is bounded
-        w = Window.orderBy(*[q(c) for c in order_cols])
-        return df.withColumn(out, (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
-    tagged = df.withColumn("_bkt", bucket)
-    return number_within_buckets(tagged, "_bkt", order_cols, out=out, start=start).drop("_bkt")
-
-
-def number_within_buckets(df: DataFrame, bucket: str, order_cols: Sequence[str],
-                          partition: Sequence[str] = (), out: str = "row_no",
-                          start: int = 0) -> DataFrame:
-    """Row numbers per ``partition`` when ``bucket`` already orders the rows.
-
-    ``bucket`` must be monotone in the order (every row of bucket b precedes
-    every row of bucket b + 1 within a partition).  Offsets come from a
-    per-bucket count table, which is small and joined back by key.
-    """
-    keys = list(partition)
-    counts = df.groupBy(*[q(k) for k in keys], q(bucket)).agg(F.count(F.lit(1)).alias("_bn"))
-    w = Window.partitionBy(*[q(k) for k in keys]).orderBy(q(bucket)) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_bn").over(w), F.lit(0))).drop("_bn")
-    inner = Window.partitionBy(*[q(k) for k in keys], q(bucket)).orderBy(*[q(c) for c in order_cols])
-    ranked = df.withColumn("_rn", F.row_number().over(inner))
-    ranked = join_on_keys(ranked, offsets, keys + [bucket])
-    return ranked.withColumn(out, (F.col("_off") + F.col("_rn") - 1 + F.lit(start)).cast("bigint")) \
-        .drop("_off", "_rn")
-
-
-def value_buckets(df: DataFrame, column: str, n_buckets: int = 64, accuracy: int = 10000) -> Column:
-    """A bucket index monotone in ``column``, from approximate quantile boundaries.
-
-    The boundaries (at most ``n_buckets - 1`` numbers) reach the driver once;
-    the index is a binary search written as nested comparisons.
+
+def numbered(df: DataFrame, order_cols: Sequence[str], out: str = "row_no", start: int = 0,
+             by: Sequence[str] = ()) -> DataFrame:
+    """Dense row numbers ``start, start+1, ...`` in ascending ``order_cols``, nulls first.
+
+    With ``by``, each group is numbered on its own.  Rows tied on every column get consecutive
+    numbers in any order.
     """
-    fracs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.agg(F.percentile_approx(q(column), fracs, accuracy).alias("b")).first()
-    bounds = sorted(set(v for v in (row["b"] or []) if v is not None))
-    lits = [F.lit(float(v)) for v in bounds]
-    return _bucket_expr(q(column), lits, 0, len(lits)) if lits else F.lit(0)
+    rows = _in_order(df, [q(c) for c in [*by, *order_cols]])
+    rows = rows.join(_before(rows, {"_before": F.count(F.lit(1))}), "_part").withColumn(out, (F.col("_before") + F.col("_at") + start).cast("bigint")).drop("_part", "_at", "_before")
+    if by:
+        first = rows.groupBy(*[q(b) for b in by]).agg(F.min(q(out)).alias("_first"))
+        rows = join_on_keys(rows, first, list(by)).withColumn(out, q(out) - F.col("_first") + start).drop("_first")
+    return rows
 
 
-def running_totals(df: DataFrame, order_col: str, sums: Sequence[str], descending: bool = True,
-                   partition: Sequence[str] = (), n_buckets: int = 64) -> DataFrame:
+def running_totals(df: DataFrame, order_col: str, sums: Sequence[str], descending: bool = True) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows at or before this one in order.
 
     "Before" means a larger ``order_col`` when ``descending``.  Rows should be
-    unique per (partition, order_col), as after a ``groupBy`` on the score.
-    The running sums use range buckets and offsets, not one global window.
+    unique per ``order_col``, as after a ``groupBy`` on the score.
     """
-    keys = list(partition)
-    bucket = value_buckets(df, order_col, n_buckets)
-    tagged = df.withColumn("_bkt", -bucket if descending else bucket)
-    totals = tagged.groupBy(*[q(k) for k in keys], "_bkt").agg(*[F.sum(q(c)).alias(f"_t_{c}") for c in sums])
-    before = Window.partitionBy(*[q(k) for k in keys]).orderBy("_bkt") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[q(k) for k in keys], "_bkt",
-                            *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                              for c in sums])
-    order = q(order_col).desc() if descending else q(order_col).asc()
-    inner = Window.partitionBy(*[q(k) for k in keys], "_bkt").orderBy(order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = tagged.withColumns({f"_w_{c}": F.sum(q(c)).over(inner) for c in sums})
-    ranked = join_on_keys(ranked, offsets, keys + ["_bkt"])
-    return ranked.withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.col(f"_w_{c}") for c in sums}) \
-        .drop("_bkt", *[f"_o_{c}" for c in sums], *[f"_w_{c}" for c in sums])
+    rows = _in_order(df, [q(order_col).desc() if descending else q(order_col).asc()])
+    offsets = _before(rows, {f"_o_{c}": F.sum(q(c)) for c in sums})
+    inner = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({f"cum_{c}": F.sum(q(c)).over(inner) for c in sums}).join(offsets, "_part")
+    return rows.withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.col(f"cum_{c}") for c in sums}) \
+        .drop("_part", "_at", *[f"_o_{c}" for c in sums])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabsight.functions import distributions as dist
 from tabsight.functions import special
 from tabsight.functions.columns import join_on_keys, q
-from tabsight.functions.order import exact_quantiles
+from tabsight.functions.order import exact_quantiles, numbered
 from tabsight.operators.crosstab import levels_of
 
 ALPHA = 0.05
@@ -298,17 +298,15 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = (), calibrated_m
                  alpha: float = ALPHA) -> DataFrame:
     """Shapiro-Wilk W and Royston's p-value per segment, without collecting a group.
 
-    Values are ranked inside each segment through range buckets; each row
+    Values are ranked inside each segment by one sort across partitions; each row
     gets its normal score m_i = Phi^-1((i - 3/8) / (n + 1/4)); the weights
     follow Royston (1992); W = (sum a_i x_(i))^2 / sum (x - mean)^2 is one
     aggregation.  ``p_calibrated`` is false above ``calibrated_max`` rows,
     where the p-value approximation was not fitted.
     """
-    from tabsight.functions.order import number_within_buckets, value_buckets
     keys = list(by)
     base = df.select(*_g(keys), q(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    tagged = base.withColumn("_bkt", value_buckets(base, "_x"))
-    ranked = number_within_buckets(tagged, "_bkt", ["_x"], partition=keys, out="_r").drop("_bkt")
+    ranked = numbered(base, ["_x"], out="_r", by=keys)
     seg = base.groupBy(*_g(keys)).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_mean"),
                                       F.var_pop("_x").alias("_vp")).where(F.col("n") >= 3)
     rows = join_on_keys(ranked, seg, keys)

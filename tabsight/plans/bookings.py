@@ -377,7 +377,7 @@ def random_split(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFr
 
 RANDOM_SPLIT_SQL = f"""
 SELECT Booking_ID,
-       CASE WHEN ('0x' || substr(md5('{SEED}:' || Booking_ID), 1, 8))::BIGINT / 4294967296.0 < 0.3
+       CASE WHEN ('0x' || substr(md5('{SEED}:' || Booking_ID), 1, 13))::BIGINT / 4503599627370496.0 < 0.3
             THEN 'test' ELSE 'train' END AS split
 FROM hotel_bookings
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions import distributions as dist, special
-from tabsight.functions.order import number_within_buckets, numbered, value_buckets
+from tabsight.functions.order import numbered
 from tabsight.operators import chartdata, clean, ensembles, inference, metrics, sampling
 from tabsight.operators.encode import fit_levels, one_hot_encode
 from tabsight.operators.linear import (backward_elimination as eliminate, complete_rows, drop_effect,
@@ -203,9 +203,8 @@ def residual_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 def qq_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal probability plot of the model residuals with its reference line."""
     res = residual_diagnostics(spark, base_dir).select("residual")
-    tagged = res.withColumn("_bkt", value_buckets(res, "residual"))
-    ranked = number_within_buckets(tagged, "_bkt", ["residual"], out="_r").drop("_bkt")
-    n = res.count()
+    ranked = numbered(res, ["residual"], out="_r")
+    n = ranked.count()
     i = F.col("_r") + 1
     m_n = 0.5 ** (1.0 / n)
     pos = F.when(i == n, F.lit(m_n)).when(i == 1, F.lit(1 - m_n)).otherwise((i - 0.3175) / F.lit(n + 0.365))

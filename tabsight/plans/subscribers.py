@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions.columns import hash_uniform, numeric_columns
+from tabsight.functions.order import values_at
 from tabsight.operators import chartdata, correlation, crosstab, inference, profile, sampling, table
 from tabsight.operators.linear import complete_rows
 from tabsight.operators.models import (boosted_classifier, fit_pipeline, forest_classifier,
@@ -175,7 +176,7 @@ def stratified_sample(spark: SparkSession, base_dir: str, seed: int = SEED) -> D
 STRATIFIED_SAMPLE_SQL = f"""
 SELECT subscriber_id, Churn FROM (SELECT DISTINCT * FROM subscribers)
 WHERE Churn IN (0, 1)
-  AND ('0x' || substr(md5('{SEED}:' || CAST(subscriber_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.8
+  AND ('0x' || substr(md5('{SEED}:' || CAST(subscriber_id AS VARCHAR)), 1, 13))::BIGINT / 4503599627370496.0 < 0.8
 """
 
 
@@ -183,17 +184,18 @@ def resampled_means(spark: SparkSession, base_dir: str, replicates: int = 1000,
                     seed: int = SEED) -> DataFrame:
     """Means of ``replicates`` draws of ``size`` day-minute values with replacement.
 
-    The population is numbered densely; each draw picks index
-    floor(hash(seed, draw) * N), so replicates are independent and
-    repeatable.  The draw table is sized by the parameters, not the data.
+    A draw picks rank floor(hash(seed, draw) * N) of the sorted values, and every row is
+    equally likely to stand there.  Only the ranks drawn are looked up, so the table is neither
+    sorted nor numbered.  The number of draws is set by the parameters, not the data.
     """
     pop = _subscribers(spark, base_dir).select("subscriber_id", "Day_Mins").where(F.col("Day_Mins").isNotNull())
-    ranked = sampling.hash_rank(pop, "subscriber_id", seed, out="_idx")
-    n_pop = ranked.count()
+    pop = pop.select(F.lit(0).alias("all"), F.col("Day_Mins").cast("double").alias("v"))
+    n_pop = pop.count()
     draws = spark.range(replicates * size).select(
         (F.col("id") / size).cast("int").alias("replicate"),
-        F.floor(hash_uniform(seed, F.col("id")) * F.lit(n_pop)).cast("bigint").alias("_idx"))
-    picked = ranked.select("_idx", "Day_Mins").join(F.broadcast(draws), "_idx")
+        F.floor(hash_uniform(seed, F.col("id")) * F.lit(n_pop)).cast("bigint").alias("rank"))
+    at = values_at(pop, draws.select(F.lit(0).alias("all"), "rank").distinct(), ["all"])
+    picked = draws.join(at.select("rank", F.col("v").alias("Day_Mins")), "rank")
     out = picked.groupBy("replicate").agg(F.count(F.lit(1)).cast("int").alias("n_drawn"),
                                           F.avg("Day_Mins").alias("mean"))
     return out.select((F.col("replicate") + 1).cast("int").alias("replicate"), "n_drawn", "mean")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,6 +66,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def stored(df: DataFrame, what: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    This cuts the lineage, so a lost executor costs the running step at most.  Spark also knows the
+    size of what it reads back, and broadcasts it in a join only if it is small.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), "tables", f"{what}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``'s side outputs (models, tables).
 

@@ -44,7 +44,7 @@ def test_neighbours_of_extreme_and_tied_values(spark):
     draw = np.random.default_rng(6)
     x = np.concatenate([draw.standard_normal((300, 2)), np.c_[np.zeros(200), draw.standard_normal(200) / 9], [[900, 1], [-800, 2]]])
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
-    got = {int(r["id"]): r["nbrs"] for r in nearest_neighbours(df, "id", ["a", "b"], rows_per_bucket=20).collect()}
+    got = {int(r["id"]): r["nbrs"] for r in nearest_neighbours(df, "id", ["a", "b"], leaf_rows=20).collect()}
     d = ((x[:, None] - x[None]) ** 2).sum(-1)
     np.fill_diagonal(d, np.inf)
     assert got == {i: [str(j) for j in np.argsort(d[i])[:5]] for i in range(len(x))}

@@ -20,7 +20,7 @@ def _points(spark, n=600, seed=2):
 
 def test_nearest_neighbours_match_brute_force(spark):
     df, pdf = _points(spark)
-    got = {r["id"]: r["nbrs"] for r in nearest_neighbours(df, "id", ["a", "b", "c"], k=5, rows_per_bucket=50).collect()}
+    got = {r["id"]: r["nbrs"] for r in nearest_neighbours(df, "id", ["a", "b", "c"], k=5, leaf_rows=50).collect()}
     x = pdf[["a", "b", "c"]].to_numpy()
     d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
     np.fill_diagonal(d, np.inf)
