@@ -30,8 +30,8 @@ LEAST = 100                 # occurrences that make a phrase a candidate
 LONGEST = 5                 # words
 TOP = 2000                  # phrases reported for each language
 COVERED_PERCENT = 100       # a phrase goes if a longer one around it has this share of its occurrences
-SHARD_BYTES = 16 << 20      # text that is counted at once; a longer text is counted alone
-SLICE_WORDS = 4 << 20       # running words for each slice of the quotient range
+SHARD_BYTES = 6 << 20       # text that is counted at once; a longer text is counted alone
+SLICE_WORDS = 1 << 20       # running words for each slice of the quotient range
 
 # Characters that end a piece of text become full stops, capitals small letters, tabs blanks.
 _PLAIN = bytes.maketrans(b",;:!?\n\x0b\x0c\rABCDEFGHIJKLMNOPQRSTUVWXYZ\t", b"." * 9 + b"abcdefghijklmnopqrstuvwxyz ")
@@ -117,6 +117,8 @@ def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "counts": pa.array([np.bincount(places, minlength=len(words.dictionary))], pa.list_(pa.int64()))})
                 number += 1
                 start = stop
+                del text, words, places
+                pa.default_memory_pool().release_unused()
 
 
 def _filters(lengths: Sequence[int], slice_bits: int):
