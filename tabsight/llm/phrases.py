@@ -73,6 +73,22 @@ def merged(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return entries[new], np.add.reduceat(counts[order], np.flatnonzero(new)) if len(order) else counts, place
 
 
+def packed(entries: np.ndarray, counts: np.ndarray) -> bytes:
+    """A sorted filter as bytes: steps between quotients, then remainders and counts, compressed by column."""
+    steps = np.diff(entries[:, 0], prepend=np.uint32(0))
+    columns = np.ascontiguousarray(np.vstack([steps, entries[:, 1:].T, counts.astype(np.uint32)]))
+    return np.uint32(columns.shape[1]).tobytes() + pa.compress(columns.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    size = int(np.frombuffer(data, np.uint32, 1)[0])
+    planes = np.frombuffer(pa.decompress(data[4:], 4 * size * (n + 1), "zstd"), np.uint8).reshape(4, -1)
+    columns = np.ascontiguousarray(planes.T).view(np.uint32).reshape(n + 1, size)
+    entries = columns[:-1].T.copy()
+    entries[:, 0] = np.cumsum(entries[:, 0], dtype=np.uint32)
+    return entries, columns[-1].astype(np.int64)
+
+
 def local_phrases(ids: np.ndarray, lengths: Sequence[int],
                   pairs: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct phrases of each length in a run of word ids, with counts.
@@ -98,6 +114,7 @@ def local_phrases(ids: np.ndarray, lengths: Sequence[int],
 
 def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of one language, up to ``SHARD_BYTES``, as places in the shard's own word list."""
+    pa.set_memory_pool(pa.system_memory_pool())         # gives memory back between shards
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
@@ -118,12 +135,12 @@ def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 number += 1
                 start = stop
                 del text, words, places
-                pa.default_memory_pool().release_unused()
 
 
 def _filters(lengths: Sequence[int], slice_bits: int):
     """Count the phrases of each shard; one row for each slice of its filter."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             for row in range(batch.num_rows):
                 shard, lang, places, known, pairs = (batch[c][row] for c in ("shard", "lang", "places", "known", "pairs"))
@@ -145,12 +162,11 @@ def _filters(lengths: Sequence[int], slice_bits: int):
                     yield pa.RecordBatch.from_pydict({
                         "lang": pa.array([lang.as_py()] * len(cuts)), "n": pa.array([phrases.shape[1]] * len(cuts), pa.int32()),
                         "slice": pa.array(of[cuts]), "shard": pa.array([shard.as_py()] * len(cuts), pa.int64()),
-                        "entries": pa.array([entries[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                        "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+                        "entries": pa.array([packed(entries[a:b], counts[a:b]) for a, b in zip(cuts, ends)], pa.binary())})
     return count
 
 
-_FILTER = "lang string, n int, slice long, shard long, entries binary, counts binary"
+_FILTER = "lang string, n int, slice long, shard long, entries binary"
 _FREQUENT = "lang string, shard long, phrases array<array<long>>, counts array<long>, pairs binary"
 
 
@@ -158,9 +174,8 @@ def _merge_slices(least: int):
     """Merge one slice of all shards.  Returns its frequent phrases and, for pairs, those of each shard."""
     def merge(table: pa.Table) -> pa.Table:
         n, lang = table["n"][0].as_py(), table["lang"][0].as_py()
-        parts = [np.frombuffer(e.as_buffer(), np.uint32).reshape(-1, n) for e in table["entries"]]
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int64) for c in table["counts"]])
-        entries, counts, place = merged(np.concatenate(parts), counts)
+        parts, counts = zip(*(unpacked(e.as_py(), n) for e in table["entries"]))
+        entries, counts, place = merged(np.concatenate(parts), np.concatenate(counts))
         frequent, words = counts >= least, restored(entries).astype(np.int64)
         rows = [(None, words[frequent].tolist(), counts[frequent].tolist(), None)]
         if n == 2:

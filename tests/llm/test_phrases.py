@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabsight.llm.phrases import collocations, merged, permuted, restored
+from tabsight.llm.phrases import collocations, merged, packed, permuted, restored, unpacked
 
 
 def plain(rows, least, longest, top):
@@ -60,4 +60,6 @@ def test_filters_lose_nothing(n, ids):
     twice = np.concatenate([phrases, phrases])
     entries, counts, place = merged(permuted(twice), np.ones(len(twice), np.int64))
     assert (restored(entries)[place] == twice).all()
+    again = unpacked(packed(entries, counts), n)
+    assert (again[0] == entries).all() and (again[1] == counts).all()
     assert Counter(map(tuple, twice.tolist())) == dict(zip(map(tuple, restored(entries).tolist()), counts.tolist()))
