@@ -116,11 +116,11 @@ def contains_ignore_case(c: Column, pattern: str) -> Column:
     return F.coalesce(F.lower(c).contains(pattern.lower()), F.lit(False))
 
 
-def percent_label(share: Column, digits: int = 1) -> Column:
-    """'12.3%' from a share in [0, 1]."""
-    return F.format_string(f"%.{digits}f%%", share * 100)
+def percent_label(n: Column, total: Column) -> Column:
+    """'12.3%' for n of total; exact halves of a tenth are rounded up.
 
-
-def count_label(n: Column, share: Column, digits: int = 1) -> Column:
-    """'123 (12.3%)' for bar labels."""
-    return F.format_string(f"%d (%.{digits}f%%)", n, share * 100)
+    Whole-number arithmetic: the text is the same in every language and region.
+    """
+    n, total = n.cast("decimal(30,0)"), total.cast("decimal(30,0)")
+    tenths = F.floor((n * 2000 + total) / (total * 2)).cast("bigint")
+    return F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"), F.lit("%"))

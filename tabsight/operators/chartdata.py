@@ -8,13 +8,16 @@ curves are kernel sums on a grid, scatter plots are 2-D bin counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.functions.columns import join_on_keys, q
-from tabsight.functions.order import quantile_columns
+from tabsight.functions.columns import join_on_keys, percent_label, q
+from tabsight.functions.order import numbered, quantile_columns
+from tabsight.session import stored
 
 Z_95 = 1.959964
 # Two-sided 95% normal critical value, as rounded in the interval reports.
@@ -85,30 +88,35 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> D
 def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth s * n^(-1/5) on a grid.
 
-    The grid runs from min - 3h to max + 3h.  Each distinct value (with its
-    multiplicity) contributes to every grid point; partial aggregation folds
-    the contributions per task, so the shuffle carries groups x points rows.
-    Groups with n < 2 or zero deviation give no rows.
+    The grid runs from min - 3h to max + 3h.  Each task adds its values to one array of grid points
+    per group, and only these arrays are shuffled.  Groups with n < 2 or zero deviation give no rows.
     """
-    x = q(value).cast("double")
-    base = df.select(*[q(b) for b in by], x.alias("_x")).where(F.col("_x").isNotNull())
+    base = df.select(*[q(b) for b in by], q(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     fit = base.groupBy(*[q(b) for b in by]).agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"),
         F.max("_x").alias("_hi")).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     fit = fit.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))) \
         .withColumn("_a", F.col("_lo") - 3 * F.col("_h")) \
-        .withColumn("_step", (F.col("_hi") - F.col("_lo") + 6 * F.col("_h")) / F.lit(points - 1))
-    distinct = base.groupBy(*[q(b) for b in by], "_x").agg(F.count(F.lit(1)).alias("_c"))
-    joined = join_on_keys(distinct, fit, list(by))
-    grid = joined.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    gx = F.col("_a") + F.col("point") * F.col("_step")
-    u = (gx - F.col("_x")) / F.col("_h")
-    contrib = F.col("_c") * F.exp(-0.5 * u * u)
-    summed = grid.groupBy(*[q(b) for b in by], "point", "_n", "_h", "_a", "_step").agg(F.sum(contrib).alias("_k"))
+        .withColumn("_step", (F.col("_hi") - F.col("_lo") + 6 * F.col("_h")) / F.lit(points - 1)) \
+        .withColumn("_g", F.monotonically_increasing_id())
+    fit = stored(fit, "bandwidths")
+    grid = np.arange(points)
+
+    def partial(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("_g"):
+                x, (h, a, step) = part["_x"].to_numpy(), part[["_h", "_a", "_step"]].iloc[0]
+                u = (a + grid * step - x[:, None]) / h
+                sums[g] = sums.get(g, 0) + np.exp(-0.5 * u * u).sum(axis=0)
+        for g, k in sums.items():
+            yield pd.DataFrame({"_g": g, "point": grid, "_k": k})
+
+    values = join_on_keys(base, fit.select(*[q(b) for b in by], "_g", "_h", "_a", "_step"), list(by)).select("_g", "_x", "_h", "_a", "_step")
+    summed = values.mapInPandas(partial, "_g long, point int, _k double").groupBy("_g", "point").agg(F.sum("_k").alias("_k"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return summed.select(*by, F.col("point").cast("int").alias("point"),
-                         (F.col("_a") + F.col("point") * F.col("_step")).alias("x"),
-                         (F.col("_k") / norm).alias("density"))
+    return summed.join(fit, "_g").select(*[q(b) for b in by], "point", (F.col("_a") + F.col("point") * F.col("_step")).alias("x"),
+                                         (F.col("_k") / norm).alias("density"))
 
 
 def group_mean_interval(df: DataFrame, value: str | Column, by: Sequence[str | Column], z: float = Z_95) -> DataFrame:
@@ -139,8 +147,44 @@ def group_trend_line(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFr
                         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"), r2.alias("r2"))
 
 
-def distribution_by_target(df: DataFrame, value: str, target: str, bins: int = 30) -> dict[str, DataFrame]:
-    """Per-class histogram, density curve and box statistics of one predictor."""
-    return {"histogram": histogram(df, value, bins, by=[target]),
-            "density": kernel_density(df, value, [target]),
-            "box": box_stats(df, value, [target])}
+def distribution_by_target(df: DataFrame, predictors: Sequence[str], target: str, bins: int = 30) -> DataFrame:
+    """Histogram and box-plot numbers of each predictor within each class of ``target``.
+
+    The bins of a predictor are the same for all classes: ``bins`` equal widths from its smallest to
+    its largest value.  Bin numbers of whole numbers are computed without rounding.  A class's
+    counts are one array, filled in a single aggregation.
+    """
+    whole = all(df.schema[p].dataType.simpleString() in ("tinyint", "smallint", "int", "bigint") for p in predictors)
+    kind = "decimal(20,0)" if whole else "double"
+    pairs = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), q(p).cast(kind).alias("x")) for p in predictors]))
+    long = df.select(q(target), pairs.alias("p")).select(q(target), "p.predictor", "p.x").where("x is not null")
+    span = long.groupBy("predictor").agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
+    above, width = F.col("x") - F.col("_lo"), F.col("_hi") - F.col("_lo")
+    # The remainder of a division by the width settles which side of an edge a whole number lies on.
+    place = F.expr(f"({bins} * (x - _lo)) div nullif(_hi - _lo, 0)") if whole else F.floor(F.try_divide(above * bins, width))
+    by = ["predictor", target]
+    counted = join_on_keys(long, span, ["predictor"]).withColumn("_bin", F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 1)))
+    counts = counted.groupBy(*[q(b) for b in by]).agg(
+        F.min("x").cast("double").alias("min"), F.max("x").cast("double").alias("max"),
+        (F.max(width).cast("double") / bins).alias("bin_width"),
+        F.array(*[F.count_if(F.col("_bin") == i) for i in range(bins)]).alias("bin_counts"))
+    return join_on_keys(box_stats(long, "x", by), counts, by).select(
+        "predictor", q(target), "n", "mean", "min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi", "n_outliers",
+        "bin_width", "bin_counts")
+
+
+def bar_labels(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Display text for a bar chart of each categorical column, tallest bar first.
+
+    ``feature, level, position, count_label, percent_label``; shares are of all rows, also those
+    without a level.  Equal counts are ordered by level.
+    """
+    levels = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), q(f).cast("string").alias("level")) for f in features]))
+    counts = df.select(levels.alias("l")).groupBy("l.feature", "l.level").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts, "levels")
+    rows = counts.groupBy("feature").agg(F.sum("n").alias("_all"))
+    ranked = numbered(counts.where("level is not null").withColumn("_fewer", -F.col("n")), ["_fewer", "level"],
+                      out="position", start=1, by=["feature"])
+    return ranked.join(rows, "feature").select("feature", "level", F.col("position").cast("int").alias("position"),
+                                               F.col("n").cast("string").alias("count_label"),
+                                               percent_label(F.col("n"), F.col("_all")).alias("percent_label"))

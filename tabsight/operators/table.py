@@ -84,20 +84,14 @@ def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(exprs))
 
 
-def ordered_category(df: DataFrame, column: str, levels: Sequence[str] | None = None,
-                     out: str | None = None) -> DataFrame:
-    """An integer rank (from 0) for a category in a given level order.
+def level_order(df: DataFrame, column: str, order: str, out: str = "position") -> DataFrame:
+    """The levels of a category numbered 1, 2, ... by first appearance.
 
-    A Spark table has no row order, so "order of first appearance" needs a
-    list; without one the rank follows sorted level order.
+    A Spark table has no row order, so ``order`` names the column, such as a time, whose smallest
+    value tells when a level first appears.  Levels that appear at once are ordered by name.
     """
-    name = out or f"{column}_rank"
-    if levels is None:
-        from tabsight.operators.crosstab import levels_of
-        levels = levels_of(df, column)
-    arr = F.array(*[F.lit(v) for v in levels])
-    pos = F.array_position(arr, q(column))
-    return df.withColumn(name, F.when(pos > 0, pos - 1).cast("int"))
+    first = df.where(q(column).isNotNull() & q(order).isNotNull()).groupBy(q(column)).agg(F.min(q(order)).alias("_first"))
+    return numbered(first, ["_first", column], out=out, start=1).withColumn(out, q(out).cast("int")).drop("_first")
 
 
 # -------------------------------------------------------------- grouping

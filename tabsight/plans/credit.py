@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions.columns import string_columns
-from tabsight.operators import clean, crosstab, metrics, profile, sampling
+from tabsight.operators import chartdata, clean, crosstab, metrics, profile, sampling
 from tabsight.operators.encode import fit_levels, one_hot_encode, ordinal_encode as encode_codes
 from tabsight.operators.models import (class1_metrics, fit_l2_logistic, fit_logit,
                                        logit_backward_elimination, positive_probability, tree_classifier,
@@ -29,6 +29,42 @@ def _applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TABLE)
 
 
+def distribution_by_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How age, credit amount and duration are distributed among good and bad risks."""
+    return chartdata.distribution_by_target(_applications(spark, base_dir), ["Age", "Credit_amount", "Duration"], "Risk")
+
+
+DISTRIBUTION_BY_TARGET_SQL = """
+WITH v AS (UNPIVOT (SELECT Risk, Age::BIGINT AS Age, Credit_amount::BIGINT AS Credit_amount, Duration::BIGINT AS Duration
+                    FROM credit_applications) ON Age, Credit_amount, Duration INTO NAME predictor VALUE x),
+s AS (SELECT predictor, min(x) AS lo, max(x) AS hi FROM v GROUP BY 1),
+b AS (SELECT v.*, lo, hi, CASE WHEN hi = lo THEN 0 ELSE least(30 * (x - lo) // (hi - lo), 29) END AS bin FROM v JOIN s USING (predictor)),
+f AS (SELECT predictor, Risk, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY 1, 2)
+SELECT predictor, Risk, count(*) AS n, avg(x) AS mean, min(x)::DOUBLE AS min, any_value(q1) AS q1, median(x) AS median,
+       any_value(q3) AS q3, max(x)::DOUBLE AS max,
+       min(x) FILTER (x >= q1 - 1.5 * (q3 - q1))::DOUBLE AS whisker_lo, max(x) FILTER (x <= q3 + 1.5 * (q3 - q1))::DOUBLE AS whisker_hi,
+       count(*) FILTER (x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_outliers, any_value(hi - lo) / 30 AS bin_width,
+       list_transform(range(30), lambda i: len(list_filter(list(bin), lambda y: y = i))) AS bin_counts
+FROM b JOIN f USING (predictor, Risk) GROUP BY 1, 2
+"""
+
+
+def format_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and percentages of every categorical column as bar labels."""
+    return chartdata.bar_labels(_applications(spark, base_dir), ["Risk", *ATTRIBUTES])
+
+
+FORMAT_LABELS_SQL = """
+WITH v AS (UNPIVOT (SELECT Risk::VARCHAR AS Risk, Sex, Job::VARCHAR AS Job, Housing, Saving_accounts, Checking_account, Purpose
+                    FROM credit_applications) ON COLUMNS(*) INTO NAME feature VALUE level),
+c AS (SELECT feature, level, count(*) AS n, (SELECT count(*) FROM credit_applications) AS total FROM v GROUP BY 1, 2),
+t AS (SELECT *, (n * 2000 + total) // (total * 2) AS tenths FROM c)
+SELECT feature, level, CAST(row_number() OVER (PARTITION BY feature ORDER BY n DESC, level) AS INTEGER) AS position,
+       CAST(n AS VARCHAR) AS count_label, (tenths // 10) || '.' || (tenths % 10) || '%' AS percent_label
+FROM t
+"""
+
+
 def impute_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing savings and checking levels filled with each column's mode."""
     df = clean.impute_by_type(_applications(spark, base_dir), text_columns=["Saving_accounts", "Checking_account"])

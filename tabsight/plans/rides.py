@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.functions.columns import day_first_time
+from tabsight.functions.columns import date_parts, day_first_time
 from tabsight.operators import chartdata, clean, inference, table
 from tabsight.session import output_root
 from tabsight.sources import read_table, write_table
@@ -175,6 +175,29 @@ def mean_confidence_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.mean_intervals(df, "pickups", ["borough"], sigma=150.0, z=chartdata.Z_95)
 
 
+def ordered_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total pickups per month and weekday with each level's place in a chart.
+
+    Months come in the order in which they first appear in time, weekdays from Monday on.
+    """
+    rides = _rides(spark, base_dir).select("pickups", pickup_time().alias("time")).where("time is not null")
+    rides = rides.select("pickups", "time", date_parts(F.col("time"))["month_name"].alias("month"),
+                         date_parts(F.col("time"))["day_name"].alias("day"), (F.weekday("time") + 1).alias("position"))
+    months = rides.groupBy("month").agg(F.sum("pickups").alias("pickups")).join(table.level_order(rides, "month", "time"), "month")
+    days = rides.groupBy("day", "position").agg(F.sum("pickups").alias("pickups"))
+    return months.select(F.lit("month").alias("variable"), F.col("month").alias("level"), "position", "pickups") \
+        .union(days.select(F.lit("weekday"), "day", "position", "pickups"))
+
+
+ORDERED_CATEGORY_SQL = f"""
+WITH {_DEDUP_SQL},
+g AS (SELECT pickups, {_TS_SQL} AS ts FROM d WHERE {_TS_SQL} IS NOT NULL),
+m AS (SELECT strftime(ts, '%B') AS level, min(ts) AS first, sum(pickups) AS pickups FROM g GROUP BY 1)
+SELECT 'month' AS variable, level, CAST(row_number() OVER (ORDER BY first) AS INTEGER) AS position, CAST(pickups AS BIGINT) AS pickups FROM m
+UNION ALL SELECT 'weekday', strftime(ts, '%A'), CAST(isodow(ts) AS INTEGER), CAST(sum(pickups) AS BIGINT) FROM g GROUP BY 2, 3
+"""
+
+
 def ride_demand_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pickups per borough by month name, weekday name and two-digit hour.
 

@@ -3,8 +3,11 @@ summaries, resampling and the churn model comparison."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions.columns import hash_uniform, numeric_columns
@@ -14,7 +17,7 @@ from tabsight.operators.linear import complete_rows
 from tabsight.operators.models import (boosted_classifier, fit_pipeline, forest_classifier,
                                        multiclass_summary, tree_classifier)
 from tabsight.session import output_root
-from tabsight.sources import read_table, write_table
+from tabsight.sources import read_csv, read_table, write_table
 from tabsight.sources.tables import SCHEMAS
 
 TABLE = "subscribers"
@@ -180,6 +183,25 @@ WHERE Churn IN (0, 1)
 """
 
 
+def from_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One typed table from the CSV data sets that subscribers arrive in.
+
+    ``paths`` maps a data set's name, kept in ``dataset``, to its folder.  The plan flags are text, as
+    models take them for categories.  A broken record stops the load with an example.
+    """
+    flags = ("Intl_Plan", "VMail_Plan")
+    schema = StructType([StructField(f.name, StringType() if f.name in flags else f.dataType)
+                         for f in SCHEMAS[TABLE] if f.name != "dataset"])
+    tables = []
+    for name, path in paths.items():
+        rows, broken = read_csv(spark, path, schema)
+        example = broken.first()
+        if example is not None:
+            raise ValueError(f"{path}: broken record {example['record']!r}")
+        tables.append(rows.withColumn("dataset", F.lit(name)))
+    return reduce(DataFrame.union, tables)
+
+
 def resampled_means(spark: SparkSession, base_dir: str, replicates: int = 1000, size: int = 50,
                     seed: int = SEED) -> DataFrame:
     """Means of ``replicates`` draws of ``size`` day-minute values with replacement.

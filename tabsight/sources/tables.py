@@ -9,10 +9,14 @@ fails on any difference, before a job computes on the wrong types.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tabsight.functions.columns import q
+from tabsight.session import stored
+
 L, I, D, S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
 TS = T.TimestampNTZType()
 
@@ -88,26 +92,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     if declared is None:
         return spark.read.parquet(path)
     if check:
-        stored = spark.read.parquet(path).schema
-        if _shape(stored) != _shape(declared):
+        found = spark.read.parquet(path).schema
+        if _shape(found) != _shape(declared):
             raise SchemaMismatch(
-                f"{name}: stored schema {_shape(stored)} differs from declared {_shape(declared)}")
+                f"{name}: stored schema {_shape(found)} differs from declared {_shape(declared)}")
     return spark.read.schema(declared).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True, null_value: str | None = None, **options) -> DataFrame:
-    """CSV with a header; a declared schema is preferred over inference."""
-    reader = spark.read.option("header", header)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+# How text files tell values apart: nothing between commas is null, "" is an empty text, and a quote
+# inside quotes is doubled.  White space and line breaks belong to the value.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The records of a CSV data set with a header, and those that don't fit ``schema``.
+
+    Dots in the header stand for underscores; a header with other names than ``schema`` is an error.
+    Returns the typed rows and the text of broken records: too few or many fields, or a value of
+    the wrong type.  The broken ones are looked for and written aside first.  Values may hold line
+    breaks, so one task reads a file from end to end: deliver a large data set as many files.
+    """
+    named = T.StructType([T.StructField(f.name.replace("_", "."), f.dataType) for f in schema])
+    broken = "_broken_record"
+    raw = spark.read.schema(named.add(broken, "string")).options(**CSV_FORMAT | {"emptyValue": "", "nullValue": f"null {uuid.uuid4()}"}) \
+        .options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=broken, enforceSchema=False).csv(path)
+    rows = raw.toDF(*schema.names, broken)
+    aside = stored(rows.where(q(broken).isNotNull()).select(q(broken).alias("record"), q(schema.names[0])), "broken-records")
+    return rows.where(q(broken).isNull()).drop(broken), aside.select("record")
 
 
 def literal_table(spark: SparkSession, columns: dict[str, list], index: list | None = None,
@@ -132,6 +144,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_FORMAT)
     writer.save(path)
     return path
