@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from tabsight.functions.columns import string_columns
-from tabsight.operators import chartdata, clean, crosstab, metrics, profile, sampling
+from tabsight.functions.columns import safe_div, string_columns
+from tabsight.operators import chartdata, clean, crosstab, forest, metrics, profile, sampling
 from tabsight.operators.encode import fit_levels, one_hot_encode, ordinal_encode as encode_codes
 from tabsight.operators.models import (class1_metrics, fit_l2_logistic, fit_logit,
                                        logit_backward_elimination, positive_probability, tree_classifier,
@@ -248,35 +248,19 @@ def _train_test(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
 def validation_curve(spark: SparkSession, base_dir: str, depths=range(1, 11), seed: int = SEED) -> DataFrame:
     """Train and test accuracy, recall and F1 of Gini trees of depth 1 to 10.
 
-    Each depth is one fit on the training rows and one scoring pass over all
-    rows, aggregated per split.
+    One tree of the greatest depth is grown.  A smaller depth is the same tree cut earlier, so a
+    single pass over the rows scores all depths.
     """
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())
     design, features = credit_design(df, TREE_CATEGORIES)
-    data = with_features(design, features).select(F.col("Risk").cast("double").alias("label"), "features",
-                                                  "applicant_id")
-    data = sampling.random_split(data, "applicant_id", 0.3, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    try:
-        train = data.where(F.col("split") == "train")
-        for d in depths:
-            model = tree_classifier(max_depth=d, seed=seed).fit(train)
-            scored = positive_probability(model.transform(data))
-            pred = F.col("p1") > 0.5
-            y = F.col("label")
-            per = scored.groupBy("split").agg(
-                F.count(F.lit(1)).alias("n"), F.count_if(pred & (y == 1)).alias("tp"),
-                F.count_if(pred & (y == 0)).alias("fp"), F.count_if(~pred & (y == 1)).alias("fn"),
-                F.count_if(~pred & (y == 0)).alias("tn")).collect()
-            for r in per:
-                tp, fp, fn, tn, n = (float(r[k]) for k in ("tp", "fp", "fn", "tn", "n"))
-                precision = tp / (tp + fp) if tp + fp else 0.0
-                recall = tp / (tp + fn) if tp + fn else 0.0
-                f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-                rows.append((d, r["split"], (tp + tn) / n if n else 0.0, recall, f1))
-    finally:
-        data.unpersist()
-    return spark.createDataFrame(rows, "max_depth int, split string, accuracy double, recall double, f1 double")
+    split = sampling.random_split(design, "applicant_id", 0.3, seed).withColumn("fold", (F.col("split") == "test").cast("int"))
+    rows = forest.binned(split, features, "Risk", "applicant_id", "fold", seed)
+    tree = forest.grow(rows.where("fold = 0"), [forest.TreeSpec(-1, len(features), resampled=False)], len(features), max(depths))
+    scores = forest.fold_scores(rows, tree, len(features), [(d, 2) for d in depths], [1], own_fold=False)
+    return scores.select(F.col("depth").alias("max_depth"), F.when(F.col("fold") == 0, "train").otherwise("test").alias("split"),
+                         ((F.col("tp") + F.col("tn")) / (F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn"))).alias("accuracy"),
+                         F.coalesce(safe_div(F.col("tp"), F.col("tp") + F.col("fn")), F.lit(0.0)).alias("recall"),
+                         F.coalesce(safe_div(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")), F.lit(0.0)).alias("f1"))
 
 
 def credit_risk_scoring(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
