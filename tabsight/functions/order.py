@@ -30,24 +30,31 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-def values_at(values: DataFrame, wanted: DataFrame, by: Sequence[str], ranges: int = RANGES) -> DataFrame:
+def extent(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Size, smallest and largest ``v`` of each group: ``by, n, lo, hi``."""
+    return stored(values.groupBy(*[q(k) for k in by]).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")), "extent")
+
+
+def values_at(values: DataFrame, wanted: DataFrame, by: Sequence[str], ranges: int = RANGES,
+              span: DataFrame | None = None) -> DataFrame:
     """The values at given ranks of each group, exactly.
 
     ``values`` has the columns ``by`` and a numeric, non-null ``v``; ``wanted`` has ``by`` and
     ``rank``, a 0-based rank below the number of the group's rows.  Returns ``by``, ``rank``,
     ``v`` and ``below``, the number of the group's rows with a smaller value.  Each narrowing reads
-    the rows that are still in question; the first one reads all.
+    the rows that are still in question; the first one reads all.  ``span`` is the ``extent`` of
+    ``values`` if it is known already.
     """
     keys, node = list(by), [*by, "_node"]
-    span = values.groupBy(*[q(k) for k in keys]).agg(F.min("v").alias("lo"), F.max("v").alias("hi")) \
+    span = (extent(values, keys) if span is None else span).drop("n") \
         .withColumns({"_node": F.lit(0).cast("long"), "start": F.lit(0).cast("long")})
-    span = stored(span, "ranges")
     rows, targets = values.withColumn("_node", F.lit(0).cast("long")), wanted.withColumn("_node", F.lit(0).cast("long"))
     found = None
     while True:
         # Halves keep the difference of two very large values finite; that of two tiny ones may vanish.
         share = F.try_divide(F.col("v") / 2 - F.col("lo") / 2, F.col("hi") / 2 - F.col("lo") / 2)
-        place = F.coalesce(F.least(F.floor(share * ranges), F.lit(ranges - 1)), (F.col("v") > F.col("lo")).cast("long"))
+        place = F.coalesce(F.floor(share * ranges), (F.col("v") > F.col("lo")).cast("long"))
+        place = F.least(place, F.lit(ranges - 1))
         placed = join_on_keys(rows, span, node).withColumn("_place", place.cast("long")).drop("lo", "hi")
         counts = placed.groupBy(*[q(k) for k in node], "_place").agg(
             F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"), F.max("start").alias("start"))
@@ -64,7 +71,7 @@ def values_at(values: DataFrame, wanted: DataFrame, by: Sequence[str], ranges: i
         done = hits.where("lo >= hi").select(*[q(k) for k in keys], "rank", F.col("lo").alias("v"), F.col("start").alias("below"))
         found = done if found is None else found.union(done)
         still = hits.where("lo < hi")
-        if still.isEmpty():
+        if not still.take(1):
             return found
         inner = [*node, "_place"]
         span = still.select(*[q(k) for k in inner], "lo", "hi", "start").distinct().withColumn("_next", F.monotonically_increasing_id())
@@ -95,15 +102,14 @@ def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float], by:
             F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(qs), accuracy).alias("_vals"))
         out = agg.select(*keys, "n", F.posexplode("_vals").alias("_i", "value"))
         return out.withColumn("q", F.element_at(shares, F.col("_i") + 1)).select(*[q(b) for b in by], "q", "n", "value")
-    sizes = base.groupBy(*[q(k) for k in keys]).agg(F.count(F.lit(1)).alias("n"))
-    asked = stored(sizes.select("*", F.explode(F.array_distinct(shares)).alias("q")).withColumn("_pos", (F.col("n") - 1) * F.col("q"))
-                   .withColumns({"_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long")}), "quantiles")
-    ranks = asked.select(*[q(k) for k in keys], F.explode(F.array("_lo", "_hi")).alias("rank")).distinct()
-    at = values_at(base, ranks, keys, ranges).drop("below")
-    out = join_on_keys(asked, at.withColumnsRenamed({"rank": "_lo", "v": "_vlo"}), [*keys, "_lo"])
-    out = join_on_keys(out, at.withColumnsRenamed({"rank": "_hi", "v": "_vhi"}), [*keys, "_hi"])
-    between = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+    span = extent(base, keys)
+    asked = span.select(*[q(k) for k in keys], "n", F.explode(F.array_distinct(shares)).alias("q")).withColumn("_pos", (F.col("n") - 1) * F.col("q"))
+    asked = asked.withColumn("rank", F.explode(F.array_distinct(F.array(F.floor("_pos").cast("long"), F.ceil("_pos").cast("long")))))
+    at = values_at(base, asked.select(*[q(k) for k in keys], "rank").distinct(), keys, ranges, span).drop("below")
+    out = join_on_keys(asked, at, [*keys, "rank"]).groupBy(*[q(k) for k in keys], "n", "q") \
+        .agg(F.min("v").alias("_vlo"), F.max("v").alias("_vhi"), F.min(F.col("_pos") - F.floor("_pos")).alias("_share"))
     # equal neighbours may be infinite
+    between = F.col("_vlo") + F.col("_share") * (F.col("_vhi") - F.col("_vlo"))
     out = out.withColumn("value", F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(between))
     return out.select(*[q(b) for b in by], "q", "n", "value")
 
