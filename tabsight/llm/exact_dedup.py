@@ -33,7 +33,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """Per row: id, digest of the normalised text, length in code points and the file that holds it."""
     return docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"),
                        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                       F.input_file_name().alias("locator"))
+                       F.input_file_name().alias("locator"), F.lit(1).cast("long").alias("rows"))
 
 
 def update_groups(feed: DataFrame, state_dir: str, groups_dir: str) -> None:
@@ -43,7 +43,7 @@ def update_groups(feed: DataFrame, state_dir: str, groups_dir: str) -> None:
     batch replaces its own folder.  A later call with the same folders continues.
     """
     best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), "doc_id", "locator")).alias("best")
-    groups = feed.groupBy("text_sha256").agg(best, F.count("*").alias("group_size"))
+    groups = feed.groupBy("text_sha256").agg(best, F.sum("rows").alias("group_size"))
 
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{groups_dir}/batch={number}")
@@ -64,18 +64,18 @@ def update_groups(feed: DataFrame, state_dir: str, groups_dir: str) -> None:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: which row of its group of equal texts stays.
+    """One row per row of ``docs``: which row of its group of equal texts stays.
 
     Texts are equal when identical without white space; null counts as empty, so null,
     empty and blank texts form one group.  The row with the most code points stays, then
-    the smallest id; a row without an id only stays where no other is as long.  A row
-    delivered again with the same id and text counts once.  An empty table gives an empty
-    result.  A row whose digest matches but whose text differs stands alone.  Further
-    columns are ignored.
+    the smallest id; a row without an id only stays where no other is as long.  Rows
+    delivered again with the same id and text count as members of the group, and one of them
+    stays at most.  An empty table gives an empty result.  A row whose digest matches but
+    whose text differs stands alone.  Very long texts are read whole.  Further columns are ignored.
     """
     spark = docs.sparkSession
     feed = materialise(fingerprints(docs).groupBy("doc_id", "text_sha256")
-                       .agg(F.max("n_chars").alias("n_chars"), F.min("locator").alias("locator")), "fingerprints")
+                       .agg(F.max("n_chars").alias("n_chars"), F.min("locator").alias("locator"), F.sum("rows").alias("rows")), "fingerprints")
     groups_dir = scratch_path(spark, "groups")
     stream = spark.readStream.schema(feed.schema).parquet(feed.inputFiles()[0].rpartition("/")[0])
     update_groups(stream, scratch_path(spark, "state"), groups_dir)
@@ -86,7 +86,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = materialise(feed.join(groups, "text_sha256").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), "text_sha256",
-        F.col("best.locator").alias("keep_locator")), "groups")
+        F.col("best.locator").alias("keep_locator"), "rows"), "groups")
 
     # the whole text of every hit against the text that stays
     hits = rows.where("not kept").select("doc_id", "keep_id", "text_sha256")
@@ -97,9 +97,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.bool_or(F.col("content") == F.col("kept_content")).alias("equal"))
     rows = rows.join(compared, ["doc_id", "text_sha256"], "left")
     stands = F.col("kept") | ~F.coalesce("equal", F.lit(True))
-    return rows.select("doc_id", F.when(stands, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                       F.when(F.col("equal") | F.col("equal").isNull(), F.col("group_size")).otherwise(1)
-                       .alias("group_size"), stands.alias("kept"), "text_sha256", "keep_locator")
+    each = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    return each.select("doc_id", F.when(stands, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                       F.when(F.col("equal") | F.col("equal").isNull(), F.col("group_size")).otherwise(F.col("rows"))
+                       .alias("group_size"), (stands & (F.col("copy") == 1)).alias("kept"), "text_sha256", "keep_locator")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

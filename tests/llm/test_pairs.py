@@ -99,14 +99,23 @@ def test_count_tree_returns_every_pair_within_the_bound(rows):
 def test_exact_copies(spark):
     texts = [(1, "a b"), (2, "ab"), (3, " a  b "), (4, None), (5, ""), (6, "ab c"), (7, "AB"), (8, " a  b "), (8, " a  b ")]
     docs = table(spark, texts)
-    groups = defaultdict(set)
+    groups = defaultdict(list)
     for i, t in texts:
-        groups[re.sub(r"\s", "", t or "")].add((-len(t or ""), i))
-    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs).collect()}
-    assert got == {i: (min(g)[1], len(g), i == min(g)[1]) for g in groups.values() for _, i in g}
+        groups[re.sub(r"\s", "", t or "")].append((-len(t or ""), i))
+    want = Counter()
+    for g in groups.values():
+        for place, (_, i) in enumerate(sorted(g)):
+            want[i, min(g)[1], len(g), place == 0] += 1
+    assert Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs).collect()) == want
     assert sorted(r["doc_id"] for r in without_copies(spark, docs, "").collect()) == [3, 4, 6, 7]
 
 
+def test_rows_delivered_again_are_all_returned(spark):
+    docs = table(spark, [(1, "a"), (1, "a"), (1, "a"), (2, "a "), (2, "a ")])
+    got = Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact_duplicates(docs).collect())
+    assert got == {(1, 2, 5, False): 3, (2, 2, 5, True): 1, (2, 2, 5, False): 1}
+
+
 def test_repeated_rows_and_ids_leave_one_copy(spark):
     texts = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "c  d"), (3, "c d"), (3, "e"), (None, "f"), (None, "f"), (None, None), (4, "")]
     docs = table(spark, texts)
@@ -139,3 +148,26 @@ def test_neighbours_are_the_nearest(spark):
         assert got[q] == np.lexsort((ids, -score))[:5].tolist()
     assert set(got) == set(range(0, 320, 50))
     assert Counter(len(v) for v in got.values()) == {5: 7}
+
+
+def test_vectors_of_one_direction_tie(spark):
+    draw = np.random.default_rng(5)
+    way = draw.standard_normal(16)
+    rows = [(i, draw.standard_normal(16).tolist()) for i in range(900)]
+    rows += [(i, (way * draw.uniform(0.1, 9)).tolist()) for i in range(994, 1040)]     # all lengths differ
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1000")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [994, 995, 996, 997, 998]
+
+
+def test_queries_from_outside_the_table(spark):
+    draw = np.random.default_rng(6)
+    x = draw.standard_normal((500, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = draw.standard_normal((3, 8))
+    queries = spark.createDataFrame([(1000 + i, v.tolist()) for i, v in enumerate(asked)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest_neighbours(vectors, queries).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    score = asked @ (x / np.linalg.norm(x, axis=1, keepdims=True)).T
+    assert got == {1000 + i: np.argsort(-s)[:5].tolist() for i, s in enumerate(score)}
