@@ -26,6 +26,7 @@ DIRECTIONS = 6
 BITS = 8
 BLOCK_ROWS = 4096      # vectors per block of a curve
 QUERY_ROWS = 4096      # queries that meet a block in one task
+DECIMALS = 12          # similarities that agree so far are ties; beyond lie rounding errors
 
 
 def _keys(dimensions: int, seed: int):
@@ -54,6 +55,7 @@ def _nearest(k: int):
                             "score": pd.Series(dtype="float64")})
         if not len(block) or not len(queries):
             return out
+        block = block.sort_values("vec_id")
         x, ids = np.stack(block["vector"].to_numpy()).astype(float), block["vec_id"].to_numpy()
         q, names = np.stack(queries["vector"].to_numpy()).astype(float), queries["vec_id"].to_numpy()
         x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -67,7 +69,9 @@ def _nearest(k: int):
         parts = [out]
         for lo in range(0, len(q), 512):
             score = q[lo:lo + 512] @ x.T
-            top = np.argpartition(-score, min(k, len(x)) - 1, axis=1)[:, :k]
+            # one whole number for similarity and place, so that the smallest ids win ties
+            order = np.arange(len(x)) - np.rint(score * 10 ** DECIMALS).astype(np.int64) * len(x)
+            top = np.argpartition(order, min(k, len(x)) - 1, axis=1)[:, :k]
             parts.append(pd.DataFrame({"query": np.repeat(names[lo:lo + 512], top.shape[1]), "vec_id": ids[top].ravel(),
                                        "score": np.take_along_axis(score, top, 1).ravel()}))
         return pd.concat(parts, ignore_index=True)
@@ -75,7 +79,7 @@ def _nearest(k: int):
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.round("score", DECIMALS).desc(), "vec_id")
     # two curves can meet the same pair with scores that differ in the last bits
     return found.groupBy("query", "vec_id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
@@ -84,8 +88,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
     """The ``k`` rows of ``vectors`` with the largest cosine to each row of ``queries``.
 
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``; a row is no neighbour of its own id, and equal scores go to the
-    smaller id.  Vectors that are null, zero or hold a null or non-finite component take no
+    ``vec_id`` and ``score``; a row is no neighbour of its own id.  Scores that agree to 12
+    decimals are ties, and the smaller id comes first; queries need not be rows of ``vectors``.  Vectors that are null, zero or hold a null or non-finite component take no
     part, nor do rows without an id or with another number of components than most queries.
     Equal vectors are searched once and keep the smallest ids that can appear in an answer, so
     a vector that fills a third of the table makes no large block.  Rows that repeat an id and
@@ -133,8 +137,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
     last = found.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).otherwise(-1.0).alias("bound"))
     first = keyed.where("curve = 0")
     edge = first.agg(F.min("block").alias("lo"), F.max("block").alias("hi")).first()
-    wide = probes.join(last, probes["vec_id"] == last["query"]).select(
-        "vec_id", "vector", "chunk", F.explode(F.sequence(F.lit(edge["lo"]), F.lit(edge["hi"]))).alias("block"), "bound")
+    # a query that no curve holds has no bound yet and meets every block
+    wide = probes.join(last, probes["vec_id"] == last["query"], "left").select(
+        "vec_id", "vector", "chunk", F.explode(F.sequence(F.lit(edge["lo"]).cast("int"), F.lit(edge["hi"]).cast("int"))).alias("block"),
+        F.coalesce("bound", F.lit(-1.0)).alias("bound"))
     spread = first.select("vec_id", "vector", "block", every_chunk.alias("chunk"))
     more = spread.groupBy("block", "chunk").cogroup(wide.groupBy("block", "chunk")).applyInPandas(_nearest(k + 1), schema)
     found = materialise(_best(found.drop("place").union(more), k + 1).drop("place"), "nearest")
@@ -148,7 +154,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
     hits = materialise(pairs.select("query", "score", F.explode("ids").alias("vec_id")), "hits")
     hits = _best(hits, k + 1).select("query", "score", F.col("vec_id").alias("hit"))
     names = asked.join(probes.select("vector", F.col("vec_id").alias("query")), "vector").select("query", F.col("vec_id").alias("query_id"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "hit")
+    order = Window.partitionBy("query_id").orderBy(F.round("score", DECIMALS).desc(), "hit")
     return names.join(hits, "query").where("hit <> query_id").withColumn("rank", F.row_number().over(order)) \
         .where(F.col("rank") <= k).select("query_id", "rank", F.col("hit").alias("vec_id"), "score")
 
