@@ -148,14 +148,15 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     pieces = docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer, capacity, with_ids), schema + ", ids binary")
-    pieces = materialise(pieces if with_ids else pieces.drop("ids"), "pieces")
+    # the ids stay where they are until every piece has its place
+    pieces = materialise(pieces.withColumn("at", F.monotonically_increasing_id()) if with_ids else pieces.drop("ids"), "pieces")
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for r in pieces.groupBy("length").count().collect():
         counts[r["length"]] = r["count"]
 
     # number the pieces of each length from 0: within hash buckets, after the buckets before
     buckets = max(1, int(counts.sum()) // 20_000)
-    keyed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
+    keyed = pieces.drop("ids").withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy("length", "bucket").count() \
         .select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
@@ -163,9 +164,11 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bo
     numbered = keyed.withColumn("row", F.row_number().over(within)).join(offsets, ["length", "bucket"]) \
         .withColumn("number", F.col("before") + F.col("row") - 1).drop("bucket", "row", "before")
     places = _places(plan(counts, capacity), capacity)
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
-    return numbered.select(*columns, "number").mapInArrow(
-        _place(places), schema + (", ids binary" if with_ids else "") + ", sequence_id long, offset long")
+    if with_ids:
+        placed = numbered.select("at", "length", "number").mapInArrow(_place(places), "at long, length long, sequence_id long, offset long")
+        return pieces.join(placed.drop("length"), "at").drop("at")
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number").mapInArrow(
+        _place(places), schema + ", sequence_id long, offset long")
 
 
 def _tokenizer_path() -> str:
