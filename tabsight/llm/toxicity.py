@@ -3,8 +3,8 @@
 Every term of the labelled examples counts, however rare.  Its inverse document frequency is
 multiplied by how far its shares in the two classes lie apart: a few insults in a long text
 would otherwise be lost among its other words.  A term that no example holds says nothing
-about the classes and has no weight.  The examples' vectors lie in an inverted index, which
-gives the similarity to all of them.  The nearest vote by similarity.
+about the classes and has no weight.  The examples' vectors lie in a block-max inverted index,
+which skips those that can't be among the nearest.  The nearest vote by similarity.
 """
 
 from __future__ import annotations
@@ -19,10 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight.llm.common import documents, materialise, row_key
+from tabsight.llm.hilbert import hilbert_keys
+from tabsight.llm.shingles import scan_words
 
 EXAMPLES = 3000      # labelled documents per class in the index; the bound on what is broadcast
 NEIGHBOURS = 15
 STEMS = (4, 5)       # word beginnings that count as terms beside whole words
+BLOCK = 64           # examples per block of the index
+COMMON = 1 / 16      # share of the examples from which a term counts as common
+DIRECTIONS = 200     # most common terms, which decide what stands in a block
+TEXTS = 256          # texts scored together
 REJECT = 0.3         # documents scored this high are taken for toxic
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -50,71 +56,126 @@ def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reader(vocabulary: dict[str, int]):
-    """A function from a text to the vocabulary terms it holds, in order, and their counts."""
-    known: dict[str, list[int]] = {}
-
-    def read(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        found: Counter[int] = Counter()
-        for word, n in Counter(_LETTERS.findall((text or "").lower())).items():
-            at = known.get(word)
-            if at is None:
-                if len(known) > 500_000:
-                    known.clear()
-                at = known[word] = [vocabulary[t] for t in _terms(word) if t in vocabulary]
-            for t in at:
-                found[t] += n
-        terms = np.fromiter(found.keys(), np.int64, len(found))
-        order = np.argsort(terms)
-        return terms[order], np.fromiter(found.values(), np.float64, len(found))[order]
+    """A function from texts to the vocabulary terms that they hold: number of the text, term and count.
+
+    The terms of each word are looked up once and then known by the word's hash.
+    """
+    known: dict[int, bytes] = {}
+
+    def read(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(known) > 500_000:
+            known.clear()
+        data, hashes, starts, ends, first = scan_words(texts)
+        keys, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        for key, i in zip(keys, example.tolist(), strict=True):
+            if key not in known:
+                terms = _terms(data[starts[i]:ends[i]].decode("utf-8", "surrogatepass")).elements()
+                known[key] = np.array([vocabulary[t] for t in terms if t in vocabulary], np.int32).tobytes()
+        ids = [known[k] for k in keys]
+        size = np.array([len(x) // 4 for x in ids], np.int64)
+        begin, each = np.cumsum(size) - size, size[word]
+        flat = np.frombuffer(b"".join(ids), np.int32)[np.arange(each.sum()) + np.repeat(begin[word] - np.cumsum(each) + each, each)]
+        text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(first)), each)
+        held, counts = np.unique(text * len(vocabulary) + flat, return_counts=True)
+        return *np.divmod(held, max(1, len(vocabulary))), counts
     return read
 
 
 class ExampleIndex:
-    """Inverted index over the unit vectors of the examples."""
+    """Block-max inverted index over the unit vectors of the examples.
 
-    def __init__(self, weight: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
+    Similar examples stand next to each other in blocks.  Each block knows the largest value of every
+    common term, which bounds the similarity of its examples to a text.  Rare terms have plain posting
+    lists.  Blocks that can't hold one of the nearest are skipped, so what is found is exact.
+    """
+
+    def __init__(self, weight: np.ndarray, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray,
                  names: np.ndarray, class_weight: tuple[float, float], prior: float) -> None:
         self.weight, self.prior, self.class_weight = weight, prior, class_weight
-        self.labels, self.names = labels.astype(np.float64), names
-        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int64)
-        order = np.argsort(terms, kind="stable")
-        self.start = np.searchsorted(terms[order], np.arange(len(weight) + 1))
-        self.example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])[order]
-        self.value = np.concatenate([self._unit(t, c) for t, c in vectors])[order] if vectors else np.zeros(0)
-
-    def _unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        example, terms, counts = vectors
+        value, held = self._unit(example, terms, counts, len(names)), np.bincount(terms, minlength=len(weight))
+        common = np.flatnonzero(held > len(names) * COMMON)
+        self.column = np.full(len(weight), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[terms]
+        dense = np.zeros((len(names), len(common)))
+        dense[example[column >= 0], column[column >= 0]] = value[column >= 0]
+        # along a space-filling curve through the main directions of the common terms
+        most = dense[:, np.argsort(-held[common], kind="stable")[:DIRECTIONS]]
+        place = most @ np.linalg.eigh(most.T @ most)[1][:, -3:]
+        span = np.ptp(place, axis=0) if len(place) else 1.0
+        order = np.argsort(hilbert_keys((place - place.min(0, initial=np.inf)) / np.where(span > 0, span, 1) * 255, 8), kind="stable") \
+            if len(common) >= 3 else np.arange(len(names))
+        self.dense, self.labels, self.names = dense[order], labels[order].astype(np.float64), names[order]
+        self.edges = np.arange(0, len(names), BLOCK)
+        self.largest = np.maximum.reduceat(self.dense, self.edges, axis=0) if len(names) else dense
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.start = np.searchsorted(terms[rare], np.arange(len(weight) + 1))
+        self.example, self.value = np.argsort(order)[example[rare]], value[rare]
+
+    def _unit(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
         raw = (1 + np.log(counts)) * self.weight[terms]
-        return raw / (np.linalg.norm(raw) or 1.0)
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and similarities of the k nearest examples that share a term."""
-        size = self.start[terms + 1] - self.start[terms]
-        at = np.repeat(self.start[terms] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        similarity = np.bincount(self.example[at], self.value[at] * np.repeat(self._unit(terms, counts), size),
-                                 minlength=len(self.labels))
-        least = np.partition(similarity, -k)[-k] if len(similarity) > k else 0
-        top = np.flatnonzero((similarity >= least) & (similarity > 0))
-        top = top[np.lexsort((top, -similarity[top]))][:k]
-        return top, similarity[top]
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[float]]:
-        """Share of toxic votes, and the neighbours that cast them; without known words, the share of toxic labels."""
-        if not len(terms):
-            return self.prior, [], []
-        at, similarity = self.nearest(terms, counts)
-        toxic = self.class_weight[1] * (similarity * self.labels[at]).sum()
-        clean = self.class_weight[0] * (similarity * (1 - self.labels[at])).sum()
-        # one weak vote for the share of toxic labels
-        return float((toxic + 0.1 * self.prior) / (toxic + clean + 0.1)), self.names[at].tolist(), similarity.tolist()
+        norm = np.sqrt(np.bincount(text, raw * raw, minlength=n))
+        return raw / np.where(norm > 0, norm, 1)[text]
+
+    def similarities(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int, k: int = NEIGHBOURS) -> np.ndarray:
+        """Cosine of ``n`` texts to the examples; -1 where a block can't hold one of a text's ``k`` nearest."""
+        value, column = self._unit(text, terms, counts, n), self.column[terms]
+        query = np.zeros((n, self.dense.shape[1]))
+        query[text[column >= 0], column[column >= 0]] = value[column >= 0]
+        text, terms, value = text[column < 0], terms[column < 0], value[column < 0]
+        rare, ends = np.empty((n, len(self.names))), np.searchsorted(text, np.arange(n + 1))
+        for i, (lo, hi) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+            start = self.start[terms[lo:hi]]
+            size = self.start[terms[lo:hi] + 1] - start
+            at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            rare[i] = np.bincount(self.example[at], self.value[at] * np.repeat(value[lo:hi], size), minlength=len(self.names))
+        bound = query @ self.largest.T + np.maximum.reduceat(rare, self.edges, axis=1)
+        out = np.full(rare.shape, -1.0)
+
+        def search(wanted: np.ndarray) -> None:
+            for block, first in enumerate(self.edges.tolist()):
+                rows, own = np.flatnonzero(wanted[:, block]), slice(first, first + BLOCK)
+                if len(rows):
+                    out[rows, own] = query[rows] @ self.dense[own].T + rare[rows, own]
+        # the most promising block of each text says how near the others must come
+        best = bound >= bound.max(axis=1, keepdims=True)
+        search(best)
+        least = np.partition(out, -k, axis=1)[:, -k] if out.shape[1] > k else np.full(n, -1.0)
+        search(~best & (bound >= least[:, None] - 1e-12))
+        return out
+
+    def scores(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> Iterator[tuple[float, list[int], list[float]]]:
+        """For each text the share of toxic votes, and the neighbours that cast them.
+
+        A text without known words gets the share of toxic labels.
+        """
+        if not len(self.names):
+            yield from [(self.prior, [], [])] * n
+            return
+        for row in self.similarities(text, terms, counts, n):
+            least = np.partition(row, -NEIGHBOURS)[-NEIGHBOURS] if len(row) > NEIGHBOURS else 0
+            at = np.flatnonzero((row >= least) & (row > 0))
+            at = at[np.lexsort((self.names[at], -row[at]))][:NEIGHBOURS]
+            toxic = self.class_weight[1] * (row[at] * self.labels[at]).sum()
+            clean = self.class_weight[0] * (row[at] * (1 - self.labels[at])).sum()
+            # one weak vote for the share of toxic labels
+            yield float((toxic + 0.1 * self.prior) / (toxic + clean + 0.1)), self.names[at].tolist(), row[at].tolist()
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[lo:lo + TEXTS] for lo in range(0, len(batch), TEXTS))
 
 
 def _document_counts(vocabulary):
     """How many documents hold each term; the last entry counts all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, total = _reader(vocabulary.value), np.zeros(len(vocabulary.value) + 1, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                total[read(text)[0]] += 1
+        for batch in _slices(batches):
+            total += np.bincount(read(batch.column(0).to_pylist())[1], minlength=len(total))
             total[-1] += len(batch)
         at = np.flatnonzero(total)
         yield pa.record_batch({"term": pa.array(at.astype(np.int32)), "n": pa.array(total[at])})
@@ -137,8 +198,8 @@ def _vocabulary(sample: DataFrame) -> tuple[dict[str, int], np.ndarray]:
 def _scores(index, vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = _reader(vocabulary.value)
-        for batch in batches:
-            out = [index.value.score(*read(t)) for t in batch.column("text").to_pylist()]
+        for batch in _slices(batches):
+            out = list(index.value.scores(*read(batch.column("text").to_pylist()), len(batch)))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"),
                                    "score": pa.array([o[0] for o in out], pa.float64()),
                                    "evidence": pa.array([o[1] for o in out], pa.list_(pa.int64())),
@@ -181,7 +242,7 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     examples = sample.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
     read, label = _reader(terms), examples["toxic"].to_numpy()
     class_weight = tuple(total.get(k, 0) / max(1, int((label == k).sum())) for k in (0, 1))
-    index = ExampleIndex(weight, [read(t.as_py()) for t in examples["text"]], label, examples["doc_id"].to_numpy(),
+    index = ExampleIndex(weight, read(examples["text"].to_pylist()), label, examples["doc_id"].to_numpy(),
                          class_weight, total.get(1, 0) / max(1, sum(total.values())))
     return docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(
         _scores(spark.sparkContext.broadcast(index), vocabulary),

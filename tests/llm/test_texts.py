@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tabsight.llm.language import detect_languages
 from tabsight.llm.pii import find_personal_data, known_entities
 from tabsight.llm.secret_scan import ASSIGN, find_secrets
-from tabsight.llm.toxicity import toxicity_scores, without_toxic
+from tabsight.llm.toxicity import ExampleIndex, toxicity_scores, without_toxic
 
 
 def digits(text):
@@ -129,3 +130,22 @@ def test_toxicity_by_rare_words(spark, tmp_path):
     assert len(got) == 1700 and all(r["evidence"][0] == r["doc_id"] - 3400 for r in got)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert without_toxic(spark, docs, str(tmp_path)).where("doc_id is null").count() == 0
+
+
+@pytest.mark.parametrize("examples", [0, 5, 700])
+def test_nearest_examples_equal_all_cosines(examples):
+    draw = np.random.default_rng(examples)
+    words = 400
+
+    def texts(n):
+        counts = draw.poisson(np.where(np.arange(words) < 40, 2.0, 0.02), (n, words))
+        return counts, (*np.nonzero(counts), counts[counts > 0])
+    weight = draw.random(words)
+    known, held = texts(examples)
+    asked, query = texts(50)
+    asked_vectors, vectors = (np.where(c > 0, 1 + np.log(np.maximum(c, 1)), 0) * weight for c in (asked, known))
+    index = ExampleIndex(weight, held, draw.integers(0, 2, examples), np.arange(examples), (1.0, 1.0), 0.5)
+    cosine = asked_vectors @ vectors.T / np.linalg.norm(asked_vectors, axis=1)[:, None] / np.linalg.norm(vectors, axis=1)
+    for want, (_, names, similarity) in zip(cosine, index.scores(*query, 50), strict=True):
+        nearest = np.argsort(-want)[:15]
+        assert names == nearest.tolist() and np.allclose(similarity, want[nearest])
