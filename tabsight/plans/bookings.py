@@ -452,3 +452,35 @@ def hotel_cancellation_tree(spark: SparkSession, base_dir: str, out_dir: str | N
                                              "precision double, f1 double, n_leaves int, depth int")
     write_table(metrics_df, f"{out_dir}/metrics", mode="overwrite")
     return spark.read.parquet(f"{out_dir}/metrics")
+
+
+def hotel_night_occupancy(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rooms taken, rooms released by cancellation and revenue of every calendar night.
+
+    A booking covers its nights in a row from the arrival date.  Bookings whose date does not
+    exist are written aside with their number; the calendar is written and returned from the
+    written copy.
+    """
+    out_dir = out_dir or output_root(spark, "hotel_night_occupancy")
+    text = F.format_string("%04d-%02d-%02d", "arrival_year", "arrival_month", "arrival_date")
+    df = _bookings(spark, base_dir).withColumn("arrival", text.try_cast("date"))
+    aside = write_table(df.where("arrival is null").drop("arrival"), f"{out_dir}/no-such-date")
+    write_table(spark.read.parquet(aside).agg(F.count(F.lit(1)).alias("n_bookings")), f"{out_dir}/no-such-date-count")
+    nights = F.col("no_of_weekend_nights") + F.col("no_of_week_nights")
+    stays = df.where(F.col("arrival").isNotNull() & (nights > 0)).select(
+        "booking_status", PRICE, F.explode(F.sequence("arrival", F.date_add("arrival", nights - 1))).alias("night"))
+    taken = F.col("booking_status") == "Not_Canceled"
+    calendar = stays.groupBy("night").agg(
+        F.count_if(taken).alias("rooms_taken"), F.count_if(F.col("booking_status") == "Canceled").alias("rooms_released"),
+        F.coalesce(F.sum(F.when(taken, F.col(PRICE))), F.lit(0.0)).alias("revenue"))
+    return spark.read.parquet(write_table(calendar, f"{out_dir}/calendar"))
+
+
+HOTEL_NIGHT_OCCUPANCY_SQL = """
+WITH b AS (SELECT *, try_cast(arrival_year || '-' || arrival_month || '-' || arrival_date AS DATE) AS arrival FROM hotel_bookings),
+s AS (SELECT *, unnest(range(no_of_weekend_nights + no_of_week_nights)) AS i FROM b WHERE arrival IS NOT NULL)
+SELECT (arrival + i::INT)::DATE AS night, count(*) FILTER (booking_status = 'Not_Canceled') AS rooms_taken,
+       count(*) FILTER (booking_status = 'Canceled') AS rooms_released,
+       coalesce(sum(avg_price_per_room) FILTER (booking_status = 'Not_Canceled'), 0) AS revenue
+FROM s GROUP BY 1
+"""
