@@ -92,8 +92,10 @@ class ExampleIndex:
 
     def __init__(self, weight: np.ndarray, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray,
                  names: np.ndarray, class_weight: tuple[float, float], prior: float) -> None:
+        small = tuple(v.astype(np.min_scalar_type(v.max(initial=0))) for v in vectors)
+        self.given = weight, small, labels, names, class_weight, prior
         self.weight, self.prior, self.class_weight = weight, prior, class_weight
-        example, terms, counts = vectors
+        example, terms, counts = (v.astype(np.int64) for v in vectors)
         value, held = self._unit(example, terms, counts, len(names)), np.bincount(terms, minlength=len(weight))
         common = np.flatnonzero(held > len(names) * COMMON)
         self.column = np.full(len(weight), -1)
@@ -115,6 +117,10 @@ class ExampleIndex:
         self.start = np.searchsorted(terms[rare], np.arange(len(weight) + 1))
         self.example, self.value = np.argsort(order)[example[rare]], value[rare]
 
+    def __reduce__(self) -> tuple:
+        # only the examples are sent; each worker lays out the blocks itself
+        return ExampleIndex, self.given
+
     def _unit(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
         raw = (1 + np.log(counts)) * self.weight[terms]
         norm = np.sqrt(np.bincount(text, raw * raw, minlength=n))

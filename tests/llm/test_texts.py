@@ -1,5 +1,6 @@
 """Personal data, secrets, languages and toxicity on texts made up for the tests."""
 
+import pickle
 import random
 import re
 
@@ -145,6 +146,7 @@ def test_nearest_examples_equal_all_cosines(examples):
     asked, query = texts(50)
     asked_vectors, vectors = (np.where(c > 0, 1 + np.log(np.maximum(c, 1)), 0) * weight for c in (asked, known))
     index = ExampleIndex(weight, held, draw.integers(0, 2, examples), np.arange(examples), (1.0, 1.0), 0.5)
+    index = pickle.loads(pickle.dumps(index))
     cosine = asked_vectors @ vectors.T / np.linalg.norm(asked_vectors, axis=1)[:, None] / np.linalg.norm(vectors, axis=1)
     for want, (_, names, similarity) in zip(cosine, index.scores(*query, 50), strict=True):
         nearest = np.argsort(-want)[:15]
