@@ -36,6 +36,12 @@ class Moments:
     def index(self, cols: Sequence[str]) -> list[int]:
         return [self.names.index(c) for c in cols]
 
+    def standardised(self) -> Moments:
+        """The same with every column in units of its own deviation; constant columns stay zero."""
+        spread = np.sqrt(np.diag(self.m2))
+        spread = np.where(spread > 0, spread, 1.0)
+        return Moments(self.names, self.n, self.mean / spread, self.m2 / np.outer(spread, spread))
+
 
 def _partial_moments(columns: list[str]):
     p = len(columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tabsight.functions.columns import safe_div, string_columns
-from tabsight.operators import chartdata, clean, crosstab, forest, metrics, profile, sampling
+from tabsight.operators import chartdata, clean, crosstab, forest, linear, metrics, profile, sampling
 from tabsight.operators.encode import fit_levels, one_hot_encode, ordinal_encode as encode_codes
 from tabsight.operators.models import (class1_metrics, fit_l2_logistic, fit_logit,
                                        logit_backward_elimination, positive_probability, tree_classifier,
@@ -230,6 +230,16 @@ def logit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                         "n bigint, converged boolean")
 
 
+def logit_vif(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance inflation factor of each term of the credit logit, without its constant.
+
+    Infinite for a term that the others determine exactly, null for one that never varies.
+    """
+    design, features = credit_design(_applications(spark, base_dir), LOGIT_CATEGORIES)
+    moments = linear.moment_matrix(design, features).standardised()
+    return spark.createDataFrame(linear.vif_from_moments(moments, features), "term string, vif double")
+
+
 def logistic_classifier(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFrame:
     """Coefficients of the L2-penalised (C = 1) logistic classifier of risk."""
     df = _applications(spark, base_dir).where(F.col("Risk").isNotNull())

@@ -1,6 +1,7 @@
 """Least squares from the distributed moment matrix against NumPy."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 import pytest
 
@@ -66,3 +67,20 @@ def test_residual_trend_follows_a_curve(spark):
     trend = residual_trend(spark.createDataFrame(pdf), "x", "r", points=21, frac=0.05).toPandas().sort_values("x")
     assert len(trend) == 21
     assert np.allclose(trend.trend, np.sin(trend.x), atol=0.05)
+
+
+def test_logit_vif(spark, data_dir, tmp_path):
+    from tabsight.plans import credit
+    df = spark.read.parquet(f"{data_dir}/sf0.001/credit_applications.parquet")
+    got = dict(credit.logit_vif(spark, f"{data_dir}/sf0.001").collect())
+    pdf = df.toPandas()
+    x = pd.get_dummies(pdf[["Age", "Credit_amount", "Duration", "Sex", "Housing", "Purpose"]], drop_first=True, dtype=float)
+    assert set(got) == set(x.columns)
+    inverse = np.linalg.inv(np.corrcoef(x.to_numpy(), rowvar=False))
+    assert np.allclose([got[c] for c in x.columns], np.diag(inverse), rtol=1e-7)
+    # made up for the test: housing follows from the sex, and all loans last a year
+    tied = df.withColumns({"Housing": F.expr("if(Sex = 'male', 'own', 'rent')"), "Duration": F.lit(12)})
+    tied.write.parquet(f"{tmp_path}/credit_applications.parquet")
+    got = dict(credit.logit_vif(spark, str(tmp_path)).collect())
+    assert got["Sex_male"] == got["Housing_rent"] == float("inf") and got["Duration"] is None
+    assert all(v >= 1 and np.isfinite(v) for k, v in got.items() if k not in ("Sex_male", "Housing_rent", "Duration"))
