@@ -24,7 +24,8 @@ Z_95 = 1.959964
 
 
 def _const_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.withColumn("_j", F.lit(0)).join(right.withColumn("_j", F.lit(0)), "_j").drop("_j")
+    """Attach the single row of ``right`` to every row of ``left``."""
+    return left.withColumn("_j", F.lit(0)).join(F.broadcast(right.withColumn("_j", F.lit(0))), "_j").drop("_j")
 
 
 def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -71,6 +72,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> D
     """n, quartiles, mean, whisker ends (last data inside the fences), outlier count."""
     base = df.where(q(value).isNotNull())
     quart = quantile_columns(base, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
+    # Spark then knows how small they are, and sends them to the rows instead of the rows to them.
+    quart = stored(quart, "quartiles")
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumn("_lo", F.col("q1") - F.lit(k) * iqr).withColumn("_hi", F.col("q3") + F.lit(k) * iqr)
     x = q(value).cast("double")
@@ -163,7 +166,8 @@ def distribution_by_target(df: DataFrame, predictors: Sequence[str], target: str
     # The remainder of a division by the width settles which side of an edge a whole number lies on.
     place = F.expr(f"({bins} * (x - _lo)) div nullif(_hi - _lo, 0)") if whole else F.floor(F.try_divide(above * bins, width))
     by = ["predictor", target]
-    counted = join_on_keys(long, span, ["predictor"]).withColumn("_bin", F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 1)))
+    # Without the hint Spark may send out the rows: it takes both sides for equally large.
+    counted = join_on_keys(long, F.broadcast(span), ["predictor"]).withColumn("_bin", F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 1)))
     counts = counted.groupBy(*[q(b) for b in by]).agg(
         F.min("x").cast("double").alias("min"), F.max("x").cast("double").alias("max"),
         (F.max(width).cast("double") / bins).alias("bin_width"),
