@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions import distributions as dist
-from tabsight.functions.columns import language_level, safe_div, trimmed_lower
+from tabsight.functions.columns import dealt, language_level, safe_div, trimmed_lower
 from tabsight.operators import inference, profile
 from tabsight.sources import read_table
 
@@ -154,7 +154,8 @@ def ab_test_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
     than others.
     """
     first = {c: F.first(c).alias(c) for c in ("user_id", "group", "landing_page")}
-    visits = read_table(spark, base_dir, TABLE).groupBy("visit_id").agg(F.count(F.lit(1)).alias("views"), *first.values())
+    views = dealt(read_table(spark, base_dir, TABLE).select("visit_id", *first), ["visit_id"])
+    visits = views.groupBy("visit_id").agg(F.count(F.lit(1)).alias("views"), *first.values())
     arm, page = trimmed_lower(F.col("group")), trimmed_lower(F.col("landing_page"))
     wrong = ((arm == "control") & (page == "new")) | ((arm == "treatment") & (page == "old"))
     visitors = visits.groupBy("user_id").agg(
