@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.functions.columns import q, safe_div, strip
+from tabsight.functions.columns import dealt, q, safe_div, strip
 from tabsight.functions.order import exact_quantiles, numbered
 
 
@@ -36,7 +36,9 @@ def column_profile(df: DataFrame, table_name: str, key: str | None = None) -> Da
     any_null = F.greatest(*[q(c).isNull().cast("int") for c in cols]) if len(cols) > 1 \
         else q(cols[0]).isNull().cast("int")
     stats = df.agg(F.count(F.lit(1)).alias("_n"), F.sum(any_null).alias("_rows_null"), *per_col)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_d"))
+    # Equal rows agree in these columns; fractions are left out, as 0.0 and -0.0 are equal but may be dealt apart.
+    whole = [f.name for f in df.schema.fields if f.dataType.simpleString() not in ("float", "double")]
+    distinct_rows = (dealt(df, whole) if whole else df).distinct().agg(F.count(F.lit(1)).alias("_d"))
     distinct_keys = df.select(q(key)).distinct().agg(F.count(F.lit(1)).alias("_dk"))
     entries = [F.struct(F.lit(c).alias("column_name"),
                         F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
