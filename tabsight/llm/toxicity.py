@@ -10,11 +10,14 @@ which skips those that can't be among the nearest.  The nearest vote by similari
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,14 @@ def _reader(vocabulary: dict[str, int]):
     The terms of each word are looked up once and then known by the word's hash.
     """
     known: dict[int, bytes] = {}
+    number = vocabulary.get
+
+    def look_up(word: str) -> bytes:
+        ids = []
+        for letters in _LETTERS.findall(word.lower()):
+            ids.append(number(letters))
+            ids.extend([number(letters[:k] + "*") for k in STEMS if len(letters) > k])
+        return array("i", [i for i in ids if i is not None]).tobytes()
 
     def read(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if len(known) > 500_000:
@@ -70,8 +81,7 @@ def _reader(vocabulary: dict[str, int]):
         keys = keys.tolist()
         for key, i in zip(keys, example.tolist(), strict=True):
             if key not in known:
-                terms = _terms(data[starts[i]:ends[i]].decode("utf-8", "surrogatepass")).elements()
-                known[key] = np.array([vocabulary[t] for t in terms if t in vocabulary], np.int32).tobytes()
+                known[key] = look_up(data[starts[i]:ends[i]].decode("utf-8", "surrogatepass"))
         ids = [known[k] for k in keys]
         size = np.array([len(x) // 4 for x in ids], np.int64)
         begin, each = np.cumsum(size) - size, size[word]
@@ -92,8 +102,6 @@ class ExampleIndex:
 
     def __init__(self, weight: np.ndarray, vectors: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray,
                  names: np.ndarray, class_weight: tuple[float, float], prior: float) -> None:
-        small = tuple(v.astype(np.min_scalar_type(v.max(initial=0))) for v in vectors)
-        self.given = weight, small, labels, names, class_weight, prior
         self.weight, self.prior, self.class_weight = weight, prior, class_weight
         example, terms, counts = (v.astype(np.int64) for v in vectors)
         value, held = self._unit(example, terms, counts, len(names)), np.bincount(terms, minlength=len(weight))
@@ -117,17 +125,17 @@ class ExampleIndex:
         self.start = np.searchsorted(terms[rare], np.arange(len(weight) + 1))
         self.example, self.value = np.argsort(order)[example[rare]], value[rare]
 
-    def __reduce__(self) -> tuple:
-        # only the examples are sent; each worker lays out the blocks itself
-        return ExampleIndex, self.given
-
     def _unit(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
         raw = (1 + np.log(counts)) * self.weight[terms]
         norm = np.sqrt(np.bincount(text, raw * raw, minlength=n))
         return raw / np.where(norm > 0, norm, 1)[text]
 
-    def similarities(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int, k: int = NEIGHBOURS) -> np.ndarray:
-        """Cosine of ``n`` texts to the examples; -1 where a block can't hold one of a text's ``k`` nearest."""
+    def similarities(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int,
+                     k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine of ``n`` texts to the examples; -1 where a block can't hold one of a text's ``k`` nearest.
+
+        Also a value for each text that all of its ``k`` nearest reach.
+        """
         value, column = self._unit(text, terms, counts, n), self.column[terms]
         query = np.zeros((n, self.dense.shape[1]))
         query[text[column >= 0], column[column >= 0]] = value[column >= 0]
@@ -151,7 +159,7 @@ class ExampleIndex:
         search(best)
         least = np.partition(out, -k, axis=1)[:, -k] if out.shape[1] > k else np.full(n, -1.0)
         search(~best & (bound >= least[:, None] - 1e-12))
-        return out
+        return out, least
 
     def scores(self, text: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> Iterator[tuple[float, list[int], list[float]]]:
         """For each text the share of toxic votes, and the neighbours that cast them.
@@ -161,8 +169,7 @@ class ExampleIndex:
         if not len(self.names):
             yield from [(self.prior, [], [])] * n
             return
-        for row in self.similarities(text, terms, counts, n):
-            least = np.partition(row, -NEIGHBOURS)[-NEIGHBOURS] if len(row) > NEIGHBOURS else 0
+        for row, least in zip(*self.similarities(text, terms, counts, n), strict=True):
             at = np.flatnonzero((row >= least) & (row > 0))
             at = at[np.lexsort((self.names[at], -row[at]))][:NEIGHBOURS]
             toxic = self.class_weight[1] * (row[at] * self.labels[at]).sum()
@@ -171,6 +178,17 @@ class ExampleIndex:
             yield float((toxic + 0.1 * self.prior) / (toxic + clean + 0.1)), self.names[at].tolist(), row[at].tolist()
 
 
+class Examples:
+    """The labelled examples as they are sent to the workers, each of which lays out the index itself."""
+
+    def __init__(self, *given) -> None:
+        self.given = given
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        return ExampleIndex(*self.given)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[lo:lo + TEXTS] for lo in range(0, len(batch), TEXTS))
@@ -188,6 +206,19 @@ def _document_counts(vocabulary):
     return run
 
 
+def _example_terms(vocabulary):
+    """The vocabulary terms of each example and their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _reader(vocabulary.value)
+        for batch in _slices(batches):
+            text, terms, counts = read(batch.column("text").to_pylist())
+            ends = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)), pa.int32())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"),
+                                   "terms": pa.ListArray.from_arrays(ends, pa.array(terms, pa.int32())),
+                                   "counts": pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32()))})
+    return run
+
+
 def _vocabulary(sample: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     """All terms of the sample, and how far each one's shares in the two classes lie apart."""
     held = dict(sample.groupBy("toxic").count().collect())
@@ -201,11 +232,11 @@ def _vocabulary(sample: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     return {t: i for i, t in enumerate(found["term"].to_pylist())}, (toxic - clean) * np.log(toxic / clean)
 
 
-def _scores(index, vocabulary):
+def _scores(examples, vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _reader(vocabulary.value)
+        read, index = _reader(vocabulary.value), examples.value.index
         for batch in _slices(batches):
-            out = list(index.value.scores(*read(batch.column("text").to_pylist()), len(batch)))
+            out = list(index.scores(*read(batch.column("text").to_pylist()), len(batch)))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"),
                                    "score": pa.array([o[0] for o in out], pa.float64()),
                                    "evidence": pa.array([o[1] for o in out], pa.list_(pa.int64())),
@@ -245,13 +276,17 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     n[found["term"].to_numpy()] = found["n"].to_numpy()
     weight = (1 + np.log((n[-1] + 1) / (n[:-1] + 1))) * apart
 
-    examples = sample.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
-    read, label = _reader(terms), examples["toxic"].to_numpy()
+    # read by tasks: the words of all examples at once would take hundreds of MB here
+    found = sample.repartition(16, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "toxic", "text") \
+        .mapInArrow(_example_terms(vocabulary), "doc_id long, toxic int, terms array<int>, counts array<int>") \
+        .toArrow().sort_by("doc_id").combine_chunks()
+    label, size = found["toxic"].to_numpy(), pc.list_value_length(found["terms"]).to_numpy()
+    vectors = np.repeat(np.arange(len(label), dtype=np.int32), size), *(pc.list_flatten(found[c]).to_numpy() for c in ("terms", "counts"))
     class_weight = tuple(total.get(k, 0) / max(1, int((label == k).sum())) for k in (0, 1))
-    index = ExampleIndex(weight, read(examples["text"].to_pylist()), label, examples["doc_id"].to_numpy(),
-                         class_weight, total.get(1, 0) / max(1, sum(total.values())))
+    examples = Examples(weight, tuple(v.astype(np.min_scalar_type(v.max(initial=0))) for v in vectors), label,
+                        found["doc_id"].to_numpy(), class_weight, total.get(1, 0) / max(1, sum(total.values())))
     return docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(
-        _scores(spark.sparkContext.broadcast(index), vocabulary),
+        _scores(spark.sparkContext.broadcast(examples), vocabulary),
         "doc_id long, row long, score double, evidence array<long>, similarity array<double>")
 
 

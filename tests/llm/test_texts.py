@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from tabsight.llm import toxicity
 from tabsight.llm.language import detect_languages
 from tabsight.llm.pii import find_personal_data, known_entities
 from tabsight.llm.secret_scan import ASSIGN, find_secrets
@@ -133,6 +135,20 @@ def test_toxicity_by_rare_words(spark, tmp_path):
     assert without_toxic(spark, docs, str(tmp_path)).where("doc_id is null").count() == 0
 
 
+def test_examples_are_read_by_tasks(spark, monkeypatch):
+    read = toxicity._reader
+
+    def in_a_task(vocabulary):
+        assert TaskContext.get() is not None, "the words of all examples would fill the driver's memory"
+        return read(vocabulary)
+    monkeypatch.setattr(toxicity, "_reader", in_a_task)
+    # made up for the test
+    docs = spark.createDataFrame([(1, "kalo grobian"), (2, "kalo tona"), (3, "grobian")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["evidence"] for r in toxicity_scores(docs, labels).collect()}
+    assert got == {1: [1], 2: [2], 3: [1]}
+
+
 @pytest.mark.parametrize("examples", [0, 5, 700])
 def test_nearest_examples_equal_all_cosines(examples):
     draw = np.random.default_rng(examples)
