@@ -48,3 +48,10 @@ def test_neighbours_of_extreme_and_tied_values(spark):
     d = ((x[:, None] - x[None]) ** 2).sum(-1)
     np.fill_diagonal(d, np.inf)
     assert got == {i: [str(j) for j in np.argsort(d[i])[:5]] for i in range(len(x))}
+
+
+def test_neighbour_search_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("tabsight.operators.smote.TASK_ROWS", 20)
+    df = spark.range(300).selectExpr("id", "id * id % 97 a", "id % 13 b")
+    found = nearest_neighbours(df, "id", ["a", "b"], k=2, leaf_rows=50)
+    assert found.rdd.getNumPartitions() >= 300 * 2 / 20
