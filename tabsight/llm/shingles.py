@@ -12,9 +12,10 @@ import numpy as np
 WIDTH = 5
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
-_PIECE = 1 << 21
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+_PIECE = 1 << 16       # bytes hashed at once, few enough for a processor's cache
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[9, 10, 11, 12, 13, 32]] = True
+NO_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _VALUE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _VALUE[65:91] = _VALUE[97:123]
 _powers: dict[int, np.ndarray] = {}
@@ -36,8 +37,8 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _hash_piece(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    word = ~_BLANK[buf]
+def _hash_piece(buf: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    word = ~blank[buf]
     edge = np.diff(word.astype(np.int8), prepend=0, append=0)
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     total = np.zeros(len(buf) + 1, dtype=np.uint64)
@@ -46,10 +47,11 @@ def _hash_piece(buf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix((total[end] - total[start]) * inverse[start]), start, end
 
 
-def scan_words(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def scan_words(texts: list[str | None], blank: np.ndarray = BLANK) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words in order: the texts' bytes, each word's hash, start and end, and the index of each text's first word.
 
-    The last array has one value more than there are texts.
+    The last array has one value more than there are texts.  ``blank`` says of each byte whether it stands
+    between words; a line feed must.
     """
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     first = np.cumsum([0, *(len(r) + 1 for r in raw)])
@@ -58,9 +60,9 @@ def scan_words(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray,
     found, at = [], 0
     while at < len(buf):
         end = min(at + _PIECE, len(buf))
-        while end < len(buf) and not _BLANK[buf[end]]:  # a piece ends between words
+        while end < len(buf) and not blank[buf[end]]:  # a piece ends between words
             end += 1
-        hashes, starts, ends = _hash_piece(buf[at:end])
+        hashes, starts, ends = _hash_piece(buf[at:end], blank)
         found.append((hashes, starts + at, ends + at))
         at = end
     if not found:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.common import documents, materialise, row_key
 from tabsight.llm.hilbert import hilbert_keys
-from tabsight.llm.shingles import scan_words
+from tabsight.llm.shingles import NO_LETTER
+from tabsight.llm.word_table import WordTable
 
 EXAMPLES = 3000      # labelled documents per class in the index; the bound on what is broadcast
 NEIGHBOURS = 15
@@ -58,36 +59,33 @@ def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "toxic": pa.array([v[1] for v in seen.values()], pa.int64())})
 
 
-def _reader(vocabulary: dict[str, int]):
-    """A function from texts to the vocabulary terms that they hold: number of the text, term and count.
+class Vocabulary(dict[str, int]):
+    """The number of each term.  Each worker process keeps its reader, which serves many tasks."""
 
-    The terms of each word are looked up once and then known by the word's hash.
-    """
-    known: dict[int, bytes] = {}
+    reader = None
+
+
+def _reader(vocabulary: dict[str, int]):
+    """A function from texts to the vocabulary terms that they hold: number of the text, term and count."""
     number = vocabulary.get
 
-    def look_up(word: str) -> bytes:
-        ids = []
-        for letters in _LETTERS.findall(word.lower()):
-            ids.append(number(letters))
-            ids.extend([number(letters[:k] + "*") for k in STEMS if len(letters) > k])
-        return array("i", [i for i in ids if i is not None]).tobytes()
+    def look_up(runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found, ends = array("i"), [0]
+        for run in runs:
+            run = run.lower()
+            for word in (run,) if run.isalpha() else _LETTERS.findall(run):
+                for term in (word, *[word[:k] + "*" for k in STEMS if len(word) > k]):
+                    if (i := number(term)) is not None:
+                        found.append(i)
+            ends.append(len(found))
+        return np.array(found, np.int32), np.diff(ends)
+    table = WordTable(look_up, NO_LETTER)
 
     def read(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if len(known) > 500_000:
-            known.clear()
-        data, hashes, starts, ends, first = scan_words(texts)
-        keys, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        for key, i in zip(keys, example.tolist(), strict=True):
-            if key not in known:
-                known[key] = look_up(data[starts[i]:ends[i]].decode("utf-8", "surrogatepass"))
-        ids = [known[k] for k in keys]
-        size = np.array([len(x) // 4 for x in ids], np.int64)
-        begin, each = np.cumsum(size) - size, size[word]
-        flat = np.frombuffer(b"".join(ids), np.int32)[np.arange(each.sum()) + np.repeat(begin[word] - np.cumsum(each) + each, each)]
-        text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(first)), each)
-        held, counts = np.unique(text * len(vocabulary) + flat, return_counts=True)
+        # how a capital sigma becomes small depends on what follows, also beyond an apostrophe
+        terms, first = table.read([t.lower() if t and "\N{GREEK CAPITAL LETTER SIGMA}" in t else t for t in texts])
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        held, counts = np.unique(text * len(vocabulary) + terms, return_counts=True)
         return *np.divmod(held, max(1, len(vocabulary))), counts
     return read
 
@@ -155,9 +153,13 @@ class ExampleIndex:
                 if len(rows):
                     out[rows, own] = query[rows] @ self.dense[own].T + rare[rows, own]
         # the most promising block of each text says how near the others must come
-        best = bound >= bound.max(axis=1, keepdims=True)
+        first = bound.argmax(axis=1)
+        best = np.arange(len(self.edges)) == first[:, None]
         search(best)
-        least = np.partition(out, -k, axis=1)[:, -k] if out.shape[1] > k else np.full(n, -1.0)
+        least, full = np.full(n, -1.0), np.flatnonzero(self.edges[first] + max(k, BLOCK) <= len(self.names))
+        if k <= BLOCK and len(full):
+            own = out[full[:, None], self.edges[first[full], None] + np.arange(BLOCK)]
+            least[full] = np.partition(own, -k, axis=1)[:, -k]
         search(~best & (bound >= least[:, None] - 1e-12))
         return out, least
 
@@ -171,6 +173,8 @@ class ExampleIndex:
             return
         for row, least in zip(*self.similarities(text, terms, counts, n), strict=True):
             at = np.flatnonzero((row >= least) & (row > 0))
+            if len(at) > NEIGHBOURS:
+                at = at[row[at] >= np.partition(row[at], -NEIGHBOURS)[-NEIGHBOURS]]
             at = at[np.lexsort((self.names[at], -row[at]))][:NEIGHBOURS]
             toxic = self.class_weight[1] * (row[at] * self.labels[at]).sum()
             clean = self.class_weight[0] * (row[at] * (1 - self.labels[at])).sum()
@@ -194,10 +198,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[lo:lo + TEXTS] for lo in range(0, len(batch), TEXTS))
 
 
+def _shared_reader(vocabulary):
+    """The reader of this worker process."""
+    terms = vocabulary.value
+    terms.reader = terms.reader or _reader(terms)
+    return terms.reader
+
+
 def _document_counts(vocabulary):
     """How many documents hold each term; the last entry counts all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, total = _reader(vocabulary.value), np.zeros(len(vocabulary.value) + 1, dtype=np.int64)
+        read, total = _shared_reader(vocabulary), np.zeros(len(vocabulary.value) + 1, dtype=np.int64)
         for batch in _slices(batches):
             total += np.bincount(read(batch.column(0).to_pylist())[1], minlength=len(total))
             total[-1] += len(batch)
@@ -209,7 +220,7 @@ def _document_counts(vocabulary):
 def _example_terms(vocabulary):
     """The vocabulary terms of each example and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _reader(vocabulary.value)
+        read = _shared_reader(vocabulary)
         for batch in _slices(batches):
             text, terms, counts = read(batch.column("text").to_pylist())
             ends = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)), pa.int32())
@@ -219,7 +230,7 @@ def _example_terms(vocabulary):
     return run
 
 
-def _vocabulary(sample: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+def _vocabulary(sample: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """All terms of the sample, and how far each one's shares in the two classes lie apart."""
     held = dict(sample.groupBy("toxic").count().collect())
     found = sample.select("text", "toxic").repartition(16) \
@@ -229,12 +240,12 @@ def _vocabulary(sample: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     # each class is taken to hold one more document, with the term's share in both classes together
     share = (clean + toxic) / max(1, sum(held.values()))
     clean, toxic = (clean + share) / (held.get(0, 0) + 1), (toxic + share) / (held.get(1, 0) + 1)
-    return {t: i for i, t in enumerate(found["term"].to_pylist())}, (toxic - clean) * np.log(toxic / clean)
+    return Vocabulary((t, i) for i, t in enumerate(found["term"].to_pylist())), (toxic - clean) * np.log(toxic / clean)
 
 
 def _scores(examples, vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, index = _reader(vocabulary.value), examples.value.index
+        read, index = _shared_reader(vocabulary), examples.value.index
         for batch in _slices(batches):
             out = list(index.scores(*read(batch.column("text").to_pylist()), len(batch)))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "row": batch.column("row"),

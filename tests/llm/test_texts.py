@@ -3,6 +3,7 @@
 import pickle
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from tabsight.llm import toxicity
+from tabsight.llm import toxicity, word_table
 from tabsight.llm.language import detect_languages
 from tabsight.llm.pii import find_personal_data, known_entities
 from tabsight.llm.secret_scan import ASSIGN, find_secrets
@@ -149,6 +150,31 @@ def test_examples_are_read_by_tasks(spark, monkeypatch):
     assert got == {1: [1], 2: [2], 3: [1]}
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abAB1_ .'-éİΣσ\n", max_size=40), max_size=4))
+def test_terms_equal_those_of_whole_texts(texts):
+    want = [toxicity._terms(t) for t in texts]
+    names = sorted({term for found in want for term in found})
+    got = toxicity._reader(toxicity.Vocabulary((t, i) for i, t in enumerate(names)))(texts)
+    assert [(i, names[t], n) for i, t, n in zip(*got, strict=True)] == [(i, t, found[t]) for i, found in enumerate(want) for t in sorted(found)]
+
+
+def test_tasks_of_a_worker_share_the_words_they_know():
+    sent = SimpleNamespace(value=toxicity.Vocabulary(kalo=0))
+    assert toxicity._shared_reader(sent) is toxicity._shared_reader(sent)
+    assert pickle.loads(pickle.dumps(toxicity.Vocabulary(kalo=0))) == {"kalo": 0}
+
+
+def test_word_table_stays_right_when_full(monkeypatch):
+    monkeypatch.setattr(word_table, "PLACES", 16)
+    table = word_table.WordTable(lambda words: (np.array([int(c) for w in words for c in w], np.int32), np.array([len(w) for w in words])))
+    for turn in range(50):
+        texts = [" ".join(str(turn * k % 997) for k in range(i, i + 9)) for i in range(6)] + [None, ""]
+        numbers, first = table.read(texts)
+        assert ["".join(map(str, numbers[a:b])) for a, b in zip(first[:-1], first[1:], strict=True)] == [(t or "").replace(" ", "") for t in texts]
+        assert len(table.numbers) < 1000
+
+
 @pytest.mark.parametrize("examples", [0, 5, 700])
 def test_nearest_examples_equal_all_cosines(examples):
     draw = np.random.default_rng(examples)
