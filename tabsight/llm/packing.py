@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.common import documents, materialise
 from tabsight.llm.packing_plan import plan
-from tabsight.llm.shingles import scan_words
+from tabsight.llm.word_table import WordTable
 
 CAPACITY = 2048
 END = 0               # id that closes every document
-CACHED_WORDS = 1_000_000
+TEXTS = 500           # tokenised at once
 
 
 class WordTokenizer:
@@ -39,44 +40,34 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.model = Tokenizer.from_file(path)
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self.known: dict[int, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.table = WordTable(self._look_up)
 
-    def _learn(self, words: dict[int, str]) -> None:
-        split, rest = {}, []
-        for key, word in words.items():
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        split = []
+        for word in words:
             stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" and word[-2:-1].isalnum() else (word, "")
-            split[key] = (stem.lower() if stem.isascii() else stem, mark)
-        for part in {p for pair in split.values() for p in pair if p not in self.parts}:
+            split.append((stem.lower() if stem.isascii() else stem, mark))
+        ids: dict[str, list[int]] = {"": []}
+        rest = []
+        for part in {p for pair in split for p in pair if p}:
             if part.isascii() and part.isalpha():  # goes to the model as it is
-                self.parts[part] = np.array([t.id for t in self.model.model.tokenize(part)], dtype="<u4").tobytes()
+                ids[part] = [t.id for t in self.model.model.tokenize(part)]
             else:
                 rest.append(part)
         for part, found in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for key, (stem, mark) in split.items():
-            self.known[key] = self.parts[stem] + self.parts[mark]
+            ids[part] = found.ids
+        found = array("i")
+        for stem, mark in split:
+            found.extend(ids[stem])
+            found.extend(ids[mark])
+        return np.array(found, np.int32), np.array([len(ids[stem]) + len(ids[mark]) for stem, mark in split], np.int64)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.parts = {}, {"": b""}
         # special tokens heed case, which the words' hashes don't
         plain = [None if t and any(x in t for x in self.special) else t for t in texts]
-        data, hashes, starts, ends, first = scan_words(plain)
-        keys, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        self._learn({k: data[starts[i]:ends[i]].decode("utf-8", "surrogatepass")
-                     for k, i in zip(keys, example.tolist(), strict=True) if k not in self.known})
-        ids = [self.known[k] for k in keys]
-        size = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-        begin = np.cumsum(size) - size
-        each = size[word]
-        stop = np.cumsum(each)
-        flat = np.frombuffer(b"".join(ids), dtype="<u4")[
-            np.arange(each.sum()) + np.repeat(begin[word] - (stop - each), each)]
-        stop = np.concatenate([[0], stop])
-        return [flat[stop[lo]:stop[hi]] if p is t else np.array(self.model.encode(t, add_special_tokens=False).ids, "<u4")
+        ids, first = self.table.read(plain)
+        return [ids[lo:hi].astype("<u4") if p is t else np.array(self.model.encode(t, add_special_tokens=False).ids, "<u4")
                 for t, p, lo, hi in zip(texts, plain, first[:-1], first[1:], strict=True)]
 
 
@@ -90,8 +81,8 @@ def _pieces(path: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
         for batch in batches:
-            for lo in range(0, len(batch), 2000):
-                part = batch[lo:lo + 2000]
+            for lo in range(0, len(batch), TEXTS):
+                part = batch[lo:lo + TEXTS]
                 rows: list[tuple] = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()), strict=True):
                     ids = np.append(ids, np.uint32(END)).astype("<u4").tobytes()

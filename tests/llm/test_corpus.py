@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabsight.llm.chat import render_conversations
-from tabsight.llm.packing import pack
+from tabsight.llm.packing import WordTokenizer, pack
 from tabsight.llm.packing_plan import plan
 from tabsight.llm.source_mix import mix_sources, mixed_corpus
 
@@ -95,3 +96,16 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert set(got) == {3, 5, 6, 7}
     assert re.findall(r"<\|user\|>\n(.*)\n<\|end\|>\n", got[3]) == chats[3]
     assert got[6].count("<|end|>") == 600
+
+
+def test_tokenizing_new_words_takes_no_more_memory():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        held = []
+        for lo in (0, 50_000, 100_000, 150_000):
+            tokenizer.encode([" ".join(f"w{i}" for i in range(lo, lo + 50_000))])
+            held.append(tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    assert held[-1] - held[0] < 15e6
