@@ -4,10 +4,12 @@ The points are count vectors: shingles are hashed into groups and a text is the
 its shingles per group.  Two texts can't share more shingles than the sum of the smaller
 counts, which an R-tree over the vectors uses to drop pairs before texts are compared.
 
-An R-tree needs its points in one place, so the top level of the tree is cut differently,
-with the same bound: with the groups in order of how common they are, two sets that reach
-the threshold share one of the rarest fifth of either set's shingles.  Those rare shingles
-are the cells that Spark shuffles by.  Common passages are never rare, so they make no cells.
+An R-tree needs its points in one place, so the top level of the tree is cut differently.
+The range of the shingle hashes is divided into slightly more parts than two linked sets can
+have differences, so they agree in whole parts.  Each set keeps its most telling parts, those
+with many and rare shingles, and leaves out fewer than must agree.  Their contents are the
+cells that Spark shuffles by.  Unrelated texts share a shingle now and then, a common passage
+too, but hardly ever all that stands in such a part.
 
 Links are found in two steps that keep the work linear in a group of copies.  First every
 text is compared with one text of each of its cells, and what links is contracted into
@@ -21,16 +23,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsight.llm.common import connected_components, documents, materialise, row_key
-from tabsight.llm.count_tree import CountTree
-from tabsight.llm.shingles import shingle_sets
+from tabsight.llm.count_tree import CountTree, least_overlap
+from tabsight.llm.shingles import mix, shingle_sets
 
 GROUPS = 128         # coordinates of a count vector
+PARITIES = 1024      # bits that say whether a set has an odd number of shingles in each of as many groups
 PIVOTS = 6           # different texts that a text is compared with first, in a group of many copies
-SLOTS = 1 << 18      # counters that order the shingles by frequency; the table has this size at any scale
+SLOTS = 1 << 18      # counters that tell common shingles from rare ones; the table has this size at any scale
 CELL_ROWS = 512      # texts of one cell that a single task compares with each other
 _KEEP = np.uint64(SLOTS - 1)
 
@@ -53,26 +56,52 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     return table
 
 
+def telling_parts(s: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the parts in which a set must agree with any set that it links with; two linked sets share a key.
+
+    ``rarity`` has a positive whole number for each of ``SLOTS``.  Pairs are looked for once for each power of
+    two, that of the larger set, so a set also has keys for the larger sets that it can link with.
+    """
+    found, reach = [], 100 * len(s) // percent
+    for power in range(len(s).bit_length(), reach.bit_length() + 1) if len(s) else ():
+        largest = (1 << power) - 1
+        parts = 5 * (2 * largest * (100 - percent) // (100 + percent)) // 4 + 1
+        # each element that only one of two sets has spoils one part at most
+        wanted = min(parts, (len(s) + min(reach, largest)) * (100 - percent) // (100 + percent) + 1)
+        part = ((s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        start = np.flatnonzero(np.diff(part, prepend=-1))
+        part, content = part[start], np.add.reduceat(s, start)
+        weight = np.add.reduceat(rarity[(s & _KEEP).astype(np.int64)], start)
+        if len(part) < wanted:      # an empty part says least
+            empty = np.setdiff1d(np.arange(parts), part)[len(part) - wanted:]
+            part, content = np.concatenate([part, empty]), np.concatenate([content, np.zeros(len(empty), np.uint64)])
+        elif len(part) > wanted:
+            best = np.argpartition(weight * parts + part, -wanted)[-wanted:]
+            part, content = part[best], content[best]
+        found.append(mix(content ^ mix((part << 6 | power).astype(np.uint64))))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 def _points(frequency: np.ndarray, percent: int):
-    """Per text: set size, digest of the set, count vector and its rarest shingles."""
+    """Per text: set size, digest of the set, count vector, parities and the keys of its most telling parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity = 1 + np.log2(1 + frequency.max() / np.maximum(frequency, 1)).astype(np.int64)
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch[lo:lo + 1000]
                 sets = shingle_sets(part.column(1).to_pylist())
-                digest, vectors, rare = [], [], []
+                digest, vectors, parity = [], [], []
                 for s in sets:
                     digest.append(int(s.sum(dtype=np.uint64)).to_bytes(8, "little")
                                   + int(np.bitwise_xor.reduce(s * (s >> np.uint64(7) | np.uint64(1)))
                                         if len(s) else 0).to_bytes(8, "little"))
                     vectors.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32))
-                    prefix = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                    order = np.lexsort((s, frequency[(s & _KEEP).astype(np.int64)]))
-                    rare.append(s[order[:prefix]].view(np.int64))
+                    odd = np.bincount((s >> np.uint64(40)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+                    parity.append(np.packbits(odd.astype(np.uint8)).tobytes())
                 yield pa.record_batch({
                     "doc_id": part.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "digest": pa.array(digest, pa.binary()), "counts": pa.array(vectors, pa.list_(pa.int32())),
-                    "rare": pa.array(rare, pa.list_(pa.int64()))})
+                    "digest": pa.array(digest, pa.binary()), "counts": pa.array(vectors, pa.list_(pa.int32())), "parity": pa.array(parity, pa.binary()),
+                    "parts": pa.array([telling_parts(s, rarity, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))})
     return run
 
 
@@ -105,22 +134,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _cell_pairs(percent: int):
-    """Pairs of one group of cells, with their set sizes and the number of cells where they meet."""
+    """Pairs of one group of cells that neither count vectors nor parities rule out.
+
+    Where two sets differ in parity, one of them has an element that the other has not.
+    """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        found, sizes = [], {}
+        found = [np.zeros((0, 2), np.int64)]
         for _, cell in rows.groupby(["token", "i", "j"], sort=False):
             if len(cell) < 2:
                 continue
             counts = np.stack(cell["counts"].to_numpy()).astype(np.int32)
+            parity = np.frombuffer(b"".join(cell["parity"]), np.uint64).reshape(len(cell), -1)
+            ids, component, size = cell["doc_id"].to_numpy(), cell["component"].to_numpy(), counts.sum(1, dtype=np.int64)
             x, y = CountTree(counts).pairs(percent)
-            ids, component = cell["doc_id"].to_numpy(), cell["component"].to_numpy()
-            sizes.update(zip(ids.tolist(), counts.sum(1).tolist(), strict=True))
             other = component[x] != component[y]
-            found.append(np.stack([ids[x[other]], ids[y[other]]], 1))
-        pairs = np.sort(np.concatenate(found), 1) if found else np.zeros((0, 2), np.int64)
-        pairs, met = np.unique(pairs, axis=0, return_counts=True)
-        n_a, n_b = ([sizes[i] for i in column.tolist()] for column in pairs.T)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "n_a": n_a, "n_b": n_b, "met": met})
+            x, y = x[other], y[other]
+            near = np.bitwise_count(parity[x] ^ parity[y]).sum(1) <= size[x] + size[y] - 2 * least_overlap(size[x], size[y], percent)
+            found.append(np.stack([ids[x[near]], ids[y[near]]], 1))
+        return pd.DataFrame(np.unique(np.sort(np.concatenate(found), 1), axis=0), columns=["a", "b"])
     return run
 
 
@@ -138,20 +169,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     frequency = _frequencies(texts.select("text"))
     points = materialise(texts.mapInArrow(
         _points(frequency, percent),
-        "doc_id long, n_shingles long, digest binary, counts array<int>, rare array<long>"), "points")
+        "doc_id long, n_shingles long, digest binary, counts array<int>, parity binary, parts array<long>"), "points")
 
     same = points.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     same = materialise(same, "classes")
     kept = points.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    cells = kept.select("doc_id", F.explode("rare").alias("token"))
-
-    # most rare shingles are in one text only; they go before anything else is worked out per cell
-    shared = materialise(cells.groupBy("token").count().where("count > 1").select("token"), "cells")
-    members = materialise(cells.join(shared, "token"), "members")
-    turn = F.pmod("token", F.lit(PIVOTS))
-    pivots = members.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", turn), "doc_id")).getField("doc_id").alias("pivot"))
-    counts = kept.select("doc_id", "n_shingles", "counts")
-    stars = members.join(pivots, "token").where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
+    cells = kept.select("doc_id", F.explode("parts").alias("token"))
+
+    # most parts are in one text only; they go before anything else is worked out per cell
+    cell, turn = Window.partitionBy("token"), F.pmod("token", F.lit(PIVOTS))
+    members = materialise(cells.withColumns({
+        "rows": F.count("*").over(cell),
+        "pivot": F.min(F.struct(F.xxhash64("doc_id", turn), "doc_id")).over(cell).getField("doc_id")}).where("rows > 1"), "members")
+    vectors = kept.select("doc_id", "n_shingles", "counts", "parity")
+    counts = vectors.drop("parity")
+    stars = members.where("doc_id <> pivot").select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
     stars = stars.join(counts.toDF("a", "n_a", "c_a"), "a").join(counts.toDF("b", "n_b", "c_b"), "b")
     overlap = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x.cast("long"))
     stars = stars.where((100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
@@ -162,22 +194,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     label = parts.select(F.col("node").alias("doc_id"), "component")
     left = members.select("token", "doc_id").join(label, "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
-    open_cells = left.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                           F.count("*").alias("rows")).where("lo <> hi").select("token", "rows")
-    left = left.join(open_cells, "token").join(counts.select("doc_id", "counts"), "doc_id") \
+    open_cells = left.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("rows"),
+                                           F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("lo <> hi")
+    # near copies share many parts; one of the cells that hold the same texts is enough
+    open_cells = open_cells.groupBy("lo", "hi", "rows", "texts").agg(F.min("token").alias("token")).select("token", "rows")
+    left = left.join(open_cells, "token").join(vectors.drop("n_shingles"), "doc_id") \
         .withColumn("blocks", F.ceil(F.col("rows") / (CELL_ROWS // 2))) \
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .select("token", "doc_id", "component", "counts", F.least("own", "other").alias("i"),
+        .select("token", "doc_id", "component", "counts", "parity", F.least("own", "other").alias("i"),
                 F.greatest("own", "other").alias("j"))
     groups = max(64, members.count() // 50_000)
     rest = left.groupBy(F.pmod(F.xxhash64("token", "i", "j"), F.lit(groups)).alias("g")) \
-        .applyInPandas(_cell_pairs(percent), "a long, b long, n_a long, n_b long, met long") \
-        .groupBy("a", "b", "n_a", "n_b").agg(F.sum("met").alias("met"))
-    # Of the set whose rare part ends first, every shared rare shingle is a cell where the two met.
-    # The rest of a set has one element less than percent hundredths of it, rounded up.
-    most = F.col("met") + F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
-    rest = rest.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+        .applyInPandas(_cell_pairs(percent), "a long, b long").distinct()
     more = materialise(_verified(rest, texts, percent), "links")
     parts = connected_components(links.union(more))
 

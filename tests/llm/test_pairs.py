@@ -65,6 +65,27 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == {find(i) for i in sets}
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 400), st.floats(0, 0.3), st.sampled_from([50, 80, 95]))
+def test_linked_sets_share_a_telling_part(seed, size, change, percent):
+    draw = np.random.default_rng(seed)
+    rarity = draw.integers(1, 9, similarity_join.SLOTS)
+    pool = np.unique(draw.integers(0, 2**64, 2 * size, dtype=np.uint64))
+    x = pool[:size]
+    y = np.sort(np.concatenate([x[draw.random(size) >= change * draw.random()], pool[size:][draw.random(len(pool) - size) < change * draw.random()]]))
+    shared = len(np.intersect1d(x, y))
+    if shared and 100 * shared >= percent * (len(x) + len(y) - shared):
+        assert len(np.intersect1d(*(similarity_join.telling_parts(s, rarity, percent) for s in (x, y))))
+
+
+def test_texts_with_a_common_rare_shingle_do_not_meet():
+    draw = np.random.default_rng(4)
+    rarity = np.full(similarity_join.SLOTS, 9)
+    sets = [np.unique(np.append(draw.integers(0, 2**64, 200, dtype=np.uint64), np.uint64(1 << 60))) for _ in range(300)]
+    _, texts = np.unique(np.concatenate([similarity_join.telling_parts(s, rarity, 80) for s in sets]), return_counts=True)
+    assert (texts * (texts - 1) // 2).sum() < len(sets)
+
+
 def test_near_copies_without_ids_or_with_a_shared_id(spark):
     # made up for the test: 7 names two different texts, and three near copies have no id
     first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
